@@ -133,18 +133,22 @@ def snapshot_rows(snapshot: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("before"), F.col("row_json").alias("after"))
 
 
-def changes_after_snapshot(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Changes strictly after their table's snapshot position.
+def changes_after_positions(changes: DataFrame, positions: DataFrame) -> DataFrame:
+    """Changes strictly after their table's start position.
 
-    Tables without snapshot rows have no known position and give nothing.
-    The positions table has one row per table and is joined by (db, tbl).
+    ``positions`` has one row per table (db, tbl, snapshot_file, snapshot_pos);
+    tables without a row give nothing. It is tiny and joined by (db, tbl).
     """
-    pos = snapshot_positions(snapshot)
-    joined = changes.join(pos, ["db", "tbl"])
+    joined = changes.join(positions.select("db", "tbl", "snapshot_file", "snapshot_pos"), ["db", "tbl"])
     return joined.where(after_position(F.col("file"), F.col("pos"), F.col("snapshot_file"),
                                        F.col("snapshot_pos"))).drop("snapshot_file", "snapshot_pos")
 
 
+def changes_after_snapshot(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Changes strictly after their table's snapshot position."""
+    return changes_after_positions(changes, snapshot_positions(snapshot))
+
+
 def initial_start(snapshot: DataFrame, feed: DataFrame, databases: str = DEFAULT_DATABASES,
                   tables: str = DEFAULT_TABLES) -> DataFrame:
     """Default start: each listed table's snapshot rows, then its later changes."""

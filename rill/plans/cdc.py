@@ -7,9 +7,15 @@ The feed (``change_feed``) stands in for the database log and the snapshot
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rill import schemas
 from rill.operators import cdc
+from rill.session import fresh_dir
 from rill.sources import tables
+from rill.streaming import sinks
+from rill.streaming.capture import CaptureJob, Connection, captured_rows, capture_stream, check_mode
+from rill.streaming.sources import table_stream
 
 
 def cdc_parse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +146,55 @@ FROM table_snapshot
 
 # Columns holding JSON text, compared as JSON values.
 JSON_COLUMNS = ("before", "after", "row_json")
+
+
+# ------------------------------------------------------------ capture jobs
+
+def cdc_add_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                   first_tables: str = cdc.DEFAULT_TABLES,
+                   later_tables: str = "shop.account,shop.account_tag,shop.orders",
+                   databases: str = cdc.DEFAULT_DATABASES, stop_offset: int | None = None) -> DataFrame:
+    """Capture restarted with a longer table list.
+
+    The first run captures ``first_tables`` in initial mode and stops at
+    ``stop_offset`` (by default the middle of the feed); the restart, from the
+    same checkpoint, captures ``later_tables``: the new tables get their own
+    snapshot and back-filled changes, the others resume where they stopped.
+    Returns the union of both runs' rows.
+    """
+    work = work_dir or fresh_dir(spark, "cdc-add-tables")
+    snapshot = tables.table_snapshot(spark, data_dir)
+    feed = tables.change_feed(spark, data_dir)
+    if stop_offset is None:
+        stop_offset = feed.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    job = CaptureJob(spark, work)
+    job.run(snapshot, feed, databases, first_tables, "initial", stop_offset=stop_offset)
+    job.run(snapshot, feed, databases, later_tables, "initial")
+    return job.output().select(*cdc.CHANGE_COLUMNS)
+
+
+CDC_ADD_TABLES_SQL = "WITH " + _CHANGES_SQL + "," + _INITIAL_SQL.format(
+    db="shop", tables=_tables_predicate(["shop.account", "shop.account_tag", "shop.orders"])) + \
+    "\nSELECT * FROM initial"
+
+
+def change_capture_feed(spark: SparkSession, data_dir: str, host: str | None = None, port: int | None = None,
+                        login: str | None = None, databases: str = cdc.DEFAULT_DATABASES,
+                        tables_list: str = cdc.DEFAULT_TABLES, mode: str = "initial",
+                        work_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """The change-capture stream: listed tables' snapshot and log as JSON envelopes.
+
+    ``mode`` is 'initial' (snapshot, then later changes) or 'latest' (changes
+    after the start position only). The feed is read as a stream and the run
+    is bounded by default; pass ``trigger={"processingTime": "3 seconds"}``
+    to keep it running with a checkpoint every 3 seconds.
+    """
+    check_mode(mode)
+    work = work_dir or fresh_dir(spark, "change-capture")
+    feed_stream = table_stream(spark, data_dir, "change_feed", schemas.FEED)
+    query = capture_stream(spark, tables.table_snapshot(spark, data_dir), feed_stream, work, databases,
+                           tables_list, mode, connection=Connection(host, port, login),
+                           trigger=trigger or {"availableNow": True})
+    if trigger is None or trigger.get("availableNow"):
+        sinks.run_to_end(query)
+    return captured_rows(spark, work)
