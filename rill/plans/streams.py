@@ -120,20 +120,21 @@ def url_window_report_stream(spark: SparkSession, data_dir: str, work_dir: str |
     return spark.read.parquet(proc.output_path).drop("batch_id")
 
 
-def late_rows_stream_count(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                           max_files: int | None = None, size_ms: int = 10_000, offset_ms: int = 1_000,
-                           delay_ms: int = 1_000) -> DataFrame:
-    """Rows Spark's built-in windowed aggregation dropped as late, from its progress.
+def late_rows_count_of(spark: SparkSession, clicks_stream: DataFrame, work_dir: str, size_ms: int = 10_000,
+                       offset_ms: int = 1_000, delay_ms: int = 1_000) -> DataFrame:
+    """Runs Spark's built-in windowed count over a click stream and reports, from
+    the query's progress, how many rows its watermark dropped as late.
 
     One row: micro-batches run, input rows and rows dropped by the watermark.
     """
-    work = work_dir or fresh_dir(spark, "late-count")
-    counts = builtin_windowed_counts(_clicks(spark, data_dir, max_files), "user", size_ms, offset_ms, delay_ms)
-    query = sinks.start(counts, f"{work}/checkpoint", output_mode="append", fmt="parquet",
-                        path=f"{work}/windows")
+    counts = builtin_windowed_counts(clicks_stream, "user", size_ms, offset_ms, delay_ms)
+    query = sinks.start(counts, f"{work_dir}/checkpoint", output_mode="append", fmt="parquet",
+                        path=f"{work_dir}/windows")
     sinks.run_to_end(query)
     dropped, rows, batches = 0, 0, 0
     for progress in query.recentProgress:
+        if progress.numInputRows == 0 and not progress.stateOperators:
+            continue
         batches += 1
         rows += progress.numInputRows
         for op in progress.stateOperators:
@@ -141,6 +142,14 @@ def late_rows_stream_count(spark: SparkSession, data_dir: str, work_dir: str | N
     return spark.createDataFrame([(batches, rows, dropped)], "batches long, input_rows long, rows_dropped long")
 
 
+def late_rows_stream_count(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                           max_files: int | None = None, size_ms: int = 10_000, offset_ms: int = 1_000,
+                           delay_ms: int = 1_000) -> DataFrame:
+    """Rows the built-in streaming windowed count drops as late, over the click table."""
+    return late_rows_count_of(spark, _clicks(spark, data_dir, max_files), work_dir or fresh_dir(spark, "late-count"),
+                              size_ms, offset_ms, delay_ms)
+
+
 # ----------------------------------------------------------- processing time
 
 def live_proctime_pv(spark: SparkSession, data_dir: str, work_dir: str | None = None,
