@@ -106,7 +106,7 @@ def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_B
         return F.lit(0).cast("long")
     blocks = max(1, min(max_blocks, -(-n // max(1, rows_per_block))))
     width = max(1, -(-(hi - lo + 1) // blocks))
-    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    return F.expr(f"(`{order_col}` - {int(lo)}L) div {int(width)}L")
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], blocks: list[Column],
