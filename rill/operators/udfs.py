@@ -10,8 +10,7 @@ through the JVM boundary:
 * ``filter_rows``     - a user predicate (boolean pandas UDF);
 * ``flat_map``        - any number of outputs per record (``mapInPandas``);
 * ``key_by_function`` - a computed key, then routing by it;
-* ``accumulate``      - an accumulator with create / add / result per group
-                        (grouped-aggregate pandas UDF);
+* ``accumulate``      - an accumulator with create / add / result per group;
 * ``reduce_running``  - a per-key fold emitting its value after every row,
                         split into seq blocks so a hot key is not one task
                         (the fold must be associative);
@@ -21,7 +20,6 @@ through the JVM boundary:
 
 from __future__ import annotations
 
-import inspect
 import sys
 from collections.abc import Callable
 
@@ -71,24 +69,49 @@ def key_by_function(df: DataFrame, fn: Callable[..., pd.Series], inputs: list[st
     return keyed.repartition(F.col(out))
 
 
+def _is_null(x) -> bool:
+    return x is None or (isinstance(x, float) and x != x)
+
+
+def _same(a: tuple, b: tuple | None) -> bool:
+    return b is not None and all((x == y) or (_is_null(x) and _is_null(y)) for x, y in zip(a, b))
+
+
+def _in_sorted_runs(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Rows routed by ``keys`` and sorted, so that each group is one contiguous,
+    ordered run inside one partition; a Python pass then walks many groups
+    per Arrow batch instead of paying a pandas call per group."""
+    return df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
+
+
 def accumulate(df: DataFrame, group_by: list[str], inputs: list[str], create: Callable[[], object],
                add: Callable[..., object], result: Callable[[object], object],
                return_type: str = "double", out: str = "result") -> DataFrame:
     """Per group: ``acc = create()``, ``acc = add(acc, *row)`` for every row,
-    then ``result(acc)``. Runs as a grouped-aggregate pandas UDF."""
-
-    def run(*cols):
-        acc = create()
-        for row in zip(*cols):
-            acc = add(acc, *row)
-        return result(acc)
+    then one output row with ``result(acc)``. Groups are walked in one pass
+    over sorted partitions."""
+    schema = T.StructType([df.schema[c] for c in group_by]
+                          + [T.StructField(out, T._parse_datatype_string(return_type))])
+    staged = _in_sorted_runs(df.select(*group_by, *inputs), group_by, [])
+    width = len(group_by)
 
-    params = [inspect.Parameter(f"c{i}", inspect.Parameter.POSITIONAL_ONLY, annotation=pd.Series)
-              for i in range(len(inputs))]
-    run.__signature__ = inspect.Signature(params, return_annotation=object)
-    run.__annotations__ = {**{f"c{i}": pd.Series for i in range(len(inputs))}, "return": object}
-    udf = F.pandas_udf(run, return_type)
-    return df.groupBy(*group_by).agg(udf(*[F.col(c) for c in inputs]).alias(out))
+    def run(batches):
+        current, acc = None, None
+        for pdf in batches:
+            rows, done = pdf.itertuples(index=False, name=None), []
+            for row in rows:
+                key = row[:width]
+                if not _same(key, current):
+                    if current is not None:
+                        done.append((*current, result(acc)))
+                    current, acc = key, create()
+                acc = add(acc, *row[width:])
+            if done:
+                yield pd.DataFrame(done, columns=schema.names)
+        if current is not None:
+            yield pd.DataFrame([(*current, result(acc))], columns=schema.names)
+
+    return staged.mapInPandas(run, schema)
 
 
 def reduce_running(df: DataFrame, key: str, value: str, fn: Callable[[object, object], object],
@@ -99,85 +122,89 @@ def reduce_running(df: DataFrame, key: str, value: str, fn: Callable[[object, ob
     The first row of a key seeds the fold. ``fn`` must be associative: rows
     are folded inside seq blocks of a key, the block results are folded in
     block order to give each block's carry, and the carry is folded into the
-    block's running values. Null keys form one group.
+    block's running values, so a hot key is spread over its blocks. Null keys
+    form one group.
     """
-    blocked = df.withColumn("__blk", order_blocks(df, "seq", rows_per_block, max_blocks))
+    blocked = df.select("seq", F.col(key).cast("string").alias(key), F.col(value).alias("__v"),
+                        order_blocks(df, "seq", rows_per_block, max_blocks).alias("__blk"))
     schema = f"seq long, {key} string, __blk long, __v {value_type}"
-    keyed = blocked.select("seq", F.col(key).cast("string").alias(key), "__blk", F.col(value).alias("__v"))
-
-    def fold_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        acc, out_vals = None, []
-        for v in pdf["__v"].tolist():
-            acc = v if acc is None else fn(acc, v)
-            out_vals.append(acc)
-        return pdf.assign(__v=out_vals)
 
-    inner = keyed.groupBy(key, "__blk").applyInPandas(fold_block, schema)
+    def fold_blocks(batches):
+        current, acc = None, None
+        for pdf in batches:
+            vals = []
+            for k, blk, v in zip(pdf[key], pdf["__blk"], pdf["__v"]):
+                group = (k, blk)
+                if _same(group, current):
+                    acc = fn(acc, v)
+                else:
+                    current, acc = group, v
+                vals.append(acc)
+            yield pdf.assign(__v=vals)[["seq", key, "__blk", "__v"]]
+
+    inner = _in_sorted_runs(blocked, [key, "__blk"], ["seq"]).mapInPandas(fold_blocks, schema)
     last = inner.groupBy(key, "__blk").agg(F.max_by("__v", "seq").alias("__v"))
 
-    def carries(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__blk", kind="stable")
-        acc, carry = None, []
-        for v in pdf["__v"].tolist():
-            carry.append(acc)
-            acc = v if acc is None else fn(acc, v)
-        return pdf.assign(__c=carry)[[key, "__blk", "__c"]]
-
-    carry = last.groupBy(key).applyInPandas(carries, f"{key} string, __blk long, __c {value_type}")
+    def carries(batches):
+        current, acc = None, None
+        for pdf in batches:
+            out_rows = []
+            for k, blk, v in zip(pdf[key], pdf["__blk"], pdf["__v"]):
+                if not _same((k,), current):
+                    current, acc = (k,), None
+                out_rows.append((k, blk, acc))
+                acc = v if acc is None else fn(acc, v)
+            yield pd.DataFrame(out_rows, columns=[key, "__blk", "__c"])
+
+    carry = _in_sorted_runs(last, [key], ["__blk"]).mapInPandas(
+        carries, f"{key} string, __blk long, __c {value_type}")
     joined = inner.join(carry, [inner[key].eqNullSafe(carry[key]), inner["__blk"] == carry["__blk"]], "left")
 
     def combine(batches):
         for pdf in batches:
-            vals = [v if c is None or pd.isna(c) else fn(c, v) for c, v in zip(pdf["__c"], pdf["__v"])]
+            vals = [v if _is_null(c) else fn(c, v) for c, v in zip(pdf["__c"], pdf["__v"])]
             yield pd.DataFrame({"seq": pdf["seq"], key: pdf[key], out: vals})
 
     return joined.select("seq", inner[key].alias(key), "__v", "__c").mapInPandas(
         combine, f"seq long, {key} string, {out} {value_type}")
 
 
-def window_function(df: DataFrame, key: str, fn: Callable[[object, int, int, int, pd.DataFrame], pd.DataFrame],
+def window_function(df: DataFrame, key: str, fn: Callable[[object, int, int, int, list[tuple]], list[tuple]],
                     schema: str | T.StructType, size_ms: int = 10_000, offset_ms: int = 0,
                     delay_ms: int = 1_000, **sizing) -> DataFrame:
     """A whole-window function over tumbling event-time windows.
 
-    Late rows are dropped as in the window jobs. For every (key, window)
-    with kept rows, ``fn(key, window_start, window_end, watermark, rows)`` is
-    called with the window's rows in seq order and returns any number of
-    output rows. The watermark is the one at which the window fired.
+    Late rows are dropped as in the window jobs. For every (key, window) with
+    kept rows, ``fn(key, window_start, window_end, watermark, rows)`` is called
+    with the window's rows as tuples of the input columns in seq order, and
+    returns any number of output tuples matching ``schema``. The watermark is
+    the one at which the window fired. Windows are walked in one pass over
+    partitions sorted by (key, window, seq).
     """
+    columns = df.columns
     classified = classify_late(df, size_ms, offset_ms, delay_ms, **sizing)
     kept = classified.where(~F.col("dropped")).drop("dropped", "wm_before", "wm_after")
     fired = firing_watermarks(classified, kept.select("window_end"), size_ms, offset_ms, **sizing)
-    with_wm = kept.join(fired, "window_end")
-    # Many windows per pandas call: rows of a window are contiguous in a sorted
-    # partition; a window cut by a batch boundary is carried to the next batch.
-    staged = with_wm.repartition(F.col(key), F.col("window_start")).sortWithinPartitions(
-        F.col(key), F.col("window_start"), F.col("seq"))
-    out_schema = schema
-
-    def call(group: pd.DataFrame) -> pd.DataFrame:
-        first = group.iloc[0]
-        k = first[key]
-        k = None if k is None or (isinstance(k, float) and pd.isna(k)) else k
-        return fn(k, int(first["window_start"]), int(first["window_end"]), int(first["watermark"]),
-                  group.reset_index(drop=True))
+    with_wm = kept.join(fired, "window_end").select(key, "window_start", "window_end", "watermark", *[
+        c for c in columns])
+    staged = _in_sorted_runs(with_wm, [key, "window_start"], ["seq"])
+    out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
 
     def run(batches):
-        pending = None
+        current, meta, rows = None, None, []
         for pdf in batches:
-            if pending is not None and len(pending):
-                pdf = pd.concat([pending, pdf], ignore_index=True)
-            if not len(pdf):
-                continue
-            ident = pdf[key].astype(object).where(pdf[key].notna(), None).map(repr) + "|" + pdf[
-                "window_start"].astype(str)
-            tail = ident == ident.iloc[-1]
-            pending, ready = pdf[tail], pdf[~tail]
-            outs = [call(g) for _, g in ready.groupby(ident[~tail], sort=False)]
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-        if pending is not None and len(pending):
-            yield call(pending)
+            outputs = []
+            for rec in pdf.itertuples(index=False, name=None):
+                group = (rec[0], rec[1])
+                if not _same(group, current):
+                    if current is not None:
+                        outputs.extend(fn(*meta, rows))
+                    k = None if _is_null(rec[0]) else rec[0]
+                    current, meta, rows = group, (k, int(rec[1]), int(rec[2]), int(rec[3])), []
+                rows.append(tuple(None if _is_null(v) else v for v in rec[4:]))
+            if outputs:
+                yield pd.DataFrame(outputs, columns=out_schema.names)
+        if current is not None:
+            yield pd.DataFrame(list(fn(*meta, rows)), columns=out_schema.names)
 
     return staged.mapInPandas(run, out_schema)

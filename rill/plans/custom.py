@@ -54,21 +54,19 @@ def rewrite(rename: str, drop: str, prefix: str = "Big"):
 
 
 def _text(value) -> str:
-    return "null" if value is None or value != value else str(value)
+    return "null" if value is None else str(value)
 
 
-def event_texts(rows: pd.DataFrame) -> list[str]:
-    """``Event{user='U', url='R', timestamp=T}`` for every row; nulls print as null."""
-    return [f"Event{{user='{_text(u)}', url='{_text(r)}', timestamp={'null' if t is None or t != t else int(t)}}}"
-            for u, r, t in zip(rows["user"], rows["url"], rows["timestamp"])]
+def report_window(key, start: int, end: int, watermark: int, rows: list[tuple]) -> list[tuple]:
+    """Whole-window function: the one-line report of a fired window.
 
-
-def report_window(key, start: int, end: int, watermark: int, rows: pd.DataFrame) -> pd.DataFrame:
-    """Whole-window function: the one-line report of a fired window."""
-    listed = ", ".join(event_texts(rows))
+    ``rows`` are (seq, user, url, timestamp) tuples in seq order.
+    """
+    listed = ", ".join(f"Event{{user='{_text(u)}', url='{_text(r)}', timestamp={_text(t if t is None else int(t))}}}"
+                       for _, u, r, t in rows)
     line = (f"{REPORT_WATERMARK_LABEL}{watermark}{REPORT_WINDOW_LABEL}TimeWindow{{start={start}, end={end}}}"
             f"{REPORT_EVENTS_LABEL}[{listed}]")
-    return pd.DataFrame({"url": [key], "window_start": [start], "line": [line]})
+    return [(key, start, line)]
 
 
 # ------------------------------------------------------------------- jobs

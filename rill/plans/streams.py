@@ -88,10 +88,10 @@ def stream_word_count_trace(spark: SparkSession, data_dir: str, work_dir: str |
     """Per-token running word counts on a stream (file, line_no, pos, word, n)."""
     work = work_dir or fresh_dir(spark, "word-trace")
     lines = table_stream(spark, data_dir, "text_lines", schemas.TEXT_LINE)
-    query = sinks.start(swords.word_count_trace(lines), f"{work}/checkpoint", output_mode="append",
-                        trigger=trigger, fmt="parquet", path=f"{work}/tokens")
+    proc = swords.RunningWordCounts(work)
+    query = sinks.start(lines, f"{work}/checkpoint", sink=proc, output_mode="append", trigger=trigger)
     sinks.run_to_end(query)
-    return spark.read.parquet(f"{work}/tokens")
+    return spark.read.parquet(proc.output_path).drop("batch_id")
 
 
 # ----------------------------------------------------------- event time

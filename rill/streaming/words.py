@@ -1,4 +1,11 @@
-"""Word counts over an unbounded stream of lines."""
+"""Word counts over an unbounded stream of lines.
+
+``word_count_updates`` keeps current counts in Spark's state store (update
+mode). ``RunningWordCounts`` emits one row per incoming token with its
+word's running count: each micro-batch is numbered with the same prefix scan
+as the bounded trace, seeded with the counts of earlier batches, which are
+kept as a versioned table (one row per word) under the job's folder.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rill.operators.words import tokenize
+from rill.operators.prefix import Measure, prefix_aggregate
+from rill.operators.words import LINES_PER_BLOCK, tokenize
 
 TRACE_SCHEMA = "file string, line_no int, pos int, word string, n long"
 
@@ -49,3 +57,39 @@ def word_count_trace(lines: DataFrame) -> DataFrame:
     tokens = tokenize(lines.select("file", "line_no", "value"))
     return tokens.groupBy("word").applyInPandasWithState(
         _running_count, TRACE_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout)
+
+
+class RunningWordCounts:
+    """A ``foreachBatch`` function emitting per-token running word counts.
+
+    Output rows go to ``<work_dir>/tokens/batch_id=N`` and the word counts
+    after batch N to ``<work_dir>/counts/v=N``, both with overwrite, so a
+    batch that Spark replays replaces its own attempt. Lines of a file must
+    arrive in line order and files in path order, as in the source.
+    """
+
+    def __init__(self, work_dir: str, lines_per_block: int = LINES_PER_BLOCK):
+        self.work_dir = work_dir
+        self.lines_per_block = lines_per_block
+
+    @property
+    def output_path(self) -> str:
+        return f"{self.work_dir}/tokens"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tokens = tokenize(batch.select("file", "line_no", "value"))
+        blocks = [F.col("file"), F.floor(F.col("line_no") / F.lit(self.lines_per_block)).cast("long")]
+        numbered = prefix_aggregate(tokens, ["word"], [F.col("file"), F.col("line_no"), F.col("pos")], blocks,
+                                    [Measure("n", "count", F.lit(1))])
+        if batch_id > 0:
+            before = spark.read.parquet(f"{self.work_dir}/counts/v={batch_id - 1}")
+            numbered = numbered.join(before.withColumnRenamed("n", "__seen"), "word", "left").select(
+                "file", "line_no", "pos", "word", (F.col("n") + F.coalesce(F.col("__seen"), F.lit(0))).alias("n"))
+            counts = before.unionByName(tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+            counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
+        else:
+            counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        numbered.select("file", "line_no", "pos", "word", "n").write.mode("overwrite").parquet(
+            f"{self.output_path}/batch_id={batch_id}")
+        counts.write.mode("overwrite").parquet(f"{self.work_dir}/counts/v={batch_id}")
