@@ -109,8 +109,34 @@ def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_B
     return F.expr(f"(`{order_col}` - {int(lo)}L) div {int(width)}L")
 
 
+def key_blocks(df: DataFrame, keys: list[str], order_col: str, rows_per_block: int = ROWS_PER_BLOCK,
+               max_blocks: int = MAX_BLOCKS) -> DataFrame:
+    """Adds ``__blk`` and ``__split``: blocks for a keyed scan over a numeric order column.
+
+    Only hot keys - those with more than ``rows_per_block`` rows - are cut, into
+    about ``count / rows_per_block`` (at most ``max_blocks``) equal ranges of
+    their own ``order_col`` span; every other key is one block (0). Per-key
+    counts and spans come from one aggregate, combined map-side; the hot-key
+    table has fewer than ``rows / rows_per_block`` rows, and the join with it
+    is planned by Spark (broadcast when small, skew-split otherwise).
+    """
+    stats = (
+        df.groupBy(*keys).agg(F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi"),
+                              F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > F.lit(rows_per_block))
+        .select(*[F.col(k).alias(f"__hk{i}") for i, k in enumerate(keys)], "__lo", "__hi",
+                F.least(F.ceil(F.col("__n") / F.lit(rows_per_block)), F.lit(max_blocks)).cast("long").alias("__nb"))
+    )
+    cond = [df[k].eqNullSafe(stats[f"__hk{i}"]) for i, k in enumerate(keys)]
+    joined = df.join(stats, cond, "left")
+    span = (F.col("__hi") - F.col("__lo") + F.lit(1)).cast("double")
+    cut = F.floor((F.col(order_col) - F.col("__lo")).cast("double") / span * F.col("__nb")).cast("long")
+    block = F.when(F.col("__nb").isNull(), F.lit(0).cast("long")).otherwise(F.least(cut, F.col("__nb") - 1))
+    return joined.select(*df.columns, block.alias("__blk"), F.col("__nb").isNotNull().alias("__split"))
+
+
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], blocks: list[Column],
-                     measures: list[Measure], bounded_blocks: bool = False) -> DataFrame:
+                     measures: list[Measure], bounded_blocks: bool = False, split: Column | None = None) -> DataFrame:
     """Adds one column per measure holding its running value in ``order``.
 
     ``keys`` partition the scan (an empty list scans the whole table); null
@@ -118,7 +144,9 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], blocks
     key: every row of an earlier block comes before every row of a later one.
     ``bounded_blocks`` declares that the number of distinct block values is
     capped (as with ``order_blocks``), which allows broadcasting the block
-    summary of an unkeyed scan.
+    summary of an unkeyed scan. ``split`` marks the rows of keys that span
+    more than one block (see ``key_blocks``); only those enter the block
+    summary, and only carries from earlier blocks are joined back.
     """
     if not blocks:
         blocks = [F.lit(0).cast("long")]
@@ -149,13 +177,20 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], blocks
     totals = {}
     for m in measures:
         totals.setdefault((m.kind, str(m.expr)), (f"__tot{len(totals)}", m))
-    summary = staged.groupBy(*part).agg(*[_agg(m.kind, m.expr).alias(name) for name, m in totals.values()])
+    summed = staged if split is None else staged.where(split)
+    summary = summed.groupBy(*part).agg(*[_agg(m.kind, m.expr).alias(name) for name, m in totals.values()])
     carry_w = (Window.partitionBy(*kcols) if kcols else Window).orderBy(*bnames).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = summary.select(
         *part,
         *[_merge(m.kind, F.col(name)).over(carry_w).alias(f"__carry_{name}") for name, m in totals.values()],
     )
+    # A block without earlier blocks has no carry; leaving it out keeps the
+    # joined table to the later blocks of split keys.
+    has_carry = F.lit(False)
+    for name, _ in totals.values():
+        has_carry = has_carry | F.col(f"__carry_{name}").isNotNull()
+    carry = carry.where(has_carry)
     if not kcols and bounded_blocks:
         carry = F.broadcast(carry)
 

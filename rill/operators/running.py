@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.operators.prefix import MAX_BLOCKS, ROWS_PER_BLOCK, Measure, order_blocks, prefix_aggregate
+from rill.operators.prefix import MAX_BLOCKS, ROWS_PER_BLOCK, Measure, key_blocks, order_blocks, prefix_aggregate
 
 
 def _seq_blocks(df: DataFrame, order_col: str, rows_per_block: int, max_blocks: int) -> Column:
@@ -27,12 +27,18 @@ def running_aggregate(df: DataFrame, key: str | None, value: Column, kind: str,
     """Adds ``out``: the running ``kind`` (sum, min, max, count) of ``value`` per key.
 
     Null values are ignored, as are rows before the first non-null value (the
-    running value is null until then; a count starts at 0).
+    running value is null until then; a count starts at 0). A key with more
+    than ``rows_per_block`` rows is scanned in blocks of its seq range; an
+    unkeyed scan is always cut into blocks of the whole seq range.
     """
-    blocks = _seq_blocks(df, order_col, rows_per_block, max_blocks)
     order = [F.col(order_col)] + (tie_break or [])
-    return prefix_aggregate(df, [key] if key else [], order, [blocks], [Measure(out, kind, value)],
-                            bounded_blocks=True)
+    measure = [Measure(out, kind, value)]
+    if key:
+        staged = key_blocks(df, [key], order_col, rows_per_block, max_blocks)
+        scanned = prefix_aggregate(staged, [key], order, [F.col("__blk")], measure, split=F.col("__split"))
+        return scanned.drop("__blk", "__split")
+    blocks = _seq_blocks(df, order_col, rows_per_block, max_blocks)
+    return prefix_aggregate(df, [], order, [blocks], measure, bounded_blocks=True)
 
 
 def running_sum(pairs: DataFrame, key: str = "key", value: str = "value", out: str = "total",
@@ -119,11 +125,11 @@ def count_window_sum(df: DataFrame, key: str, value: str, size: int, slide: int,
     row ``size`` places back is fetched by an equi-join on (key, n) instead of
     a per-key window that would put a hot key into one task.
     """
-    blocks = _seq_blocks(df, "seq", rows_per_block, max_blocks)
-    scanned = prefix_aggregate(df, [key], [F.col("seq")], [blocks],
+    staged = key_blocks(df, [key], "seq", rows_per_block, max_blocks)
+    scanned = prefix_aggregate(staged, [key], [F.col("seq")], [F.col("__blk")],
                                [Measure("n", "count", F.lit(1)),
                                 Measure("__p", "sum", F.coalesce(F.col(value), F.lit(0)))],
-                               bounded_blocks=True)
+                               split=F.col("__split")).drop("__blk", "__split")
     back = scanned.select(F.col(key).alias("__k"), (F.col("n") + F.lit(size)).alias("__n"),
                           F.col("__p").alias("__p_back"))
     fired = scanned.where(F.pmod(F.col("n"), F.lit(slide)) == 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rill.functions.text import split_words
-from rill.operators.prefix import Measure, prefix_aggregate
+from rill.operators.prefix import ROWS_PER_BLOCK, Measure, prefix_aggregate
 
 # Lines per block of the per-token running count: a block is a run of lines of
 # one file, so the hot words of a long file are spread over many tasks.
@@ -24,12 +24,20 @@ def word_counts(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def running_word_counts(tokens: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def running_word_counts(tokens: DataFrame, lines_per_block: int = LINES_PER_BLOCK,
+                        tokens_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Count of each word at every token, in (file, line_no, pos) order.
 
-    Blocks are runs of ``lines_per_block`` lines within a file, which are
-    contiguous in that order, so a frequent word is scanned block by block.
+    Words with more than ``tokens_per_block`` tokens are scanned in blocks of
+    ``lines_per_block`` lines of a file, which are contiguous in that order,
+    so a frequent word is spread over many tasks; other words are one block.
     """
-    blocks = [F.col("file"), F.floor(F.col("line_no") / F.lit(lines_per_block)).cast("long")]
+    hot = (tokens.groupBy("word").agg(F.count(F.lit(1)).alias("__n"))
+           .where(F.col("__n") > F.lit(tokens_per_block)).select(F.col("word").alias("__hot")))
+    staged = tokens.join(hot, tokens["word"] == hot["__hot"], "left")
+    split = F.col("__hot").isNotNull()
+    blocks = [F.when(split, F.col("file")).otherwise(F.lit("")),
+              F.when(split, F.floor(F.col("line_no") / F.lit(lines_per_block))).otherwise(F.lit(0)).cast("long")]
     order = [F.col("file"), F.col("line_no"), F.col("pos")]
-    return prefix_aggregate(tokens, ["word"], order, blocks, [Measure("n", "count", F.lit(1))])
+    scanned = prefix_aggregate(staged, ["word"], order, blocks, [Measure("n", "count", F.lit(1))], split=split)
+    return scanned.drop("__hot")

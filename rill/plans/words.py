@@ -39,11 +39,11 @@ def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_WORD_COUNT_SQL = "WITH " + _TOKENS_SQL + "\nSELECT word, count(*) AS n FROM tokens GROUP BY word"
 
 
-def bounded_word_count_trace(spark: SparkSession, data_dir: str,
-                             lines_per_block: int = words.LINES_PER_BLOCK) -> DataFrame:
+def bounded_word_count_trace(spark: SparkSession, data_dir: str, lines_per_block: int = words.LINES_PER_BLOCK,
+                             tokens_per_block: int = words.ROWS_PER_BLOCK) -> DataFrame:
     """Running count of each word at every token, in (file, line_no, pos) order."""
     lines = tables.text_lines(spark, data_dir).select("file", "line_no", "value")
-    traced = words.running_word_counts(words.tokenize(lines), lines_per_block)
+    traced = words.running_word_counts(words.tokenize(lines), lines_per_block, tokens_per_block)
     return traced.select("file", "line_no", "pos", "word", "n")
 
 

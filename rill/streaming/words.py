@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rill.operators.prefix import Measure, prefix_aggregate
-from rill.operators.words import LINES_PER_BLOCK, tokenize
+from rill.operators.words import LINES_PER_BLOCK, running_word_counts, tokenize
 
 TRACE_SCHEMA = "file string, line_no int, pos int, word string, n long"
 
@@ -79,9 +78,7 @@ class RunningWordCounts:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tokens = tokenize(batch.select("file", "line_no", "value"))
-        blocks = [F.col("file"), F.floor(F.col("line_no") / F.lit(self.lines_per_block)).cast("long")]
-        numbered = prefix_aggregate(tokens, ["word"], [F.col("file"), F.col("line_no"), F.col("pos")], blocks,
-                                    [Measure("n", "count", F.lit(1))])
+        numbered = running_word_counts(tokens, self.lines_per_block)
         if batch_id > 0:
             before = spark.read.parquet(f"{self.work_dir}/counts/v={batch_id - 1}")
             numbered = numbered.join(before.withColumnRenamed("n", "__seen"), "word", "left").select(

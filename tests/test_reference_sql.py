@@ -54,6 +54,7 @@ def test_window_function_equals_report_text(spark):
     ("running_pv_per_user", {"rows_per_block": 37}),
     ("running_top_user", {"rows_per_block": 53}),
     ("count_window_pv", {"rows_per_block": 41}),
+    ("running_pv_per_user", {"rows_per_block": 5000}),
     ("watermark_bounded_trace", {"rows_per_block": 29}),
     ("rows_behind_watermark", {"rows_per_block": 31}),
     ("late_rows_dropped", {"rows_per_block": 43}),
@@ -81,6 +82,7 @@ def test_many_blocks_pairs(spark, name):
 def test_word_trace_small_blocks(spark):
     d = data_dir("odd")
     con = compare.duck(d)
-    missing, extra, _, _ = compare.diff(words.bounded_word_count_trace(spark, d, lines_per_block=3), con,
+    missing, extra, _, _ = compare.diff(words.bounded_word_count_trace(spark, d, lines_per_block=3,
+                                                                       tokens_per_block=20), con,
                                         words.BOUNDED_WORD_COUNT_TRACE_SQL)
     assert not missing and not extra
