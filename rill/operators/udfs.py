@@ -184,7 +184,7 @@ def window_function(df: DataFrame, key: str, fn: Callable[[object, int, int, int
     columns = df.columns
     classified = classify_late(df, size_ms, offset_ms, delay_ms, **sizing)
     kept = classified.where(~F.col("dropped")).drop("dropped", "wm_before", "wm_after")
-    fired = firing_watermarks(classified, kept.select("window_end"), size_ms, offset_ms, **sizing)
+    fired = firing_watermarks(classified, kept.select("window_end"), size_ms, offset_ms)
     with_wm = kept.join(fired, "window_end").select(key, "window_start", "window_end", "watermark", *[
         c for c in columns])
     staged = _in_sorted_runs(with_wm, [key, "window_start"], ["seq"])

@@ -41,15 +41,14 @@ def watermark_trace(events: DataFrame, delay_ms: int, time_col: str = "timestamp
     timed = events.where(F.col(time_col).isNotNull())
     blocks = order_blocks(timed, block_col, rows_per_block, max_blocks)
     t = F.col(time_col)
-    scanned = prefix_aggregate(
-        timed, [], [F.col(c) for c in order], [blocks],
-        [Measure("__max_after", "max", t), Measure("__max_before", "max", t, exclusive=True)],
-        bounded_blocks=True,
-    )
+    # One exclusive running maximum serves both watermarks (the one after a
+    # row is greatest(before, t)), so every consumer shares the same scan.
+    scanned = prefix_aggregate(timed, [], [F.col(c) for c in order], [blocks],
+                               [Measure("__max_before", "max", t, exclusive=True)], bounded_blocks=True)
     return scanned.select(
         *events.columns,
         bounded_watermark(F.col("__max_before"), delay_ms).alias("wm_before"),
-        bounded_watermark(F.col("__max_after"), delay_ms).alias("wm_after"),
+        bounded_watermark(F.greatest(F.col("__max_before"), t), delay_ms).alias("wm_after"),
     )
 
 
@@ -68,13 +67,14 @@ def classify_late(events: DataFrame, size_ms: int, offset_ms: int, delay_ms: int
 
 
 def firing_watermarks(classified: DataFrame, window_ends: DataFrame, size_ms: int, offset_ms: int,
-                      rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+                      boundaries_per_block: int = 4096, **_sizing) -> DataFrame:
     """For each distinct ``window_end`` in ``window_ends``, the watermark at which
     that window fired: the lowest watermark that is at least ``window_end - 1``,
     or the end-of-input watermark if none is.
 
     ``classified`` supplies ``wm_after`` for every timed row. Both inputs are
-    reduced to one row per boundary before the suffix scan.
+    reduced to one row per boundary before the suffix scan, whose blocks are
+    runs of ``boundaries_per_block`` window boundaries (no statistics pass).
     """
     reached = (
         classified.select(last_end_reached(F.col("wm_after"), size_ms, offset_ms).alias("end"), "wm_after")
@@ -86,9 +86,9 @@ def firing_watermarks(classified: DataFrame, window_ends: DataFrame, size_ms: in
         .select("end", F.lit(None).cast("long").alias("fire_wm"), F.lit(1).alias("tag"))
     )
     cand = reached.unionByName(wanted).withColumn("neg_end", -F.col("end"))
-    blocks = order_blocks(cand, "neg_end", rows_per_block, max_blocks)
+    blocks = F.floor(F.col("neg_end") / F.lit(size_ms * boundaries_per_block)).cast("long")
     scanned = prefix_aggregate(cand, [], [F.col("neg_end"), F.col("tag")], [blocks],
-                               [Measure("suffix_min", "min", F.col("fire_wm"))], bounded_blocks=True)
+                               [Measure("suffix_min", "min", F.col("fire_wm"))])
     return scanned.where(F.col("tag") == 1).select(
         F.col("end").alias("window_end"),
         F.coalesce(F.col("suffix_min"), F.lit(END_OF_INPUT_WATERMARK)).alias("watermark"),

@@ -64,8 +64,7 @@ def window_report(clicks: DataFrame, key: str = "url", size_ms: int = 10_000, of
     classified = classify_late(clicks, size_ms, offset_ms, delay_ms, **kw)
     kept = classified.where(~F.col("dropped"))
     windows = kept.groupBy(key, "window_start", "window_end").agg(events_array(kept).alias("events"))
-    sizing = {k: v for k, v in kw.items() if k in ("rows_per_block", "max_blocks")}
-    fired = firing_watermarks(classified, windows.select("window_end"), size_ms, offset_ms, **sizing)
+    fired = firing_watermarks(classified, windows.select("window_end"), size_ms, offset_ms)
     joined = windows.join(fired, "window_end")
     return joined.select(
         key, "window_start", "window_end", "watermark", "events",
