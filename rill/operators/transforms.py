@@ -51,14 +51,23 @@ def rewrite_users(clicks: DataFrame, rename: str, drop: str, rename_prefix: str
 
 
 def key_by(df: DataFrame, key: str | Column, order: list[str] | None = None,
-           num_partitions: int | None = None) -> DataFrame:
-    """Routes rows so that equal keys share a partition; rows are unchanged.
-
-    Null keys form one group. With ``order``, rows of a key are sorted inside
-    their partition (a local sort, no second shuffle).
+           num_partitions: int | None = None, balanced: bool = True) -> DataFrame:
+    """Routes rows so that equal keys are brought together; rows are unchanged.
+
+    With ``balanced`` (the default) rows are range-partitioned by the key and
+    then ``order``: every key's rows form one contiguous run in the partition
+    order, sorted by ``order``, and a hot key that holds a large share of the
+    rows spans neighbouring partitions instead of filling one task. Without
+    it, rows are hash-partitioned so each key sits in exactly one partition,
+    however large. Null keys form one group.
     """
     key_col = F.col(key) if isinstance(key, str) else key
-    routed = df.repartition(num_partitions, key_col) if num_partitions else df.repartition(key_col)
-    if order:
-        routed = routed.sortWithinPartitions(key_col, *order)
+    order_cols = [F.col(c) for c in (order or [])]
+    if balanced:
+        cols = [key_col, *order_cols]
+        routed = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    else:
+        routed = df.repartition(num_partitions, key_col) if num_partitions else df.repartition(key_col)
+    if order_cols:
+        routed = routed.sortWithinPartitions(key_col, *order_cols)
     return routed

@@ -61,7 +61,11 @@ WHERE NOT coalesce("user" = 'guest' AND "user" <> 'svc-probe', false)
 
 
 def key_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clicks routed so that each user's rows share a partition, in seq order."""
+    """The clicks routed so that each user's rows are brought together, in seq order.
+
+    Rows are range-partitioned by (user, seq): a user's rows are one contiguous
+    run, and the hot user spans neighbouring partitions rather than one task.
+    """
     return transforms.key_by(tables.clicks(spark, data_dir), "user", order=["seq"])
 
 
