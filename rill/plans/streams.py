@@ -180,13 +180,24 @@ def click_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
     return spark.read.parquet(f"{work}/landed")
 
 
+def user_urls_by_sql(spark: SparkSession, clicks: DataFrame, user: str, view: str = "clicks") -> DataFrame:
+    """(user, url) of one user's clicks: the clicks registered as a view and
+    filtered by SQL with the user bound as a parameter. Works on tables and streams."""
+    clicks.createOrReplaceTempView(view)
+    return spark.sql(f"SELECT c.user, c.url FROM {view} c WHERE c.user = :user", args={"user": user})
+
+
+def user_urls(clicks: DataFrame, user: str) -> DataFrame:
+    """The same selection as column expressions."""
+    return clicks.select("user", "url").where(F.col("user") == F.lit(user))
+
+
 def table_select_where(spark: SparkSession, data_dir: str, user: str = "svc-probe", work_dir: str | None = None,
                        trigger: dict | None = None, view: str = "clicks") -> DataFrame:
     """The click stream as a named view, filtered to one user by SQL with a bound
     parameter, as an append-only stream of (user, url)."""
     work = work_dir or fresh_dir(spark, "select-where")
-    _clicks(spark, data_dir).createOrReplaceTempView(view)
-    selected = spark.sql(f"SELECT c.user, c.url FROM {view} c WHERE c.user = :user", args={"user": user})
+    selected = user_urls_by_sql(spark, _clicks(spark, data_dir), user, view)
     query = sinks.start(selected, f"{work}/checkpoint", output_mode="append", trigger=trigger, fmt="parquet",
                         path=f"{work}/rows")
     sinks.run_to_end(query)

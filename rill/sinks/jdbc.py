@@ -6,7 +6,9 @@ is at least once; with no failure the rows added equal the input exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -31,3 +33,18 @@ def append_stream(stream: DataFrame, url: str, table: str, checkpoint: str, prop
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
+def declare_jdbc_table(spark: SparkSession, name: str, url: str, db_table: str, properties: dict | None = None) -> str:
+    """Registers a database table in the catalog as ``name`` (``USING jdbc``), so
+    that SQL can read it and ``INSERT INTO`` it. Returns the name."""
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+        raise ValueError(f"not a plain table name: {name!r}")
+    options = {"url": url, "dbtable": db_table, **(properties or {})}
+    rendered = ", ".join(f"'{k}' '{_quote(v)}'" for k, v in options.items())
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING jdbc OPTIONS ({rendered})")
+    return name
+
+
+def _quote(text: str) -> str:
+    return str(text).replace("\\", "\\\\").replace("'", "\\'")

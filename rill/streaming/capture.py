@@ -116,7 +116,11 @@ class CaptureJob:
         changes = cdc.changes_after_positions(cdc.unique_changes(changes), tracked)
         emitted = _read_or_none(spark, f"{self.work_dir}/out")
         if emitted is not None:
-            done = emitted.where(F.col("op") != "r").select(*cdc.CHANGE_KEY)
+            # Only emitted changes from log files this run touches can collide;
+            # the (db, tbl, file) set is small, which prunes before the shuffle.
+            touched = changes.select("db", "tbl", "file").distinct()
+            done = emitted.where(F.col("op") != "r").select(*cdc.CHANGE_KEY).join(
+                touched, ["db", "tbl", "file"], "left_semi")
             changes = changes.join(done, cdc.CHANGE_KEY, "left_anti")
         rows = changes.select(*cdc.CHANGE_COLUMNS)
         if mode == "initial":

@@ -337,3 +337,21 @@ def test_start_mode_is_checked():
 
     with pytest.raises(ValueError):
         check_mode("earliest")
+
+
+def test_collection_source_keeps_list_order(spark):
+    from rill.sources.collections import from_rows, from_values
+
+    df = from_rows(spark, [("Andy", "./home", 1000), ("Andy", "./cart", 2000)], "user string, url string, timestamp long")
+    assert [(r.seq, r.url) for r in df.orderBy("seq").collect()] == [(0, "./home"), (1, "./cart")]
+    assert [r.value for r in from_values(spark, [1, 2, 3]).orderBy("seq").collect()] == [1, 2, 3]
+
+
+def test_sql_filter_equals_column_filter(spark):
+    from rill.plans.streams import user_urls, user_urls_by_sql
+
+    df = clicks_df(spark, [("Andy", "./home", 1000), ("Mandy", "./cart", 2000), ("Andy", "./fav", 3000),
+                           (None, "./x", 4000), ("andy", "./y", 5000), ("Andy", "./fav", 3000)])
+    by_sql = sorted(tuple(r) for r in user_urls_by_sql(spark, df, "Andy", "clicks_t3").collect())
+    by_cols = sorted(tuple(r) for r in user_urls(df, "Andy").collect())
+    assert by_sql == by_cols == [("Andy", "./fav"), ("Andy", "./fav"), ("Andy", "./home")]
