@@ -73,6 +73,36 @@ def top_user_latest(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return srunning.leader_of(counts)
 
 
+# ------------------------------------------------------------ per-row traces
+
+def _run_trace(spark: SparkSession, stream: DataFrame, proc: srunning.RunningTrace, trigger: dict | None) -> DataFrame:
+    query = sinks.start(stream, f"{proc.work_dir}/checkpoint", sink=proc, output_mode="append", trigger=trigger)
+    sinks.run_to_end(query)
+    return spark.read.parquet(proc.output_path).drop("batch_id")
+
+
+def running_pv_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                      trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
+    """Page views so far per user on a stream, one output row per click (seq, user, pv)."""
+    proc = srunning.RunningTrace(work_dir or fresh_dir(spark, "pv-trace"), "user", None, "count", "pv")
+    return _run_trace(spark, _clicks(spark, data_dir, max_files).select("seq", "user"), proc, trigger)
+
+
+def running_top_user_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                            trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
+    """The most active user so far on a stream, one output row per click (seq, user, pv)."""
+    proc = srunning.RunningTrace(work_dir or fresh_dir(spark, "top-trace"), "user", None, "count", "pv",
+                                 leader=True)
+    return _run_trace(spark, _clicks(spark, data_dir, max_files).select("seq", "user"), proc, trigger)
+
+
+def running_sum_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
+    """Running sum per key on the pair stream, one output row per pair (seq, key, total)."""
+    proc = srunning.RunningTrace(work_dir or fresh_dir(spark, "sum-trace"), "key", "value", "sum", "total")
+    return _run_trace(spark, _pairs(spark, data_dir, max_files), proc, trigger).select("seq", "key", "total")
+
+
 # --------------------------------------------------------------------- words
 
 def stream_word_count(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -235,6 +265,9 @@ RUNNING_TOTAL_LATEST_SQL = _pairs_sql.RUNNING_TOTAL_LATEST_SQL
 RUNNING_PV_LATEST_SQL = _clicks_sql.RUNNING_PV_LATEST_SQL
 TOP_USER_LATEST_SQL = _clicks_sql.TOP_USER_LATEST_SQL
 STREAM_WORD_COUNT_SQL = _words_sql.BATCH_WORD_COUNT_SQL
+RUNNING_PV_STREAM_SQL = _clicks_sql.RUNNING_PV_PER_USER_SQL
+RUNNING_TOP_USER_STREAM_SQL = _clicks_sql.RUNNING_TOP_USER_SQL
+RUNNING_SUM_STREAM_SQL = _pairs_sql.RUNNING_SUM_PER_KEY_SQL
 STREAM_WORD_COUNT_TRACE_SQL = _words_sql.BOUNDED_WORD_COUNT_TRACE_SQL
 # Only windows closed by the final watermark are emitted by a stream.
 TUMBLING_PV_STREAM_SQL = ("SELECT * FROM (" + _clicks_sql.TUMBLING_PV_PER_USER_SQL + ") "

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rill.operators.prefix import Measure, order_blocks, prefix_aggregate
+from rill.operators.running import running_aggregate
 from rill.streaming import sinks
 
 
@@ -41,3 +43,92 @@ def leader_of(counts: DataFrame, key: str = "user") -> DataFrame:
     """The key with the greatest count; ties go to the greatest last seq."""
     best = counts.agg(F.max(F.struct("pv", "last_seq", F.col(key).alias("k"))).alias("b"))
     return best.select(F.col("b.k").alias(key), F.col("b.pv").alias("pv"))
+
+
+_AGG = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
+_MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+
+
+def _combine(kind: str, inner: Column, carry: Column) -> Column:
+    if kind == "sum":
+        return F.coalesce(inner + carry, inner, carry)
+    if kind == "count":
+        return F.coalesce(inner, F.lit(0)) + F.coalesce(carry, F.lit(0))
+    return F.least(inner, carry) if kind == "min" else F.greatest(inner, carry)
+
+
+class RunningTrace:
+    """A ``foreachBatch`` function emitting one row per input row with the running
+    aggregate of its key (or of the whole stream), as a keyed stream reduce does.
+
+    Each micro-batch is scanned in arrival (seq) order with the block
+    decomposition of the batch jobs and seeded with the values of earlier
+    batches, kept as a versioned table with one row per key (one row in all
+    for an unkeyed aggregate). With ``leader`` the output is the running most
+    active key (ties to the newer row), seeded with the leader of earlier
+    batches. Output and state are written under the batch id with overwrite, so
+    a replayed batch replaces its own attempt. Batches must arrive in seq
+    order, as the source delivers them.
+    """
+
+    def __init__(self, work_dir: str, key: str | None, value: str | None, kind: str, out: str,
+                 leader: bool = False):
+        self.work_dir = work_dir
+        self.key = key
+        self.value = value
+        self.kind = kind
+        self.out = out
+        self.leader = leader
+
+    @property
+    def output_path(self) -> str:
+        return f"{self.work_dir}/trace"
+
+    def _state(self, batch_id: int) -> str:
+        return f"{self.work_dir}/state/v={batch_id}"
+
+    def _seed(self, scanned: DataFrame, prev: DataFrame | None) -> DataFrame:
+        if prev is None:
+            return scanned.withColumn("__v", F.lit(None).cast("long"))
+        if self.key:
+            carried = prev.withColumnRenamed(self.key, "__k")
+            return scanned.join(carried, scanned[self.key].eqNullSafe(F.col("__k")), "left").drop("__k")
+        # An unkeyed aggregate carries one value.
+        return scanned.withColumn("__v", F.lit(prev.first()["__v"]).cast("long"))
+
+    def _leader(self, traced: DataFrame, batch_id: int) -> DataFrame:
+        spark = traced.sparkSession
+        best = F.struct(F.col(self.out).alias("pv"), F.col("seq").alias("seq"), F.col(self.key).alias("k"))
+        led = prefix_aggregate(traced, [], [F.col("seq"), F.col(self.out)], [order_blocks(traced, "seq")],
+                               [Measure("__lead", "max", best)], bounded_blocks=True)
+        if batch_id > 0:
+            carried = spark.read.parquet(f"{self._state(batch_id - 1)}/leader").first()
+            if carried is not None and carried["pv"] is not None:
+                seed = F.struct(F.lit(carried["pv"]).cast("long").alias("pv"),
+                                F.lit(carried["seq"]).cast("long").alias("seq"),
+                                F.lit(carried["k"]).cast("string").alias("k"))
+                led = led.withColumn("__lead", F.greatest(F.col("__lead"), seed))
+        return led.select("seq", F.col("__lead.k").alias(self.key), F.col("__lead.pv").alias("pv"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        value = F.col(self.value) if self.value else F.lit(1)
+        keys = [self.key] if self.key else []
+        rows = batch.persist()
+        try:
+            prev = spark.read.parquet(f"{self._state(batch_id - 1)}/values") if batch_id > 0 else None
+            scanned = running_aggregate(rows, self.key, value, self.kind, "__in")
+            seeded = self._seed(scanned, prev)
+            traced = seeded.withColumn(self.out, _combine(self.kind, F.col("__in"), F.col("__v"))).drop("__in", "__v")
+            totals = rows.groupBy(*keys).agg(_AGG[self.kind](value).cast("long").alias("__v"))
+            values = totals if prev is None else prev.unionByName(totals).groupBy(*keys).agg(
+                _MERGE[self.kind]("__v").cast("long").alias("__v"))
+            if self.leader:
+                traced = self._leader(traced, batch_id).persist()
+                top = traced.agg(F.max(F.struct("pv", "seq", F.col(self.key).alias("k"))).alias("t")).select("t.*")
+                top.write.mode("overwrite").parquet(f"{self._state(batch_id)}/leader")
+            traced.write.mode("overwrite").parquet(f"{self.output_path}/batch_id={batch_id}")
+            values.write.mode("overwrite").parquet(f"{self._state(batch_id)}/values")
+            traced.unpersist()
+        finally:
+            rows.unpersist()

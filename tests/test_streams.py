@@ -102,3 +102,18 @@ def test_text_export_restart_keeps_every_line_once(spark, scratch):
     assert not missing and not extra
     buckets = [d for d in os.listdir(f"{scratch}/work/text") if d.startswith("bucket=")]
     assert buckets and all(len(d) == len("bucket=2024-03-04--00") for d in buckets)
+
+
+@pytest.mark.parametrize("job,table,sql", [
+    (streams.running_pv_stream, "click_events", streams.RUNNING_PV_STREAM_SQL),
+    (streams.running_top_user_stream, "click_events", streams.RUNNING_TOP_USER_STREAM_SQL),
+    (streams.running_sum_stream, "pair_stream", streams.RUNNING_SUM_STREAM_SQL),
+])
+def test_running_trace_streams_over_batches_and_restart(spark, scratch, job, table, sql):
+    src = data_dir("odd")
+    stage(table, src, f"{scratch}/in", 5, ["seq"], upto=2)
+    job(spark, f"{scratch}/in", work_dir=f"{scratch}/work", max_files=1)
+    stage(table, src, f"{scratch}/in", 5, ["seq"], start=2)
+    out = job(spark, f"{scratch}/in", work_dir=f"{scratch}/work", max_files=1)
+    missing, extra, _, _ = compare.diff(out, compare.duck(src), sql)
+    assert not missing and not extra
