@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rill import schemas
 from rill.functions.clicks import format_event
-from rill.session import fresh_dir, use_utc
+from rill.session import fresh_dir
 from rill.streaming import running as srunning
 from rill.streaming import sinks
 from rill.streaming import words as swords
@@ -245,11 +245,11 @@ def event_text_export(spark: SparkSession, data_dir: str, work_dir: str | None =
     lines; a file closes at the end of each micro-batch (run with a 1 s
     processing-time trigger to roll every second) or at the record cap.
     """
-    use_utc(spark)
     work = work_dir or fresh_dir(spark, "event-text")
+    utc_wall_clock = F.convert_timezone(None, F.lit("UTC"), F.col("proc_time"))
     lines = _clicks(spark, data_dir).select(
         format_event(F.col("user"), F.col("url"), F.col("timestamp")).alias("value"),
-        F.date_format(F.col("proc_time"), "yyyy-MM-dd--HH").alias("bucket"))
+        F.date_format(utc_wall_clock, "yyyy-MM-dd--HH").alias("bucket"))
     query = sinks.start(lines, f"{work}/checkpoint", output_mode="append", trigger=trigger, fmt="text",
                         path=f"{work}/text", partition_by=["bucket"],
                         options={"maxRecordsPerFile": str(max_records_per_file)})

@@ -32,6 +32,33 @@ def build_session(master: str = "local[*]", app_name: str = "rill", shuffle_part
     return spark
 
 
+# Settings for large inputs (tens of terabytes on hundreds of executors): many
+# shuffle partitions that adaptive execution coalesces to ~256 MB, 256 MB scan
+# splits, skew-join splitting, and RocksDB state with changelog checkpoints.
+LARGE_SCALE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_large_scale_settings(spark: SparkSession, overrides: dict | None = None) -> None:
+    """Applies ``LARGE_SCALE_SETTINGS`` (plus overrides) to a running session.
+
+    Set them before a stream's first checkpoint: a stream keeps the shuffle
+    partition count it started with.
+    """
+    for key, value in {**LARGE_SCALE_SETTINGS, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Jobs that render or parse wall-clock text work in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
