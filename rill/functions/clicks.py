@@ -36,7 +36,7 @@ def click_line_reason(value: Column) -> Column:
     the third field is not a signed 64-bit integer in plain ASCII digits.
     """
     fields = click_fields(value)
-    third = F.element_at(fields, 3)
+    third = F.try_element_at(fields, F.lit(3))
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(F.size(fields) < 3, F.lit("too_few_fields"))
@@ -45,12 +45,15 @@ def click_line_reason(value: Column) -> Column:
 
 
 def click_user(value: Column) -> Column:
-    return F.element_at(click_fields(value), 1)
+    """Field 1, or null when the line has no such field."""
+    return F.try_element_at(click_fields(value), F.lit(1))
 
 
 def click_url(value: Column) -> Column:
-    return F.element_at(click_fields(value), 2)
+    """Field 2, or null when the line has no such field."""
+    return F.try_element_at(click_fields(value), F.lit(2))
 
 
 def click_millis(value: Column) -> Column:
-    return F.element_at(click_fields(value), 3).try_cast("long")
+    """Field 3 as a long, or null when it is missing or not a 64-bit integer."""
+    return F.try_element_at(click_fields(value), F.lit(3)).try_cast("long")

@@ -71,7 +71,7 @@ def change_rows(feed: DataFrame) -> DataFrame:
         "offset",
         e["source"]["db"].alias("db"), e["source"]["table"].alias("tbl"), e["op"].alias("op"),
         e["source"]["file"].alias("file"), e["source"]["pos"].alias("pos"), e["source"]["row"].alias("row"),
-        F.get_json_object(image, "$.id").cast("long").alias("pk"),
+        F.get_json_object(image, "$.id").try_cast("long").alias("pk"),
         e["ts_ms"].alias("ts_ms"), e["source"]["ts_ms"].alias("commit_ms"),
         e["before"].alias("before"), e["after"].alias("after"),
     )
@@ -187,8 +187,8 @@ def server_time(snapshot: DataFrame, zone: str = "Asia/Shanghai",
     """Zone-less ``YYYY-MM-DD HH:MM:SS`` fields of the row images read as instants
     in the database server's zone. Missing fields and JSON nulls give null."""
     cols = [
-        F.to_timestamp(F.concat(F.get_json_object("row_json", f"$.{f}"), F.lit(" " + zone)),
-                       "yyyy-MM-dd HH:mm:ss VV").alias(f)
+        F.try_to_timestamp(F.concat(F.get_json_object("row_json", f"$.{f}"), F.lit(" " + zone)),
+                           F.lit("yyyy-MM-dd HH:mm:ss VV")).alias(f)
         for f in fields
     ]
     return snapshot.select("db", "tbl", "pk", *cols)

@@ -17,7 +17,7 @@ def parse_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The parse rules in DuckDB: fields after dropping trailing empty ones, and the
 # reason a line is rejected (null when it is valid).
-_CHECKED_LINES_SQL = """
+CHECKED_LINES_SQL = """
 fields AS (
   SELECT "partition", "offset", arrival, value,
          string_split(regexp_replace(value, ',+$', ''), ',') AS f
@@ -32,7 +32,7 @@ fields AS (
   FROM fields
 )"""
 
-PARSE_CLICK_LINES_SQL = "WITH " + _CHECKED_LINES_SQL + """
+PARSE_CLICK_LINES_SQL = "WITH " + CHECKED_LINES_SQL + """
 SELECT "partition", "offset", f[1] AS "user", f[2] AS url, CAST(f[3] AS BIGINT) AS "timestamp"
 FROM checked WHERE reason IS NULL
 """
@@ -43,7 +43,7 @@ def bad_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.bad_click_lines(tables.click_lines(spark, data_dir))
 
 
-BAD_CLICK_LINES_SQL = "WITH " + _CHECKED_LINES_SQL + """
+BAD_CLICK_LINES_SQL = "WITH " + CHECKED_LINES_SQL + """
 SELECT "partition", "offset", value, reason FROM checked WHERE reason IS NOT NULL
 """
 
@@ -63,7 +63,7 @@ def click_lines_window_pv(spark: SparkSession, data_dir: str, size_ms: int = 10_
         order=("arrival", "partition", "offset"), block_col="arrival_ms", **sizing)
 
 
-CLICK_LINES_WINDOW_PV_SQL = "WITH " + _CHECKED_LINES_SQL + """,
+CLICK_LINES_WINDOW_PV_SQL = "WITH " + CHECKED_LINES_SQL + """,
 events AS (
   SELECT "partition", "offset", arrival, f[1] AS "user", CAST(f[3] AS BIGINT) AS t
   FROM checked WHERE reason IS NULL

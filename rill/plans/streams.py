@@ -20,9 +20,10 @@ from rill.streaming import running as srunning
 from rill.streaming import sinks
 from rill.streaming import words as swords
 from rill.streaming.sources import decode_messages, table_stream
-from rill.streaming.windows import WindowedStream, builtin_windowed_counts
+from rill.streaming.windows import FeedWindows, WindowedStream, builtin_windowed_counts
 from rill.operators.windows import with_proc_window
 from rill.plans import clicks as _clicks_sql
+from rill.plans import feed as _feed_sql
 from rill.plans import pairs as _pairs_sql
 from rill.plans import words as _words_sql
 
@@ -150,6 +151,20 @@ def url_window_report_stream(spark: SparkSession, data_dir: str, work_dir: str |
     return spark.read.parquet(proc.output_path).drop("batch_id")
 
 
+def click_lines_window_pv_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                 trigger: dict | None = None, max_files: int | None = None, size_ms: int = 10_000,
+                                 offset_ms: int = 1_000, delay_ms: int = 1_000) -> DataFrame:
+    """The raw click feed read as a stream: lines parsed (bad ones quarantined),
+    then page views per user in offset event-time windows, each window emitted
+    once when it closes; window state is checkpointed with the stream."""
+    work = work_dir or fresh_dir(spark, "feed-windows")
+    proc = FeedWindows(work, size_ms, offset_ms, delay_ms)
+    lines = table_stream(spark, data_dir, "click_lines", schemas.CLICK_LINE, max_files)
+    query = sinks.start(lines, f"{work}/checkpoint", sink=proc, output_mode="append", trigger=trigger)
+    sinks.run_to_end(query)
+    return spark.read.parquet(proc.output_path).drop("batch_id")
+
+
 def late_rows_count_of(spark: SparkSession, clicks_stream: DataFrame, work_dir: str, size_ms: int = 10_000,
                        offset_ms: int = 1_000, delay_ms: int = 1_000) -> DataFrame:
     """Runs Spark's built-in windowed count over a click stream and reports, from
@@ -265,6 +280,10 @@ RUNNING_TOTAL_LATEST_SQL = _pairs_sql.RUNNING_TOTAL_LATEST_SQL
 RUNNING_PV_LATEST_SQL = _clicks_sql.RUNNING_PV_LATEST_SQL
 TOP_USER_LATEST_SQL = _clicks_sql.TOP_USER_LATEST_SQL
 STREAM_WORD_COUNT_SQL = _words_sql.BATCH_WORD_COUNT_SQL
+# A stream emits the raw-feed windows closed by its final watermark.
+CLICK_LINES_WINDOW_PV_STREAM_SQL = (
+    "SELECT * FROM (" + _feed_sql.CLICK_LINES_WINDOW_PV_SQL + ") w WHERE w.window_end - 1 <= (WITH "
+    + _feed_sql.CHECKED_LINES_SQL + " SELECT max(CAST(f[3] AS BIGINT)) - 1001 FROM checked WHERE reason IS NULL)")
 RUNNING_PV_STREAM_SQL = _clicks_sql.RUNNING_PV_PER_USER_SQL
 RUNNING_TOP_USER_STREAM_SQL = _clicks_sql.RUNNING_TOP_USER_SQL
 RUNNING_SUM_STREAM_SQL = _pairs_sql.RUNNING_SUM_PER_KEY_SQL

@@ -36,7 +36,10 @@ class WindowedStream:
     """
 
     def __init__(self, work_dir: str, key: str = "user", size_ms: int = 10_000, offset_ms: int = 1_000,
-                 delay_ms: int = 1_000, collect_events: bool = False, time_col: str = "timestamp"):
+                 delay_ms: int = 1_000, collect_events: bool = False, time_col: str = "timestamp",
+                 order: tuple[str, ...] = ("seq",), block_col: str = "seq"):
+        self.order = order
+        self.block_col = block_col
         self.work_dir = work_dir
         self.key = key
         self.size_ms = size_ms
@@ -77,8 +80,8 @@ class WindowedStream:
         try:
             batch_max = rows.agg(F.max(self.time_col)).first()[0]
             t = F.col(self.time_col)
-            blocks = order_blocks(rows, "seq")
-            scanned = prefix_aggregate(rows, [], [F.col("seq")], [blocks],
+            blocks = order_blocks(rows, self.block_col)
+            scanned = prefix_aggregate(rows, [], [F.col(c) for c in self.order], [blocks],
                                        [Measure("__before", "max", t, exclusive=True)], bounded_blocks=True)
             seen_before = F.greatest(F.col("__before"), F.lit(carry).cast("long"))
             end = window_end(t, self.size_ms, self.offset_ms)
@@ -125,3 +128,39 @@ def builtin_windowed_counts(stream: DataFrame, key: str = "user", size_ms: int =
     counted = windowed.agg(F.count(F.lit(1)).alias("pv"))
     return counted.select(key, F.unix_millis(F.col("w.start")).alias("window_start"),
                           F.unix_millis(F.col("w.end")).alias("window_end"), "pv")
+
+
+class FeedWindows:
+    """A ``foreachBatch`` function from raw click lines to windowed page views.
+
+    Each micro-batch is parsed; lines that do not parse are landed in
+    ``<work_dir>/quarantine/batch_id=N`` with their reason, and the events go
+    through a ``WindowedStream`` in arrival order (arrival, partition, offset).
+    """
+
+    def __init__(self, work_dir: str, size_ms: int = 10_000, offset_ms: int = 1_000, delay_ms: int = 1_000):
+        self.work_dir = work_dir
+        self.windows = WindowedStream(work_dir, "user", size_ms, offset_ms, delay_ms,
+                                      order=("arrival", "partition", "offset"), block_col="arrival_ms")
+
+    @property
+    def output_path(self) -> str:
+        return self.windows.output_path
+
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.work_dir}/quarantine"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from rill.operators import parsing
+
+        checked = parsing.checked_click_lines(batch).persist()
+        try:
+            checked.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason").write.mode(
+                "overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
+            events = checked.where(F.col("reason").isNull()).select(
+                "partition", "offset", "arrival", F.unix_millis(F.col("arrival")).alias("arrival_ms"),
+                "user", "url", "timestamp")
+            self.windows(events, batch_id)
+        finally:
+            checked.unpersist()

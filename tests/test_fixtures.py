@@ -355,3 +355,11 @@ def test_sql_filter_equals_column_filter(spark):
     by_sql = sorted(tuple(r) for r in user_urls_by_sql(spark, df, "Andy", "clicks_t3").collect())
     by_cols = sorted(tuple(r) for r in user_urls(df, "Andy").collect())
     assert by_sql == by_cols == [("Andy", "./fav"), ("Andy", "./fav"), ("Andy", "./home")]
+
+
+def test_server_time_tolerates_bad_text(spark):
+    # Made-up row image with a malformed datetime.
+    snap = spark.createDataFrame([("d", "t", 1, '{"updated_at": "yesterday", "created_at": "2024-13-40 99:00:00"}',
+                                   "f", 1)], schemas.SNAPSHOT)
+    row = cdc.server_time(snap).first()
+    assert row.updated_at is None and row.created_at is None

@@ -117,3 +117,18 @@ def test_running_trace_streams_over_batches_and_restart(spark, scratch, job, tab
     out = job(spark, f"{scratch}/in", work_dir=f"{scratch}/work", max_files=1)
     missing, extra, _, _ = compare.diff(out, compare.duck(src), sql)
     assert not missing and not extra
+
+
+def test_feed_window_stream_equals_closed_batch_windows(spark, scratch):
+    from rill.plans import feed
+
+    src = data_dir("odd")
+    stage("click_lines", src, f"{scratch}/in", 4, ["arrival", "partition", "offset"], upto=2)
+    streams.click_lines_window_pv_stream(spark, f"{scratch}/in", work_dir=f"{scratch}/work", max_files=1)
+    stage("click_lines", src, f"{scratch}/in", 4, ["arrival", "partition", "offset"], start=2)
+    out = streams.click_lines_window_pv_stream(spark, f"{scratch}/in", work_dir=f"{scratch}/work", max_files=1)
+    sql = streams.CLICK_LINES_WINDOW_PV_STREAM_SQL
+    missing, extra, _, _ = compare.diff(out, compare.duck(src), sql)
+    assert not missing and not extra
+    quarantined = spark.read.parquet(f"{scratch}/work/quarantine").count()
+    assert quarantined == feed.bad_click_lines(spark, src).count()
