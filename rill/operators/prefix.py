@@ -101,8 +101,13 @@ def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_B
     """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(order_col).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None or n == 0:
+    return blocks_for(order_col, stats["lo"], stats["hi"], stats["n"], rows_per_block, max_blocks)
+
+
+def blocks_for(order_col: str, lo: int | None, hi: int | None, n: int, rows_per_block: int = ROWS_PER_BLOCK,
+               max_blocks: int = MAX_BLOCKS) -> Column:
+    """The block column of ``order_blocks`` for already known bounds and count."""
+    if lo is None or not n:
         return F.lit(0).cast("long")
     blocks = max(1, min(max_blocks, -(-n // max(1, rows_per_block))))
     width = max(1, -(-(hi - lo + 1) // blocks))
