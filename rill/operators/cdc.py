@@ -55,10 +55,15 @@ def checked_envelopes(feed: DataFrame) -> DataFrame:
 
 
 def bad_envelopes(feed: DataFrame) -> DataFrame:
-    """The quarantine: envelopes that are not valid JSON or lack required fields."""
+    """The quarantine: non-null envelopes that cannot be used, with the raw value.
+
+    ``invalid_json`` when the value is not a JSON object (cut short, an array,
+    a scalar); ``invalid_change`` when it is an object whose op is not c, u or
+    d or that lacks source db, table, file, pos or row.
+    """
     checked = checked_envelopes(feed)
     reason = F.when(F.col("e._corrupt").isNotNull() | F.col("e").isNull(), F.lit("invalid_json")).otherwise(
-        F.lit("missing_fields"))
+        F.lit("invalid_change"))
     return checked.where(~F.col("valid")).select("offset", "value", reason.alias("reason"))
 
 

@@ -53,6 +53,28 @@ SELECT db, tbl, op, file, pos, "row", pk, ts_ms, commit_ms, before, after FROM c
 """
 
 
+def cdc_bad_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change-feed messages that cannot be used, with offset, raw value and reason."""
+    return cdc.bad_envelopes(tables.change_feed(spark, data_dir))
+
+
+CDC_BAD_ENVELOPES_SQL = """
+SELECT "offset", value, reason FROM (
+  SELECT "offset", value,
+         CASE WHEN NOT json_valid(value) THEN 'invalid_json'
+              WHEN json_type(value) <> 'OBJECT' THEN 'invalid_json'
+              WHEN coalesce(json_extract_string(value, '$.op') IN ('c', 'u', 'd'), false)
+                   AND json_extract_string(value, '$.source.db') IS NOT NULL
+                   AND json_extract_string(value, '$.source.table') IS NOT NULL
+                   AND json_extract_string(value, '$.source.file') IS NOT NULL
+                   AND json_extract_string(value, '$.source.pos') IS NOT NULL
+                   AND json_extract_string(value, '$.source.row') IS NOT NULL THEN NULL
+              ELSE 'invalid_change' END AS reason
+  FROM change_feed WHERE value IS NOT NULL
+) WHERE reason IS NOT NULL
+"""
+
+
 def cdc_table_filter(spark: SparkSession, data_dir: str, databases: str = "shop",
                      tables_list: str = "shop.account,shop.orders") -> DataFrame:
     """Changes of the listed databases and tables (comma-separated whole-name patterns)."""

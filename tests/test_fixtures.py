@@ -363,3 +363,20 @@ def test_server_time_tolerates_bad_text(spark):
                                    "f", 1)], schemas.SNAPSHOT)
     row = cdc.server_time(snap).first()
     assert row.updated_at is None and row.created_at is None
+
+
+def test_bad_envelopes_reasons(spark):
+    # Made-up envelopes: usable, cut short, an array, a bad op, a null pos, a missing row, a tombstone.
+    src = '"source": {"db": "d", "table": "t", "file": "f", "pos": 1, "row": 0}'
+    rows = [(0, '{"op": "c", ' + src + ', "after": {"id": 1}}'),
+            (1, '{"op": "c", ' + src),
+            (2, '[1, 2]'),
+            (3, '{"op": "x", ' + src + '}'),
+            (4, '{"op": "u", "source": {"db": "d", "table": "t", "file": "f", "pos": null, "row": 0}}'),
+            (5, '{"op": "d", "source": {"db": "d", "table": "t", "file": "f", "pos": 1}}'),
+            (6, None)]
+    feed = spark.createDataFrame(rows, schemas.FEED)
+    got = {r.offset: r.reason for r in cdc.bad_envelopes(feed).collect()}
+    assert got == {1: "invalid_json", 2: "invalid_json", 3: "invalid_change", 4: "invalid_change",
+                   5: "invalid_change"}
+    assert cdc.parse_feed(feed).count() == 1
