@@ -57,3 +57,25 @@ def test_running_total_is_scanned_per_block(spark):
 def test_hot_key_scan_is_split_by_block(spark):
     plan = plan_of(clicks.running_pv_per_user(spark, data_dir("sf0.001")))
     assert re.search(r"hashpartitioning\(__kv0#\d+, __kn0#\d+, __blk0#\d+L", plan)
+
+
+FUNNEL_CHECKED = [
+    (clicks, "running_pv_per_user"), (clicks, "running_top_user"), (clicks, "count_window_pv"),
+    (clicks, "watermark_bounded_trace"), (clicks, "late_rows_dropped"), (clicks, "tumbling_pv_per_user"),
+    (clicks, "late_data_audit"), (clicks, "url_window_report"), (clicks, "window_report_text"),
+    (clicks, "key_by_user"), (pairs, "running_total"), (pairs, "running_sum_per_key"),
+    (words, "bounded_word_count_trace"), (feed, "click_lines_window_pv"), (cdc, "cdc_current_state"),
+]
+
+
+@pytest.mark.parametrize("module,name", FUNNEL_CHECKED, ids=[n for _, n in FUNNEL_CHECKED])
+def test_no_raw_rows_through_one_partition(spark, module, name):
+    """A single-partition exchange may only carry an aggregate (a block summary),
+    never the rows themselves."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        getattr(module, name)(spark, data_dir("sf0.001")).explain(mode="simple")
+    lines = out.getvalue().splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "Aggregate" in lines[i + 1], lines[i + 1]
