@@ -45,3 +45,22 @@ def test_prefix_scan_equals_fold(spark, rows, kind, exclusive, rows_per_block, k
     got = [r.out for r in scanned.orderBy("seq").collect()]
     expected = fold([(k if keyed else "all", v) for k, v in rows], kind, exclusive)
     assert got == expected
+
+
+def test_hot_key_is_cut_into_bounded_blocks(spark):
+    """One key holding a third of all rows is cut into blocks of about
+    rows_per_block rows; the other keys stay single blocks."""
+    from rill.operators.prefix import key_blocks
+
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 97}", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, schemas.PAIR)
+    staged = key_blocks(df, ["key"], "seq", rows_per_block=100)
+    sizes = staged.groupBy("key", "__blk").count().collect()
+    hot = [r["count"] for r in sizes if r.key == "hot"]
+    assert len(hot) >= 19 and max(hot) <= 150
+    cold = {r.key for r in sizes if r.key != "hot"}
+    assert all(sum(1 for r in sizes if r.key == k) == 1 for k in cold)
+    scanned = prefix_aggregate(staged, ["key"], [F.col("seq")], [F.col("__blk")],
+                               [Measure("n", "count", F.lit(1))], split=F.col("__split"))
+    got = {r.seq: r.n for r in scanned.where("key = 'hot'").collect()}
+    assert got == {s: s // 3 + 1 for s in range(0, 6000, 3)}
