@@ -195,10 +195,10 @@ def test_split_words(spark, line, tokens):
 
 def test_word_counts_and_trace(spark):
     lines = spark.createDataFrame(
-        [("f", i + 1, f"hello {w}") for i, w in enumerate(["world", "flink", "java", "spark", "isadba"])],
+        [("f", i + 1, f"hello {w}") for i, w in enumerate(["world", "stream", "table", "batch", "window"])],
         "file string, line_no int, value string")
     counts = {r.word: r.n for r in words.word_counts(words.tokenize(lines)).collect()}
-    assert counts == {"hello": 5, "world": 1, "flink": 1, "java": 1, "spark": 1, "isadba": 1}
+    assert counts == {"hello": 5, "world": 1, "stream": 1, "table": 1, "batch": 1, "window": 1}
     trace = words.running_word_counts(words.tokenize(lines), lines_per_block=2, tokens_per_block=2)
     hello = sorted((r.line_no, r.n) for r in trace.where("word = 'hello'").collect())
     assert hello == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
