@@ -29,9 +29,10 @@ def _identifier(name: str) -> str:
 
 
 def declare_csv_table(spark: SparkSession, name: str, path: str, schema_ddl: str) -> str:
-    """Registers a folder of headerless CSV files as a catalog table ``name``.
+    """Registers a folder of headerless CSV files as a permanent catalog table ``name``.
 
-    The table is external: dropping it leaves the files. Returns the name.
+    The table is external: dropping it leaves the files. Returns the name. For
+    a table that lives only as long as the session, see ``declare_csv_view``.
     """
     options = ", ".join(f"'{k}' '{_escape(v)}'" for k, v in CSV_OPTIONS.items())
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({schema_ddl}) USING csv "
@@ -39,6 +40,19 @@ def declare_csv_table(spark: SparkSession, name: str, path: str, schema_ddl: str
     return name
 
 
+def declare_csv_view(spark: SparkSession, name: str, path: str, schema_ddl: str) -> str:
+    """Registers a folder of headerless CSV files as a temporary view ``name`` that
+    SQL can read and ``INSERT INTO``, without adding anything to the catalog.
+
+    The folder is created (by an empty append through Spark) if it does not
+    exist yet. Returns the name.
+    """
+    spark.createDataFrame([], schema_ddl).write.mode("append").options(**CSV_OPTIONS).csv(path)
+    options = ", ".join(f"'{k}' '{_escape(v)}'" for k, v in {**CSV_OPTIONS, "path": path}.items())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_identifier(name)} ({schema_ddl}) USING csv OPTIONS ({options})")
+    return name
+
+
 def _escape(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\r", "\\r")
 

@@ -380,3 +380,20 @@ def test_bad_envelopes_reasons(spark):
     assert got == {1: "invalid_json", 2: "invalid_json", 3: "invalid_change", 4: "invalid_change",
                    5: "invalid_change"}
     assert cdc.parse_feed(feed).count() == 1
+
+
+def test_csv_copy_appends_on_every_run(spark, scratch):
+    from rill.plans.visits import copy_user_visits, read_visit_folder
+
+    # Made-up visit rows with commas, quotes and nulls.
+    visits = spark.createDataFrame([("ann", "/a,b", 1), ("ann", '/q"x', None), ("bob", "/c", 2), ("ann", None, 3)],
+                                   schemas.VISIT)
+    from collections import Counter
+
+    copy_user_visits(spark, visits, "ann", f"{scratch}/out")
+    once = Counter(tuple(r) for r in read_visit_folder(spark, f"{scratch}/out").collect())
+    assert once == Counter([("ann", "/a,b", 1), ("ann", '/q"x', None), ("ann", None, 3)])
+    copy_user_visits(spark, visits, "ann", f"{scratch}/out")
+    twice = Counter(tuple(r) for r in read_visit_folder(spark, f"{scratch}/out").collect())
+    assert twice == once + once
+    assert not [t for t in spark.catalog.listTables() if not t.isTemporary]
