@@ -86,3 +86,20 @@ def test_word_trace_small_blocks(spark):
                                                                        tokens_per_block=20), con,
                                         words.BOUNDED_WORD_COUNT_TRACE_SQL)
     assert not missing and not extra
+
+
+def test_jdbc_job_selections(spark):
+    """The row selections of the database jobs, on the tables that stand in for
+    the source database table and the click stream."""
+    from rill.plans import jdbc
+    from rill.sources import tables
+
+    d = data_dir("odd")
+    con = compare.duck(d)
+    visits = tables.visit_rows(spark, d)
+    missing, extra, _, _ = compare.diff(jdbc.user_visits_by_sql(spark, visits, "svc-probe"), con,
+                                        "SELECT \"user\", url, pv FROM visit_rows WHERE \"user\" = 'svc-probe'")
+    assert not missing and not extra
+    missing, extra, _, _ = compare.diff(jdbc.click_rows_for_export(tables.clicks(spark, d)), con,
+                                        'SELECT "user" AS name, url FROM click_events')
+    assert not missing and not extra
