@@ -19,7 +19,7 @@ from rill.session import fresh_dir
 from rill.streaming import running as srunning
 from rill.streaming import sinks
 from rill.streaming import words as swords
-from rill.streaming.sources import decode_messages, table_stream
+from rill.streaming.sources import decode_messages, socket_stream, table_stream, text_stream
 from rill.streaming.windows import FeedWindows, WindowedStream, builtin_windowed_counts
 from rill.operators.windows import with_proc_window
 from rill.plans import clicks as _clicks_sql
@@ -107,9 +107,19 @@ def running_sum_stream(spark: SparkSession, data_dir: str, work_dir: str | None
 # --------------------------------------------------------------------- words
 
 def stream_word_count(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                      trigger: dict | None = None) -> DataFrame:
-    """Word counts kept current over a stream of lines (word, n)."""
-    lines = table_stream(spark, data_dir, "text_lines", schemas.TEXT_LINE)
+                      trigger: dict | None = None, text_folder: str | None = None, host: str | None = None,
+                      port: int | None = None) -> DataFrame:
+    """Word counts kept current over a stream of lines (word, n).
+
+    The lines come from a socket (``host`` and ``port``), from text files
+    arriving in ``text_folder``, or by default from the ``text_lines`` table.
+    """
+    if host is not None and port is not None:
+        lines = socket_stream(spark, host, port)
+    elif text_folder is not None:
+        lines = text_stream(spark, text_folder)
+    else:
+        lines = table_stream(spark, data_dir, "text_lines", schemas.TEXT_LINE)
     updates = swords.word_count_updates(lines)
     return srunning.run_latest(spark, updates, ["word"], work_dir or fresh_dir(spark, "word-count"), trigger)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rill.operators import words
-from rill.sources import tables
+from rill.sources import files, tables
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,16 @@ def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_counts(words.tokenize(lines, keep=[]))
 
 
+def word_count_files(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> DataFrame:
+    """The batch job over word files: reads every text file under ``input_path``
+    (any Spark file system) line by line, counts the words and writes the
+    counts as a table at ``output_path`` (the write fails if it exists).
+    Returns the written table."""
+    counts = words.word_counts(words.tokenize(files.read_lines(spark, input_path), keep=[]))
+    counts.write.format(fmt).mode("errorifexists").save(output_path)
+    return spark.read.format(fmt).load(output_path)
+
+
 BATCH_WORD_COUNT_SQL = "WITH " + _TOKENS_SQL + "\nSELECT word, count(*) AS n FROM tokens GROUP BY word"
 
 

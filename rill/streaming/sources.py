@@ -27,8 +27,11 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
 
 
 def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files as they appear in a folder (``value``)."""
-    reader = spark.readStream.option("lineSep", "\n")
+    """Lines of text files as they appear under a folder, subfolders included (``value``).
+
+    Lines are split at U+000A only and one trailing carriage return is removed.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(folder).select(F.regexp_replace("value", "\r\\z", "").alias("value"))

@@ -132,3 +132,23 @@ def test_feed_window_stream_equals_closed_batch_windows(spark, scratch):
     assert not missing and not extra
     quarantined = spark.read.parquet(f"{scratch}/work/quarantine").count()
     assert quarantined == feed.bad_click_lines(spark, src).count()
+
+
+def test_word_counts_from_text_files(spark, scratch):
+    from rill.plans import words as word_jobs
+
+    src = data_dir("odd")
+    lines = pq.read_table(os.path.join(src, "text_lines.parquet")).column("value").to_pylist()
+    os.makedirs(f"{scratch}/text/a")
+    # Lines written as UTF-8 files, one of them with CRLF line ends.
+    with open(f"{scratch}/text/a/one.txt", "w", encoding="utf-8", newline="") as f:
+        f.write("\r\n".join(lines[:700]) + "\r\n")
+    with open(f"{scratch}/text/two.txt", "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(lines[700:]))
+    con = compare.duck(src)
+    batch = word_jobs.word_count_files(spark, f"{scratch}/text", f"{scratch}/counts")
+    missing, extra, _, _ = compare.diff(batch, con, words.BATCH_WORD_COUNT_SQL)
+    assert not missing and not extra
+    streamed = streams.stream_word_count(spark, src, work_dir=f"{scratch}/work", text_folder=f"{scratch}/text")
+    missing, extra, _, _ = compare.diff(streamed, con, words.BATCH_WORD_COUNT_SQL)
+    assert not missing and not extra
