@@ -38,6 +38,17 @@ FROM checked WHERE reason IS NULL
 """
 
 
+def land_click_lines(spark: SparkSession, data_dir: str, events_out: str, quarantine_out: str) -> tuple[int, int]:
+    """Parses the raw feed and writes both outcomes as Parquet tables: typed
+    events to ``events_out`` and rejected lines with their reason to
+    ``quarantine_out`` (each write fails if its output exists). Every message
+    lands in exactly one of them. Returns the two row counts."""
+    raw = tables.click_lines(spark, data_dir)
+    parsing.parse_click_lines(raw).write.mode("errorifexists").parquet(events_out)
+    parsing.bad_click_lines(raw).write.mode("errorifexists").parquet(quarantine_out)
+    return spark.read.parquet(events_out).count(), spark.read.parquet(quarantine_out).count()
+
+
 def bad_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw click lines that do not parse, with the reason."""
     return parsing.bad_click_lines(tables.click_lines(spark, data_dir))

@@ -19,7 +19,7 @@ from rill.session import fresh_dir
 from rill.streaming import running as srunning
 from rill.streaming import sinks
 from rill.streaming import words as swords
-from rill.streaming.sources import decode_messages, socket_stream, table_stream, text_stream
+from rill.streaming.sources import decode_messages, kafka_stream, socket_stream, table_stream, text_stream
 from rill.streaming.windows import FeedWindows, WindowedStream, builtin_windowed_counts
 from rill.operators.windows import with_proc_window
 from rill.plans import clicks as _clicks_sql
@@ -220,15 +220,22 @@ def live_proctime_pv(spark: SparkSession, data_dir: str, work_dir: str | None =
 # ------------------------------------------------------------ ingest and SQL
 
 def click_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                      trigger: dict | None = None) -> DataFrame:
+                      trigger: dict | None = None, bootstrap_servers: str | None = None, topic: str = "clicks",
+                      group_id: str | None = None, starting: str = "earliest") -> DataFrame:
     """Lands click-topic messages (partition, offset, value text) in a table, resumably.
 
-    The table folder stands in for the topic here; ``rill.streaming.sources.
-    kafka_stream`` gives the same columns from a Kafka topic.
+    With ``bootstrap_servers`` the messages come from a Kafka ``topic`` read by
+    consumer group ``group_id``, starting at ``starting`` ('latest' or
+    'earliest') when the checkpoint holds no progress; without it the
+    ``click_lines`` table folder stands in for the topic. Progress lives in the
+    checkpoint, so a rerun with the same ``work_dir`` resumes after the last
+    landed message.
     """
     work = work_dir or fresh_dir(spark, "click-ingest")
-    messages = table_stream(spark, data_dir, "click_lines", schemas.CLICK_LINE)
-    landed = decode_messages(messages)
+    if bootstrap_servers:
+        landed = kafka_stream(spark, bootstrap_servers, topic, group_id, starting)
+    else:
+        landed = decode_messages(table_stream(spark, data_dir, "click_lines", schemas.CLICK_LINE))
     query = sinks.start(landed, f"{work}/checkpoint", output_mode="append", trigger=trigger, fmt="parquet",
                         path=f"{work}/landed")
     sinks.run_to_end(query)

@@ -103,3 +103,11 @@ def test_jdbc_job_selections(spark):
     missing, extra, _, _ = compare.diff(jdbc.click_rows_for_export(tables.clicks(spark, d)), con,
                                         'SELECT "user" AS name, url FROM click_events')
     assert not missing and not extra
+
+
+def test_click_lines_land_in_exactly_one_table(spark, tmp_path):
+    d = data_dir("odd")
+    good, bad = feed.land_click_lines(spark, d, str(tmp_path / "events"), str(tmp_path / "quarantine"))
+    con = compare.duck(d)
+    assert good + bad == con.execute("SELECT count(*) FROM click_lines").fetchone()[0]
+    assert bad == con.execute("SELECT count(*) FROM (" + feed.BAD_CLICK_LINES_SQL + ")").fetchone()[0]
