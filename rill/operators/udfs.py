@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rill.operators.prefix import MAX_BLOCKS, ROWS_PER_BLOCK, order_blocks
+from rill.operators.prefix import MAX_BLOCKS, ROWS_PER_BLOCK, key_blocks
 from rill.operators.watermarks import classify_late, firing_watermarks
 
 # Python callbacks defined here travel to the workers by value, so the
@@ -91,7 +91,7 @@ def accumulate(df: DataFrame, group_by: list[str], inputs: list[str], create: Ca
     then one output row with ``result(acc)``. Groups are walked in one pass
     over sorted partitions."""
     schema = T.StructType([df.schema[c] for c in group_by]
-                          + [T.StructField(out, T._parse_datatype_string(return_type))])
+                          + [T.StructField(out, T.DataType.fromDDL(return_type))])
     staged = _in_sorted_runs(df.select(*group_by, *inputs), group_by, [])
     width = len(group_by)
 
@@ -122,11 +122,12 @@ def reduce_running(df: DataFrame, key: str, value: str, fn: Callable[[object, ob
     The first row of a key seeds the fold. ``fn`` must be associative: rows
     are folded inside seq blocks of a key, the block results are folded in
     block order to give each block's carry, and the carry is folded into the
-    block's running values, so a hot key is spread over its blocks. Null keys
-    form one group.
+    block's running values. Only hot keys (more than ``rows_per_block`` rows)
+    are cut into blocks, so a hot key is spread over many tasks and the others
+    are folded in one pass. Null keys form one group.
     """
-    blocked = df.select("seq", F.col(key).cast("string").alias(key), F.col(value).alias("__v"),
-                        order_blocks(df, "seq", rows_per_block, max_blocks).alias("__blk"))
+    keyed = df.select("seq", F.col(key).cast("string").alias(key), F.col(value).alias("__v"))
+    blocked = key_blocks(keyed, [key], "seq", rows_per_block, max_blocks).drop("__split")
     schema = f"seq long, {key} string, __blk long, __v {value_type}"
 
     def fold_blocks(batches):
@@ -188,7 +189,7 @@ def window_function(df: DataFrame, key: str, fn: Callable[[object, int, int, int
     with_wm = kept.join(fired, "window_end").select(key, "window_start", "window_end", "watermark", *[
         c for c in columns])
     staged = _in_sorted_runs(with_wm, [key, "window_start"], ["seq"])
-    out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    out_schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def run(batches):
         current, meta, rows = None, None, []

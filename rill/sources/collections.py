@@ -15,7 +15,7 @@ def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType |
     data = list(rows)
     if seq is None:
         return spark.createDataFrame(data, schema)
-    struct = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    struct = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     with_seq = T.StructType([T.StructField(seq, T.LongType(), False), *struct.fields])
     return spark.createDataFrame([(i, *row) for i, row in enumerate(data)], with_seq)
 

@@ -397,3 +397,18 @@ def test_csv_copy_appends_on_every_run(spark, scratch):
     twice = Counter(tuple(r) for r in read_visit_folder(spark, f"{scratch}/out").collect())
     assert twice == once + once
     assert not [t for t in spark.catalog.listTables() if not t.isTemporary]
+
+
+@pytest.mark.parametrize("rows_per_block", [2, 1 << 20])
+def test_fold_per_key_matches_python(spark, rows_per_block):
+    from rill.operators.udfs import reduce_running
+
+    values = [(i, ["a", "b", None][i % 3] if i % 5 else "a", (i * 7) % 13) for i in range(60)]
+    df = spark.createDataFrame(values, schemas.PAIR)
+    got = {r.seq: r.reduced for r in reduce_running(df, "key", "value", lambda a, b: a + b,
+                                                    rows_per_block=rows_per_block).collect()}
+    expected, acc = {}, {}
+    for s, k, v in values:
+        acc[k] = acc.get(k, 0) + v
+        expected[s] = acc[k]
+    assert got == expected
