@@ -412,3 +412,11 @@ def test_fold_per_key_matches_python(spark, rows_per_block):
         acc[k] = acc.get(k, 0) + v
         expected[s] = acc[k]
     assert got == expected
+
+
+@pytest.mark.parametrize("line,reason", [('0",,0"', "bad_pv"), ('a"b,c,1', None), ('a,b"c,d"e,1', "field_count"),
+                                         ('"x,y",a"b,1', None)])
+def test_quotes_inside_unquoted_fields(spark, line, reason):
+    lines = spark.createDataFrame([("f", 2, line)], schemas.VISIT_LINE)
+    bad = [r.reason for r in parsing.bad_visit_lines(lines).collect()]
+    assert bad == ([reason] if reason else [])
