@@ -93,3 +93,22 @@ def test_visit_parser(spark, lines):
     bad = {r.line_no: (r.reason, None) for r in parsing.bad_visit_lines(df).collect()}
     expected = {i + 1: visit_reference(i + 1, line) for i, line in enumerate(lines)}
     assert {**good, **bad} == {k: v for k, v in expected.items() if v[0] != "skip"}
+
+
+def split_reference(line):
+    if line == "":
+        return [""]
+    trimmed = line.rstrip(" ")
+    return [] if trimmed == "" else trimmed.split(" ")
+
+
+@SETTINGS
+@given(lines=st.lists(st.text(st.sampled_from(list("ab \t\r,é")), max_size=12), min_size=1, max_size=30))
+def test_word_split(spark, lines):
+    from pyspark.sql import functions as F
+
+    from rill.functions.text import split_words
+
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, value string")
+    got = {r.i: list(r.w) for r in df.select("i", split_words(F.col("value")).alias("w")).collect()}
+    assert got == {i: split_reference(line) for i, line in enumerate(lines)}
