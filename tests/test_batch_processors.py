@@ -73,3 +73,24 @@ def test_running_trace_equals_batch_trace(spark, events, cuts, retry, leader):
     want = Counter(tuple(r) for r in expected.select("seq", "user", "pv").collect())
     got = Counter(tuple(r) for r in spark.read.parquet(proc.output_path).select("seq", "user", "pv").collect())
     assert got == want
+
+
+LINES = st.lists(st.text(st.sampled_from(list("ab  c")), max_size=8), min_size=1, max_size=20)
+
+
+@SETTINGS
+@given(lines=LINES, cuts=st.lists(st.integers(1, 20), max_size=3), retry=st.integers(0, 3))
+def test_running_word_counts_equal_batch_trace(spark, lines, cuts, retry):
+    from rill.operators import words
+    from rill.streaming.words import RunningWordCounts
+
+    # Lines of two files in path order; seq numbers them in arrival order.
+    rows = [(i, "f1" if i < len(lines) // 2 else "f2", i + 1, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "seq long, file string, line_no int, value string")
+    proc = RunningWordCounts(tempfile.mkdtemp(prefix="run-words-"), lines_per_block=2)
+    feed_batches(spark, proc, df, cuts, retry)
+    expected = words.running_word_counts(words.tokenize(df.select("file", "line_no", "value")), 2, 3)
+    cols = ["file", "line_no", "pos", "word", "n"]
+    want = Counter(norm(r) for r in expected.select(*cols).collect())
+    got = Counter(norm(r) for r in spark.read.parquet(proc.output_path).select(*cols).collect())
+    assert got == want
