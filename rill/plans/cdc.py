@@ -14,7 +14,8 @@ from rill.operators import cdc
 from rill.session import fresh_dir
 from rill.sources import tables
 from rill.streaming import sinks
-from rill.streaming.capture import CaptureJob, Connection, captured_rows, capture_stream, check_mode
+from rill.streaming.capture import (CaptureJob, Connection, captured_rows, capture_stream, check_mode,
+                                   current_state_of, current_state_stream)
 from rill.streaming.sources import table_stream
 
 
@@ -220,3 +221,22 @@ def change_capture_feed(spark: SparkSession, data_dir: str, host: str | None = N
     if trigger is None or trigger.get("availableNow"):
         sinks.run_to_end(query)
     return captured_rows(spark, work)
+
+
+def cdc_apply_stream(spark: SparkSession, data_dir: str, databases: str = cdc.ALL_DATABASES,
+                     tables_list: str = cdc.ALL_TABLES, work_dir: str | None = None,
+                     trigger: dict | None = None) -> DataFrame:
+    """The keyed current state kept up to date by a stream of changes: the
+    newest change per key lives in the state store and lands in a changelog;
+    the state is the snapshot overlaid with it. A rerun with the same
+    ``work_dir`` resumes from the checkpoint."""
+    work = work_dir or fresh_dir(spark, "cdc-apply")
+    snapshot = tables.table_snapshot(spark, data_dir)
+    query = current_state_stream(spark, snapshot, table_stream(spark, data_dir, "change_feed", schemas.FEED), work,
+                                 databases, tables_list, trigger=trigger or {"availableNow": True})
+    if trigger is None or trigger.get("availableNow"):
+        sinks.run_to_end(query)
+    return current_state_of(spark, snapshot, work, databases, tables_list)
+
+
+CDC_APPLY_STREAM_SQL = CDC_CURRENT_STATE_SQL

@@ -177,3 +177,37 @@ def captured_rows(spark: SparkSession, work_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part.select(*ENVELOPE_COLUMNS))
     return out
+
+
+def current_state_stream(spark: SparkSession, snapshot: DataFrame, feed_stream: DataFrame, work_dir: str,
+                         databases: str = cdc.ALL_DATABASES, tables: str = cdc.ALL_TABLES,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keeps the newest change per (db, tbl, pk) in the state store as changes stream in.
+
+    Each key's state is the change with the greatest log position (file, pos,
+    row) after its table's snapshot position; update mode lands every changed
+    key in a changelog under ``work_dir`` exactly once. Taking the greatest
+    position is order-free, so re-applied changes and any split of the feed into
+    runs give the same state. ``current_state_of`` reads the table.
+    """
+    listed = snapshot.where(cdc.table_matches(F.col("db"), F.col("tbl"), databases, tables))
+    changes = cdc.change_rows(feed_stream).where(cdc.table_matches(F.col("db"), F.col("tbl"), databases, tables))
+    changes = cdc.changes_after_snapshot(changes, listed)
+    newest = changes.groupBy("db", "tbl", "pk").agg(
+        F.max(F.struct("file", "pos", "row", "op", "after")).alias("last"))
+    return sinks.start(newest, f"{work_dir}/checkpoint", sink=sinks.changelog(f"{work_dir}/changes"),
+                       output_mode="update", trigger=trigger or {"processingTime": "3 seconds"})
+
+
+def current_state_of(spark: SparkSession, snapshot: DataFrame, work_dir: str, databases: str = cdc.ALL_DATABASES,
+                     tables: str = cdc.ALL_TABLES) -> DataFrame:
+    """The keyed current state: snapshot rows overlaid with the newest landed change
+    per key; keys whose newest change is a delete are left out."""
+    listed = snapshot.where(cdc.table_matches(F.col("db"), F.col("tbl"), databases, tables))
+    base = listed.select("db", "tbl", "pk", F.struct(
+        F.col("snapshot_file").alias("file"), F.col("snapshot_pos").alias("pos"), F.lit(-1).alias("row"),
+        F.lit("r").alias("op"), F.col("row_json").alias("after")).alias("last"))
+    landed = _read_or_none(spark, f"{work_dir}/changes")
+    rows = base if landed is None else base.unionByName(landed.select("db", "tbl", "pk", "last"))
+    state = rows.groupBy("db", "tbl", "pk").agg(F.max("last").alias("last"))
+    return state.where(F.col("last.op") != "d").select("db", "tbl", "pk", F.col("last.after").alias("row_json"))

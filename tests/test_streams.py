@@ -152,3 +152,17 @@ def test_word_counts_from_text_files(spark, scratch):
     streamed = streams.stream_word_count(spark, src, work_dir=f"{scratch}/work", text_folder=f"{scratch}/text")
     missing, extra, _, _ = compare.diff(streamed, con, words.BATCH_WORD_COUNT_SQL)
     assert not missing and not extra
+
+
+def test_current_state_stream_over_batches_and_restart(spark, scratch):
+    from rill.plans import cdc
+
+    src = data_dir("odd")
+    os.makedirs(f"{scratch}/in")
+    pq.write_table(pq.read_table(os.path.join(src, "table_snapshot.parquet")), f"{scratch}/in/table_snapshot.parquet")
+    stage("change_feed", src, f"{scratch}/in", 4, ["offset"], upto=2)
+    cdc.cdc_apply_stream(spark, f"{scratch}/in", work_dir=f"{scratch}/work")
+    stage("change_feed", src, f"{scratch}/in", 4, ["offset"], start=2)
+    out = cdc.cdc_apply_stream(spark, f"{scratch}/in", work_dir=f"{scratch}/work")
+    missing, extra, _, _ = compare.diff(out, compare.duck(src), cdc.CDC_APPLY_STREAM_SQL, json_columns=("row_json",))
+    assert not missing and not extra
