@@ -22,7 +22,7 @@ JOBS = [
     (feed, ["parse_click_lines", "bad_click_lines", "click_lines_window_pv"]),
     (visits, ["visit_csv_load", "bad_visit_lines", "csv_filter_copy"]),
     (cdc, ["cdc_parse_feed", "cdc_bad_envelopes", "cdc_table_filter", "cdc_initial_start", "cdc_latest_start", "cdc_current_state",
-           "cdc_server_time", "cdc_add_tables"]),
+           "cdc_server_time", "cdc_add_tables", "cdc_apply_stream"]),
     (streams, ["running_sum_latest", "running_min_latest", "running_total_latest", "running_pv_latest",
                "top_user_latest", "stream_word_count", "stream_word_count_trace", "tumbling_pv_stream",
                "click_feed_ingest", "table_select_where", "event_text_export"]),
