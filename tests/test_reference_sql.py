@@ -111,3 +111,25 @@ def test_click_lines_land_in_exactly_one_table(spark, tmp_path):
     con = compare.duck(d)
     assert good + bad == con.execute("SELECT count(*) FROM click_lines").fetchone()[0]
     assert bad == con.execute("SELECT count(*) FROM (" + feed.BAD_CLICK_LINES_SQL + ")").fetchone()[0]
+
+
+SESSION_SENSITIVE = [(feed, "parse_click_lines"), (feed, "bad_click_lines"), (visits, "visit_csv_load"),
+                     (clicks, "proctime_url_report"), (clicks, "url_window_report"), (cdc, "cdc_server_time"),
+                     (cdc, "cdc_parse_feed"), (streams, "event_text_export")]
+
+
+@pytest.mark.parametrize("conf", [{"spark.sql.session.timeZone": "America/Los_Angeles"},
+                                  {"spark.sql.ansi.enabled": "false"}], ids=["zone", "no-ansi"])
+@pytest.mark.parametrize("module,name", SESSION_SENSITIVE, ids=[n for _, n in SESSION_SENSITIVE])
+def test_results_do_not_depend_on_session_settings(spark, conf, module, name):
+    d = data_dir("odd")
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        missing, extra, _, _ = compare.diff(getattr(module, name)(spark, d), compare.duck(d),
+                                            getattr(module, f"{name.upper()}_SQL"), json_columns=cdc.JSON_COLUMNS)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert not missing and not extra
