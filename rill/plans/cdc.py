@@ -204,20 +204,22 @@ CDC_ADD_TABLES_SQL = "WITH " + _CHANGES_SQL + "," + _INITIAL_SQL.format(
 def change_capture_feed(spark: SparkSession, data_dir: str, host: str | None = None, port: int | None = None,
                         login: str | None = None, databases: str = cdc.DEFAULT_DATABASES,
                         tables_list: str = cdc.DEFAULT_TABLES, mode: str = "initial",
-                        work_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+                        work_dir: str | None = None, trigger: dict | None = None,
+                        dedup_horizon: str | None = None) -> DataFrame:
     """The change-capture stream: listed tables' snapshot and log as JSON envelopes.
 
     ``mode`` is 'initial' (snapshot, then later changes) or 'latest' (changes
     after the start position only). The feed is read as a stream and the run
     is bounded by default; pass ``trigger={"processingTime": "3 seconds"}``
-    to keep it running with a checkpoint every 3 seconds.
+    to keep it running with a checkpoint every 3 seconds. ``dedup_horizon``
+    bounds the de-duplication state (see ``capture_stream``).
     """
     check_mode(mode)
     work = work_dir or fresh_dir(spark, "change-capture")
     feed_stream = table_stream(spark, data_dir, "change_feed", schemas.FEED)
     query = capture_stream(spark, tables.table_snapshot(spark, data_dir), feed_stream, work, databases,
                            tables_list, mode, connection=Connection(host, port, login),
-                           trigger=trigger or {"availableNow": True})
+                           trigger=trigger or {"availableNow": True}, dedup_horizon=dedup_horizon)
     if trigger is None or trigger.get("availableNow"):
         sinks.run_to_end(query)
     return captured_rows(spark, work)

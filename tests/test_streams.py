@@ -166,3 +166,13 @@ def test_current_state_stream_over_batches_and_restart(spark, scratch):
     out = cdc.cdc_apply_stream(spark, f"{scratch}/in", work_dir=f"{scratch}/work")
     missing, extra, _, _ = compare.diff(out, compare.duck(src), cdc.CDC_APPLY_STREAM_SQL, json_columns=("row_json",))
     assert not missing and not extra
+
+
+def test_capture_stream_with_dedup_horizon(spark, scratch):
+    from rill.plans import cdc
+
+    src = data_dir("odd")
+    out = cdc.change_capture_feed(spark, src, work_dir=f"{scratch}/work", dedup_horizon="30 days")
+    missing, extra, _, _ = compare.diff(out.drop("envelope"), compare.duck(src), cdc.CDC_INITIAL_START_SQL,
+                                        json_columns=("before", "after"))
+    assert not missing and not extra
