@@ -8,8 +8,14 @@ with the number of keys; use the RocksDB state store for large key sets.
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rill.operators.prefix import Measure, order_blocks, prefix_aggregate
 from rill.operators.running import running_aggregate
@@ -45,6 +51,10 @@ def leader_of(counts: DataFrame, key: str = "user") -> DataFrame:
     return best.select(F.col("b.k").alias(key), F.col("b.pv").alias("pv"))
 
 
+# Python callbacks defined here travel to the workers by value, so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
 _MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
@@ -132,3 +142,44 @@ class RunningTrace:
             traced.unpersist()
         finally:
             rows.unpersist()
+
+
+def _fold(kind: str, acc, value):
+    if value is None or value != value:
+        return acc
+    value = int(value)
+    if acc is None:
+        return 1 if kind == "count" else value
+    if kind == "count":
+        return acc + 1
+    if kind == "sum":
+        return acc + value
+    return min(acc, value) if kind == "min" else max(acc, value)
+
+
+def keyed_running_state(stream: DataFrame, key: str, value: str | None, kind: str, out: str) -> DataFrame:
+    """Per-row running values per key kept in Spark's keyed state (the
+    alternative to ``RunningTrace`` for very many keys).
+
+    Each trigger touches only the keys present in its micro-batch: their rows
+    are numbered in seq order from the value kept in the state store. Use with
+    append output mode into a file sink; a key's rows of one micro-batch are
+    handled together, so the trigger size bounds the work of a hot key.
+    """
+    def run(group_key, chunks, state):
+        acc = state.get[0] if state.exists else None
+        frames = [c for c in chunks if len(c)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
+        values = rows[value].tolist() if value else [1] * len(rows)
+        outs = []
+        for v in values:
+            acc = _fold(kind, acc, v)
+            outs.append(acc)
+        state.update((acc,))
+        yield pd.DataFrame({"seq": rows["seq"].tolist(), key: [group_key[0]] * len(rows), out: outs})
+
+    cols = ["seq", key] + ([value] if value else [])
+    return stream.select(*cols).groupBy(key).applyInPandasWithState(
+        run, f"seq long, {key} string, {out} long", "acc long", "append", GroupStateTimeout.NoTimeout)

@@ -176,3 +176,27 @@ def test_capture_stream_with_dedup_horizon(spark, scratch):
     missing, extra, _, _ = compare.diff(out.drop("envelope"), compare.duck(src), cdc.CDC_INITIAL_START_SQL,
                                         json_columns=("before", "after"))
     assert not missing and not extra
+
+
+@pytest.mark.parametrize("kind,value,table,sql", [
+    ("count", None, "click_events", clicks.RUNNING_PV_PER_USER_SQL),
+    ("sum", "value", "pair_stream", pairs.RUNNING_SUM_PER_KEY_SQL),
+    ("min", "value", "pair_stream", pairs.RUNNING_MIN_PER_KEY_SQL),
+])
+def test_keyed_state_trace_over_batches_and_restart(spark, scratch, kind, value, table, sql):
+    from rill.streaming import sinks
+    from rill.streaming.running import keyed_running_state
+    from rill.streaming.sources import table_stream
+    from rill import schemas
+
+    src = data_dir("odd")
+    key, out = ("user", "pv") if table == "click_events" else ("key", "total" if kind == "sum" else "low")
+    schema = schemas.CLICK if table == "click_events" else schemas.PAIR
+    for start, upto in ((0, 2), (2, None)):
+        stage(table, src, f"{scratch}/in", 4, ["seq"], upto=upto, start=start)
+        traced = keyed_running_state(table_stream(spark, f"{scratch}/in", table, schema, 1), key, value, kind, out)
+        query = sinks.start(traced, f"{scratch}/ckpt", output_mode="append", fmt="parquet", path=f"{scratch}/out")
+        sinks.run_to_end(query)
+    missing, extra, _, _ = compare.diff(spark.read.parquet(f"{scratch}/out").select("seq", key, out),
+                                        compare.duck(src), sql)
+    assert not missing and not extra
