@@ -12,7 +12,6 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
