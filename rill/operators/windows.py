@@ -87,19 +87,24 @@ REPORT_WINDOW_LABEL = "，窗口为："
 REPORT_EVENTS_LABEL = "，用户数为："
 
 
-def report_lines(report: DataFrame, key: str = "url") -> DataFrame:
+REPORT_LABELS = (REPORT_WATERMARK_LABEL, REPORT_WINDOW_LABEL, REPORT_EVENTS_LABEL)
+
+
+def report_lines(report: DataFrame, key: str = "url", labels: tuple[str, str, str] = REPORT_LABELS) -> DataFrame:
     """One text line per fired window, in the window job's print format:
 
     ``<watermark label>W<window label>TimeWindow{start=S, end=E}<events label>[L]``
-    where L lists the window's events as ``Event{...}`` joined by ", ".
+    where L lists the window's events as ``Event{...}`` joined by ", ". The
+    three labels can be replaced, for example by translated ones.
     """
+    watermark_label, window_label, events_label = labels
     listed = F.array_join(
         F.transform(F.col("events"), lambda e: format_event(e["user"], e["url"], e["timestamp"])), ", ")
     line = F.concat(
-        F.lit(REPORT_WATERMARK_LABEL), F.col("watermark").cast("string"),
-        F.lit(REPORT_WINDOW_LABEL), F.lit("TimeWindow{start="), F.col("window_start").cast("string"),
+        F.lit(watermark_label), F.col("watermark").cast("string"),
+        F.lit(window_label), F.lit("TimeWindow{start="), F.col("window_start").cast("string"),
         F.lit(", end="), F.col("window_end").cast("string"), F.lit("}"),
-        F.lit(REPORT_EVENTS_LABEL), F.lit("["), listed, F.lit("]"),
+        F.lit(events_label), F.lit("["), listed, F.lit("]"),
     )
     return report.select(key, "window_start", line.alias("line"))
 

@@ -420,3 +420,10 @@ def test_quotes_inside_unquoted_fields(spark, line, reason):
     lines = spark.createDataFrame([("f", 2, line)], schemas.VISIT_LINE)
     bad = [r.reason for r in parsing.bad_visit_lines(lines).collect()]
     assert bad == ([reason] if reason else [])
+
+
+def test_report_labels_are_parameters(spark):
+    report = windows.window_report(clicks_df(spark, WINDOW_INPUT[:1]), "url", 10_000, 0, 1_000)
+    line = windows.report_lines(report, labels=("wm=", "; window=", "; events=")).first().line
+    assert line == ("wm=9223372036854775807; window=TimeWindow{start=1699784960000, end=1699784970000}; events="
+                    "[Event{user='Andy', url='/home', timestamp=1699784965000}]")
