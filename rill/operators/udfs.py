@@ -15,7 +15,9 @@ through the JVM boundary:
                         split into seq blocks so a hot key is not one task
                         (the fold must be associative);
 * ``window_function`` - a whole-window function that sees the key, the
-                        window bounds, the firing watermark and all rows.
+                        window bounds, the firing watermark and all rows;
+* ``apply_to_reports`` - the same function over finished window reports,
+                        from the batch report or the window stream.
 """
 
 from __future__ import annotations
@@ -209,3 +211,28 @@ def window_function(df: DataFrame, key: str, fn: Callable[[object, int, int, int
             yield pd.DataFrame(list(fn(*meta, rows)), columns=out_schema.names)
 
     return staged.mapInPandas(run, out_schema)
+
+
+def apply_to_reports(reports: DataFrame, key: str, fn: Callable[[object, int, int, int, list[tuple]], list[tuple]],
+                     schema: str | T.StructType) -> DataFrame:
+    """Runs a whole-window function over finished window reports.
+
+    ``reports`` has one row per window with ``key``, window_start, window_end,
+    watermark and events (seq, user, url, timestamp), as the batch window
+    report and the window stream produce them; the grouping has already been
+    done by Spark, so Python only sees one finished window at a time.
+    ``fn(key, window_start, window_end, watermark, rows)`` returns output
+    tuples matching ``schema``.
+    """
+    out_schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def run(batches):
+        for pdf in batches:
+            outputs = []
+            for k, start, end, watermark, events in zip(pdf[key], pdf["window_start"], pdf["window_end"],
+                                                        pdf["watermark"], pdf["events"]):
+                rows = [(e["seq"], e["user"], e["url"], e["timestamp"]) for e in events]
+                outputs.extend(fn(None if _is_null(k) else k, int(start), int(end), int(watermark), rows))
+            yield pd.DataFrame(outputs, columns=out_schema.names)
+
+    return reports.select(key, "window_start", "window_end", "watermark", "events").mapInPandas(run, out_schema)

@@ -427,3 +427,20 @@ def test_report_labels_are_parameters(spark):
     line = windows.report_lines(report, labels=("wm=", "; window=", "; events=")).first().line
     assert line == ("wm=9223372036854775807; window=TimeWindow{start=1699784960000, end=1699784970000}; events="
                     "[Event{user='Andy', url='/home', timestamp=1699784965000}]")
+
+
+def test_window_function_over_reports(spark, scratch):
+    from rill.operators.udfs import apply_to_reports
+    from rill.plans.custom import report_window
+    from rill.streaming.windows import WindowedStream
+
+    df = clicks_df(spark, WINDOW_INPUT)
+    report = windows.window_report(df, "url", 10_000, 0, 1_000)
+    lines = apply_to_reports(report, "url", report_window, "url string, window_start long, line string")
+    assert sorted(tuple(r) for r in lines.collect()) == sorted(tuple(r) for r in windows.report_lines(report).collect())
+    proc = WindowedStream(scratch, "url", 10_000, 0, 1_000, collect_events=True)
+    for seq in range(len(WINDOW_INPUT)):  # one row per micro-batch, as typed input arrives
+        proc(df.where(f"seq = {seq}"), seq)
+    streamed = apply_to_reports(spark.read.parquet(proc.output_path), "url", report_window,
+                                "url string, window_start long, line string")
+    assert sorted(r.line for r in streamed.collect()) == sorted(PRINTED_REPORT)
