@@ -156,10 +156,14 @@ def _fold(kind: str, acc, value):
     return min(acc, value) if kind == "min" else max(acc, value)
 
 
-def keyed_running_state(stream: DataFrame, key: str, value: str | None, kind: str, out: str) -> DataFrame:
+def keyed_running_state(stream: DataFrame, key: str, value: str | None, kind: str, out: str,
+                        fold=None, value_type: str = "long") -> DataFrame:
     """Per-row running values per key kept in Spark's keyed state (the
     alternative to ``RunningTrace`` for very many keys).
 
+    ``kind`` is sum, count, min or max; with ``fold`` a user function
+    ``fold(acc, value)`` replaces it (the first value of a key seeds it).
+
     Each trigger touches only the keys present in its micro-batch: their rows
     are numbered in seq order from the value kept in the state store. Use with
     append output mode into a file sink; a key's rows of one micro-batch are
@@ -174,11 +178,15 @@ def keyed_running_state(stream: DataFrame, key: str, value: str | None, kind: st
         values = rows[value].tolist() if value else [1] * len(rows)
         outs = []
         for v in values:
-            acc = _fold(kind, acc, v)
+            if fold is None:
+                acc = _fold(kind, acc, v)
+            else:
+                acc = v if acc is None else fold(acc, v)
             outs.append(acc)
         state.update((acc,))
         yield pd.DataFrame({"seq": rows["seq"].tolist(), key: [group_key[0]] * len(rows), out: outs})
 
     cols = ["seq", key] + ([value] if value else [])
     return stream.select(*cols).groupBy(key).applyInPandasWithState(
-        run, f"seq long, {key} string, {out} long", "acc long", "append", GroupStateTimeout.NoTimeout)
+        run, f"seq long, {key} string, {out} {value_type}", f"acc {value_type}", "append",
+        GroupStateTimeout.NoTimeout)

@@ -200,3 +200,21 @@ def test_keyed_state_trace_over_batches_and_restart(spark, scratch, kind, value,
     missing, extra, _, _ = compare.diff(spark.read.parquet(f"{scratch}/out").select("seq", key, out),
                                         compare.duck(src), sql)
     assert not missing and not extra
+
+
+def test_user_fold_in_keyed_state(spark, scratch):
+    from rill import schemas
+    from rill.streaming import sinks
+    from rill.streaming.running import keyed_running_state
+    from rill.streaming.sources import table_stream
+
+    src = data_dir("odd")
+    stage("pair_stream", src, f"{scratch}/in", 3, ["seq"])
+    stream = table_stream(spark, f"{scratch}/in", "pair_stream", schemas.PAIR, 1).where("value IS NOT NULL")
+    traced = keyed_running_state(stream, "key", "value", "sum", "total", fold=lambda a, b: a + b)
+    sinks.run_to_end(sinks.start(traced, f"{scratch}/ckpt", output_mode="append", fmt="parquet", path=f"{scratch}/out"))
+    sql = ("SELECT seq, key, CAST(sum(value) OVER (PARTITION BY key ORDER BY seq) AS BIGINT) AS total "
+           "FROM pair_stream WHERE value IS NOT NULL")
+    missing, extra, _, _ = compare.diff(spark.read.parquet(f"{scratch}/out").select("seq", "key", "total"),
+                                        compare.duck(src), sql)
+    assert not missing and not extra
