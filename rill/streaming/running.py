@@ -8,6 +8,7 @@ with the number of keys; use the RocksDB state store for large key sets.
 
 from __future__ import annotations
 
+import pickle
 import sys
 
 import pandas as pd
@@ -190,3 +191,29 @@ def keyed_running_state(stream: DataFrame, key: str, value: str | None, kind: st
     return stream.select(*cols).groupBy(key).applyInPandasWithState(
         run, f"seq long, {key} string, {out} {value_type}", f"acc {value_type}", "append",
         GroupStateTimeout.NoTimeout)
+
+
+def stream_accumulate(stream: DataFrame, group_by: list[str], inputs: list[str], create, add, result,
+                      return_type: str = "double", out: str = "result") -> DataFrame:
+    """A user accumulator per group on a stream (create, add, result), kept in
+    keyed state between micro-batches.
+
+    Each trigger folds the group's new rows into its accumulator and emits the
+    current result; use update mode into a changelog and read the newest row
+    per group. The accumulator is stored pickled, so it may be any Python
+    value (a set of users and a count, for example).
+    """
+    out_ddl = ", ".join(f"`{c}` {stream.schema[c].dataType.simpleString()}" for c in group_by)
+    names = [*group_by, out]
+
+    def run(group_key, chunks, state):
+        acc = pickle.loads(state.get[0]) if state.exists else create()
+        for chunk in chunks:
+            for row in chunk[inputs].itertuples(index=False, name=None):
+                acc = add(acc, *(None if v is None or v != v else v for v in row))
+        state.update((pickle.dumps(acc),))
+        yield pd.DataFrame([(*group_key, result(acc))], columns=names)
+
+    columns = list(dict.fromkeys([*group_by, *inputs]))
+    return stream.select(*columns).groupBy(*group_by).applyInPandasWithState(
+        run, f"{out_ddl}, `{out}` {return_type}", "acc binary", "update", GroupStateTimeout.NoTimeout)

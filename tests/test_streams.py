@@ -218,3 +218,20 @@ def test_user_fold_in_keyed_state(spark, scratch):
     missing, extra, _, _ = compare.diff(spark.read.parquet(f"{scratch}/out").select("seq", "key", "total"),
                                         compare.duck(src), sql)
     assert not missing and not extra
+
+
+def test_user_accumulator_on_a_stream(spark, scratch):
+    from rill import schemas
+    from rill.operators.windows import with_proc_window
+    from rill.streaming.running import run_latest, stream_accumulate
+    from rill.streaming.sources import table_stream
+
+    src = data_dir("odd")
+    stage("click_events", src, f"{scratch}/in", 3, ["seq"])
+    windowed = with_proc_window(table_stream(spark, f"{scratch}/in", "click_events", schemas.CLICK, 1), 5_000)
+    updates = stream_accumulate(windowed, ["user", "window_start", "window_end"], ["user"],
+                                create=lambda: (set(), 0), add=lambda acc, u: (acc[0] | {u}, acc[1] + 1),
+                                result=lambda acc: acc[1] / len(acc[0]), out="avg_pv")
+    out = run_latest(spark, updates, ["user", "window_start", "window_end"], f"{scratch}/work")
+    missing, extra, _, _ = compare.diff(out, compare.duck(src), clicks.PROCTIME_AVG_PV_PER_USER_SQL)
+    assert not missing and not extra
