@@ -269,19 +269,24 @@ def table_select_where(spark: SparkSession, data_dir: str, user: str = "svc-prob
 # ------------------------------------------------------------------- export
 
 def event_text_export(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                      trigger: dict | None = None, max_records_per_file: int = 1_000_000) -> DataFrame:
+                      trigger: dict | None = None, max_records_per_file: int = 1_000_000,
+                      writers: int | None = None) -> DataFrame:
     """Every click as an ``Event{...}`` text line in hourly bucket folders.
 
     Buckets are the UTC hour of proc_time (``bucket=yyyy-MM-dd--HH``). Files are
     committed by the stream's file sink, so a restart neither loses nor doubles
     lines; a file closes at the end of each micro-batch (run with a 1 s
     processing-time trigger to roll every second) or at the record cap.
+    ``writers`` fixes the number of writing tasks (so of files per micro-batch
+    and hour), spreading the rows evenly over them.
     """
     work = work_dir or fresh_dir(spark, "event-text")
     utc_wall_clock = F.convert_timezone(None, F.lit("UTC"), F.col("proc_time"))
     lines = _clicks(spark, data_dir).select(
         format_event(F.col("user"), F.col("url"), F.col("timestamp")).alias("value"),
         F.date_format(utc_wall_clock, "yyyy-MM-dd--HH").alias("bucket"))
+    if writers:
+        lines = lines.repartition(writers)
     query = sinks.start(lines, f"{work}/checkpoint", output_mode="append", trigger=trigger, fmt="text",
                         path=f"{work}/text", partition_by=["bucket"],
                         options={"maxRecordsPerFile": str(max_records_per_file)})

@@ -235,3 +235,13 @@ def test_user_accumulator_on_a_stream(spark, scratch):
     out = run_latest(spark, updates, ["user", "window_start", "window_end"], f"{scratch}/work")
     missing, extra, _, _ = compare.diff(out, compare.duck(src), clicks.PROCTIME_AVG_PV_PER_USER_SQL)
     assert not missing and not extra
+
+
+def test_text_export_with_fixed_writers(spark, scratch):
+    src = data_dir("sf0.001")
+    out = streams.event_text_export(spark, src, work_dir=f"{scratch}/work", writers=4)
+    missing, extra, _, _ = compare.diff(out, compare.duck(src), streams.EVENT_TEXT_EXPORT_SQL)
+    assert not missing and not extra
+    for bucket in (d for d in os.listdir(f"{scratch}/work/text") if d.startswith("bucket=")):
+        parts = [f for f in os.listdir(f"{scratch}/work/text/{bucket}") if f.endswith(".txt")]
+        assert 1 <= len(parts) <= 4
