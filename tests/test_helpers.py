@@ -65,3 +65,24 @@ def test_catalog_csv_table(spark, scratch):
         assert back == Counter({("a,b", '/q"x', None): 2, (None, "/u", 3): 2})
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_command_line_runner(spark, scratch, capsys):
+    import pytest
+
+    from rill.__main__ import main
+
+    d = data_dir("sf0.001")
+    expected = transforms.filter_user(tables.clicks(spark, d), "guest").count()
+    main(["clicks.filter_user", d, "--param", "user=guest", "--out", f"{scratch}/guest"])
+    assert spark.read.parquet(f"{scratch}/guest").count() == expected
+    with pytest.raises(Exception):
+        main(["clicks.filter_user", d, "--out", f"{scratch}/guest"])
+    main(["clicks.filter_user", d, "--param", "user=guest", "--out", f"{scratch}/guest", "--mode", "append"])
+    assert spark.read.parquet(f"{scratch}/guest").count() == 2 * expected
+    main(["pairs.running_total", d, "--show", "2"])
+    assert "total" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["nosuch.job", d])
+    with pytest.raises(SystemExit):
+        main(["clicks._private", d])
