@@ -99,9 +99,13 @@ def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_B
     ``count / rows_per_block`` and never more than ``max_blocks``. The bounds
     come from one small aggregate (min, max, count) over the column.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(order_col).alias("n")).first()
-    return blocks_for(order_col, stats["lo"], stats["hi"], stats["n"], rows_per_block, max_blocks)
+    lo, hi, n = order_stats(df, order_col)
+    return blocks_for(order_col, lo, hi, n, rows_per_block, max_blocks)
+
+
+def block_count(n: int, rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS) -> int:
+    """Number of order blocks for ``n`` rows."""
+    return max(1, min(max_blocks, -(-n // max(1, rows_per_block)))) if n else 1
 
 
 def blocks_for(order_col: str, lo: int | None, hi: int | None, n: int, rows_per_block: int = ROWS_PER_BLOCK,
@@ -109,11 +113,19 @@ def blocks_for(order_col: str, lo: int | None, hi: int | None, n: int, rows_per_
     """The block column of ``order_blocks`` for already known bounds and count."""
     if lo is None or not n:
         return F.lit(0).cast("long")
-    blocks = max(1, min(max_blocks, -(-n // max(1, rows_per_block))))
+    blocks = block_count(n, rows_per_block, max_blocks)
+    if blocks == 1:
+        return F.lit(0).cast("long")
     width = max(1, -(-(hi - lo + 1) // blocks))
     return F.expr(f"(`{order_col}` - {int(lo)}L) div {int(width)}L")
 
 
+def order_stats(df: DataFrame, order_col: str) -> tuple[int | None, int | None, int]:
+    """(min, max, count) of a numeric order column, from one small aggregate."""
+    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")).first()
+    return stats["lo"], stats["hi"], stats["n"]
+
+
 def key_blocks(df: DataFrame, keys: list[str], order_col: str, rows_per_block: int = ROWS_PER_BLOCK,
                max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """Adds ``__blk`` and ``__split``: blocks for a keyed scan over a numeric order column.
@@ -141,7 +153,8 @@ def key_blocks(df: DataFrame, keys: list[str], order_col: str, rows_per_block: i
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], blocks: list[Column],
-                     measures: list[Measure], bounded_blocks: bool = False, split: Column | None = None) -> DataFrame:
+                     measures: list[Measure], bounded_blocks: bool = False, split: Column | None = None,
+                     single_block: bool = False) -> DataFrame:
     """Adds one column per measure holding its running value in ``order``.
 
     ``keys`` partition the scan (an empty list scans the whole table); null
@@ -152,6 +165,8 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], blocks
     summary of an unkeyed scan. ``split`` marks the rows of keys that span
     more than one block (see ``key_blocks``); only those enter the block
     summary, and only carries from earlier blocks are joined back.
+    ``single_block`` declares that every key is one block (a small input), so
+    no summary or carry is needed.
     """
     if not blocks:
         blocks = [F.lit(0).cast("long")]
@@ -177,6 +192,9 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], blocks
         for m in measures
     ]
     scanned = staged.select("*", *inner_cols)
+    if single_block:
+        return scanned.select(*df.columns, *[
+            _combine(m.kind, F.col(f"__in_{m.name}"), F.lit(None)).alias(m.name) for m in measures])
 
     # One total per (key, block); kinds that share the same input are computed once.
     totals = {}

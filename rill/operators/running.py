@@ -14,11 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.operators.prefix import MAX_BLOCKS, ROWS_PER_BLOCK, Measure, key_blocks, order_blocks, prefix_aggregate
-
-
-def _seq_blocks(df: DataFrame, order_col: str, rows_per_block: int, max_blocks: int) -> Column:
-    return order_blocks(df, order_col, rows_per_block, max_blocks)
+from rill.operators.prefix import (MAX_BLOCKS, ROWS_PER_BLOCK, Measure, block_count, blocks_for, key_blocks,
+                                   order_stats, prefix_aggregate)
 
 
 def running_aggregate(df: DataFrame, key: str | None, value: Column, kind: str, out: str,
@@ -33,12 +30,15 @@ def running_aggregate(df: DataFrame, key: str | None, value: Column, kind: str,
     """
     order = [F.col(order_col)] + (tie_break or [])
     measure = [Measure(out, kind, value)]
-    if key:
+    lo, hi, n = order_stats(df, order_col)
+    single = block_count(n, rows_per_block, max_blocks) == 1
+    if key and not single:
         staged = key_blocks(df, [key], order_col, rows_per_block, max_blocks)
         scanned = prefix_aggregate(staged, [key], order, [F.col("__blk")], measure, split=F.col("__split"))
         return scanned.drop("__blk", "__split")
-    blocks = _seq_blocks(df, order_col, rows_per_block, max_blocks)
-    return prefix_aggregate(df, [], order, [blocks], measure, bounded_blocks=True)
+    blocks = blocks_for(order_col, lo, hi, n, rows_per_block, max_blocks)
+    return prefix_aggregate(df, [key] if key else [], order, [blocks], measure, bounded_blocks=True,
+                            single_block=single)
 
 
 def running_sum(pairs: DataFrame, key: str = "key", value: str = "value", out: str = "total",
@@ -79,9 +79,11 @@ def running_leader(clicks: DataFrame, key: str = "user", out_key: str | None = N
     out_key = out_key or key
     counted = running_count(clicks, key, "__pv", rows_per_block=rows_per_block, max_blocks=max_blocks)
     best = F.struct(F.col("__pv").alias("pv"), F.col("seq").alias("seq"), F.col(key).alias("k"))
-    blocks = _seq_blocks(counted, "seq", rows_per_block, max_blocks)
+    lo, hi, n = order_stats(clicks, "seq")
+    blocks = blocks_for("seq", lo, hi, n, rows_per_block, max_blocks)
     led = prefix_aggregate(counted, [], [F.col("seq"), F.col("__pv")], [blocks],
-                           [Measure("__lead", "max", best)], bounded_blocks=True)
+                           [Measure("__lead", "max", best)], bounded_blocks=True,
+                           single_block=block_count(n, rows_per_block, max_blocks) == 1)
     return led.select("seq", F.col("__lead.k").alias(out_key), F.col("__lead.pv").alias("pv"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rill.functions.time import bounded_watermark, window_end, window_start
-from rill.operators.prefix import Measure, blocks_for, prefix_aggregate
+from rill.operators.prefix import Measure, block_count, blocks_for, prefix_aggregate
 from rill.operators.windows import EVENT_FIELDS
 
 
@@ -84,7 +84,8 @@ class WindowedStream:
             t = F.col(self.time_col)
             blocks = blocks_for(self.block_col, stats["lo"], stats["hi"], stats["n"])
             scanned = prefix_aggregate(rows, [], [F.col(c) for c in self.order], [blocks],
-                                       [Measure("__before", "max", t, exclusive=True)], bounded_blocks=True)
+                                       [Measure("__before", "max", t, exclusive=True)], bounded_blocks=True,
+                                       single_block=block_count(stats["n"]) == 1)
             seen_before = F.greatest(F.col("__before"), F.lit(carry).cast("long"))
             end = window_end(t, self.size_ms, self.offset_ms)
             classified = scanned.select(

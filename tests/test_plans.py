@@ -48,33 +48,51 @@ def test_built_in_jobs_run_no_python(spark, module, name):
     assert not [node for node in PYTHON_NODES if node in plan]
 
 
+# Inputs larger than one block: the test tables have a few thousand rows, so a
+# block of 100 rows makes them span many blocks, as large inputs do.
+MANY_BLOCKS = {"rows_per_block": 100}
+
+
 def test_running_total_is_scanned_per_block(spark):
-    plan = plan_of(pairs.running_total(spark, data_dir("sf0.001")))
+    plan = plan_of(pairs.running_total(spark, data_dir("sf0.001"), **MANY_BLOCKS))
     assert "hashpartitioning(__blk0" in plan
     assert "BroadcastHashJoin" in plan
 
 
 def test_hot_key_scan_is_split_by_block(spark):
-    plan = plan_of(clicks.running_pv_per_user(spark, data_dir("sf0.001")))
+    plan = plan_of(clicks.running_pv_per_user(spark, data_dir("sf0.001"), **MANY_BLOCKS))
     assert re.search(r"hashpartitioning\(__kv0#\d+, __kn0#\d+, __blk0#\d+L", plan)
 
 
+def test_one_block_only_when_the_input_fits(spark):
+    """An input of at most one block is scanned without block machinery; any
+    larger input gets the block summary and carry."""
+    d = data_dir("sf0.001")
+    rows = spark.read.parquet(f"{d}/pair_stream.parquet").count()
+    small = plan_of(pairs.running_total(spark, d, rows_per_block=rows))
+    large = plan_of(pairs.running_total(spark, d, rows_per_block=rows - 1))
+    assert "__carry" not in small and "__carry" in large
+
+
 FUNNEL_CHECKED = [
-    (clicks, "running_pv_per_user"), (clicks, "running_top_user"), (clicks, "count_window_pv"),
-    (clicks, "watermark_bounded_trace"), (clicks, "late_rows_dropped"), (clicks, "tumbling_pv_per_user"),
-    (clicks, "late_data_audit"), (clicks, "url_window_report"), (clicks, "window_report_text"),
-    (clicks, "key_by_user"), (pairs, "running_total"), (pairs, "running_sum_per_key"),
-    (words, "bounded_word_count_trace"), (feed, "click_lines_window_pv"), (cdc, "cdc_current_state"),
+    (clicks, "running_pv_per_user", MANY_BLOCKS), (clicks, "running_top_user", MANY_BLOCKS),
+    (clicks, "count_window_pv", MANY_BLOCKS), (clicks, "watermark_bounded_trace", MANY_BLOCKS),
+    (clicks, "late_rows_dropped", MANY_BLOCKS), (clicks, "tumbling_pv_per_user", MANY_BLOCKS),
+    (clicks, "late_data_audit", MANY_BLOCKS), (clicks, "url_window_report", MANY_BLOCKS),
+    (clicks, "window_report_text", MANY_BLOCKS), (clicks, "key_by_user", {}),
+    (pairs, "running_total", MANY_BLOCKS), (pairs, "running_sum_per_key", MANY_BLOCKS),
+    (words, "bounded_word_count_trace", {"tokens_per_block": 100}), (feed, "click_lines_window_pv", MANY_BLOCKS),
+    (cdc, "cdc_current_state", {}),
 ]
 
 
-@pytest.mark.parametrize("module,name", FUNNEL_CHECKED, ids=[n for _, n in FUNNEL_CHECKED])
-def test_no_raw_rows_through_one_partition(spark, module, name):
-    """A single-partition exchange may only carry an aggregate (a block summary),
-    never the rows themselves."""
+@pytest.mark.parametrize("module,name,sizing", FUNNEL_CHECKED, ids=[n for _, n, _ in FUNNEL_CHECKED])
+def test_no_raw_rows_through_one_partition(spark, module, name, sizing):
+    """For inputs larger than one block, a single-partition exchange may only
+    carry an aggregate (a block summary), never the rows themselves."""
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        getattr(module, name)(spark, data_dir("sf0.001")).explain(mode="simple")
+        getattr(module, name)(spark, data_dir("sf0.001"), **sizing).explain(mode="simple")
     lines = out.getvalue().splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
