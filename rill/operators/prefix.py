@@ -17,9 +17,12 @@ total) then becomes a single-task bottleneck.
    value.
 
 The big side is shuffled once (for step 1) and the join reuses that
-partitioning. The block summary has one row per ``(key, block)``; for an
-unkeyed scan its size is bounded by the number of blocks, which
-``order_blocks`` caps, so it is broadcast.
+partitioning. For keyed scans ``key_blocks`` cuts only hot keys (more than
+``rows_per_block`` rows), so other keys are one block each and only the later
+blocks of hot keys carry anything. For an unkeyed scan the block summary is
+bounded by the number of blocks, which ``order_blocks`` caps, so it is
+broadcast. An input that fits in one block needs no summary or carry at all
+(``single_block``).
 
 Supported aggregates are the associative ones the jobs need: ``sum``,
 ``count``, ``min`` and ``max`` (``max`` also works on structs, which gives
