@@ -35,14 +35,16 @@ def user_counts(stream: DataFrame, key: str = "user") -> DataFrame:
 
 
 def run_latest(spark: SparkSession, updates: DataFrame, keys: list[str], work_dir: str,
-               trigger: dict | None = None) -> DataFrame:
+               trigger: dict | None = None, base: str | None = None) -> DataFrame:
     """Runs an update-mode aggregate into a changelog under ``work_dir`` and returns
     the current value per key. Rerunning with the same ``work_dir`` resumes
-    from the checkpoint."""
+    from the checkpoint. ``base`` is a compaction of the changelog
+    (``rill.streaming.sinks.compact_changelog``) to read instead of its older
+    batches."""
     query = sinks.start(updates, f"{work_dir}/checkpoint", sink=sinks.changelog(f"{work_dir}/changes"),
                         output_mode="update", trigger=trigger)
     sinks.run_to_end(query)
-    return sinks.latest_per_key(spark, f"{work_dir}/changes", keys)
+    return sinks.latest_per_key(spark, f"{work_dir}/changes", keys, base)
 
 
 def leader_of(counts: DataFrame, key: str = "user") -> DataFrame:

@@ -54,18 +54,38 @@ def changelog(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], base: str | None = None) -> DataFrame:
     """The newest row per key of a changelog (the current state).
 
     An arg-max over the batch id per key, combined map-side before the shuffle.
+    With ``base`` (written by ``compact_changelog``) only the batches after the
+    one the base covers are read from the changelog.
     """
     log = spark.read.parquet(path)
+    if base is not None:
+        compacted = spark.read.parquet(base)
+        upto = compacted.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            log = compacted.unionByName(log.where(F.col("batch_id") > F.lit(upto)))
     rest = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = F.max(F.struct("batch_id", *rest)).alias("__n")
     grouped = log.groupBy(*keys).agg(newest) if keys else log.agg(newest)
     return grouped.select(*keys, *[F.col(f"__n.{c}").alias(c) for c in rest])
 
 
+def compact_changelog(spark: SparkSession, path: str, keys: list[str], base: str,
+                      previous_base: str | None = None) -> int:
+    """Writes the newest row per key of a changelog, up to its latest batch, to
+    the new folder ``base`` (the write fails if it exists), and returns that
+    batch id. Every row carries the covered batch id, so ``latest_per_key``
+    with ``base`` reads only later batches. Nothing is deleted.
+    """
+    upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    state = latest_per_key(spark, path, keys, previous_base)
+    state.withColumn("batch_id", F.lit(upto).cast("int")).write.mode("errorifexists").parquet(base)
+    return upto
+
+
 def changelog_rows(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a changelog, without the batch id."""
     return spark.read.parquet(path).drop("batch_id")

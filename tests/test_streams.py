@@ -245,3 +245,32 @@ def test_text_export_with_fixed_writers(spark, scratch):
     for bucket in (d for d in os.listdir(f"{scratch}/work/text") if d.startswith("bucket=")):
         parts = [f for f in os.listdir(f"{scratch}/work/text/{bucket}") if f.endswith(".txt")]
         assert 1 <= len(parts) <= 4
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    from rill.streaming import sinks
+    from rill.streaming.running import keyed_aggregate
+    from rill.streaming.sources import table_stream
+    from rill import schemas
+    from pyspark.sql import functions as F
+
+    src = data_dir("odd")
+    work = f"{scratch}/work"
+
+    def run():
+        updates = keyed_aggregate(table_stream(spark, f"{scratch}/in", "pair_stream", schemas.PAIR, 1), "key",
+                                  F.col("value"), "sum", "total")
+        sinks.run_to_end(sinks.start(updates, f"{work}/checkpoint", sink=sinks.changelog(f"{work}/changes")))
+
+    stage("pair_stream", src, f"{scratch}/in", 4, ["seq"], upto=2)
+    run()
+    sinks.compact_changelog(spark, f"{work}/changes", ["key"], f"{scratch}/base1")
+    stage("pair_stream", src, f"{scratch}/in", 4, ["seq"], start=2)
+    run()
+    current = sinks.latest_per_key(spark, f"{work}/changes", ["key"], base=f"{scratch}/base1")
+    missing, extra, _, _ = compare.diff(current, compare.duck(src), pairs.RUNNING_SUM_LATEST_SQL)
+    assert not missing and not extra
+    sinks.compact_changelog(spark, f"{work}/changes", ["key"], f"{scratch}/base2", previous_base=f"{scratch}/base1")
+    again = sinks.latest_per_key(spark, f"{work}/changes", ["key"], base=f"{scratch}/base2")
+    missing, extra, _, _ = compare.diff(again, compare.duck(src), pairs.RUNNING_SUM_LATEST_SQL)
+    assert not missing and not extra
