@@ -30,6 +30,10 @@ from rill.streaming import sinks
 
 MODES = ("initial", "latest")
 ENVELOPE_COLUMNS = [*cdc.CHANGE_COLUMNS, "envelope"]
+# Layout of the capture job's output: one folder per run, then per log file, so
+# that a restart can prune the emitted changes to the log files it touches.
+OUTPUT_SCHEMA = ("db string, tbl string, pk long, op string, pos long, `row` int, before string, after string, "
+                 "envelope string, run int, file string")
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,8 @@ def check_mode(mode: str) -> None:
 class CaptureJob:
     """Incremental change capture with per-table progress in ``work_dir``.
 
-    ``out/run=N`` holds the rows emitted by run N; ``state/run=N`` the tables
+    ``out/run=N/file=F`` holds the rows emitted by run N from log file F (and
+    snapshot rows under their snapshot file); ``state/run=N`` the tables
     captured so far with their start positions and the feed offset reached.
     """
 
@@ -72,9 +77,15 @@ class CaptureJob:
         last = state.agg(F.max("run")).first()[0] if state is not None else None
         return -1 if last is None else int(last)
 
+    def _emitted(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(OUTPUT_SCHEMA).parquet(f"{self.work_dir}/out")
+        except AnalysisException:
+            return None
+
     def output(self) -> DataFrame:
         """Every row emitted so far, with its envelope."""
-        return self.spark.read.parquet(f"{self.work_dir}/out").select(*ENVELOPE_COLUMNS)
+        return self._emitted().select(*ENVELOPE_COLUMNS)
 
     def run(self, snapshot: DataFrame, feed: DataFrame, databases: str = cdc.DEFAULT_DATABASES,
             tables: str = cdc.DEFAULT_TABLES, mode: str = "initial", stop_offset: int | None = None,
@@ -114,7 +125,7 @@ class CaptureJob:
             changes = changes.join(fresh, ["db", "tbl"], "left").where(
                 F.col("__new").isNotNull() | (F.col("offset") > F.lit(prev_end))).drop("__new")
         changes = cdc.changes_after_positions(cdc.unique_changes(changes), tracked)
-        emitted = _read_or_none(spark, f"{self.work_dir}/out")
+        emitted = self._emitted()
         if emitted is not None:
             # Only emitted changes from log files this run touches can collide;
             # the (db, tbl, file) set is small, which prunes before the shuffle.
@@ -126,7 +137,8 @@ class CaptureJob:
         if mode == "initial":
             first_seen = listed.join(new_tables.select("db", "tbl"), ["db", "tbl"], "left_semi")
             rows = cdc.snapshot_rows(first_seen).select(*cdc.CHANGE_COLUMNS).unionByName(rows)
-        cdc.with_envelope(rows).write.mode("overwrite").parquet(f"{self.work_dir}/out/run={run_id}")
+        cdc.with_envelope(rows).write.mode("overwrite").partitionBy("file").parquet(
+            f"{self.work_dir}/out/run={run_id}")
 
         reached = window.agg(F.max("offset")).first()[0]
         if prev_end is not None:
