@@ -20,17 +20,19 @@ from rill.operators.prefix import (MAX_BLOCKS, ROWS_PER_BLOCK, Measure, block_co
 
 def running_aggregate(df: DataFrame, key: str | None, value: Column, kind: str, out: str,
                       order_col: str = "seq", rows_per_block: int = ROWS_PER_BLOCK,
-                      max_blocks: int = MAX_BLOCKS, tie_break: list[Column] | None = None) -> DataFrame:
+                      max_blocks: int = MAX_BLOCKS, tie_break: list[Column] | None = None,
+                      stats: tuple | None = None) -> DataFrame:
     """Adds ``out``: the running ``kind`` (sum, min, max, count) of ``value`` per key.
 
     Null values are ignored, as are rows before the first non-null value (the
     running value is null until then; a count starts at 0). A key with more
     than ``rows_per_block`` rows is scanned in blocks of its seq range; an
-    unkeyed scan is always cut into blocks of the whole seq range.
+    unkeyed scan is always cut into blocks of the whole seq range. ``stats``
+    passes (min, max, count) of ``order_col`` when the caller already has them.
     """
     order = [F.col(order_col)] + (tie_break or [])
     measure = [Measure(out, kind, value)]
-    lo, hi, n = order_stats(df, order_col)
+    lo, hi, n = stats if stats is not None else order_stats(df, order_col)
     single = block_count(n, rows_per_block, max_blocks) == 1
     if key and not single:
         staged = key_blocks(df, [key], order_col, rows_per_block, max_blocks)
@@ -77,9 +79,10 @@ def running_leader(clicks: DataFrame, key: str = "user", out_key: str | None = N
     ``(count, seq)``, scanned with the same block decomposition.
     """
     out_key = out_key or key
-    counted = running_count(clicks, key, "__pv", rows_per_block=rows_per_block, max_blocks=max_blocks)
-    best = F.struct(F.col("__pv").alias("pv"), F.col("seq").alias("seq"), F.col(key).alias("k"))
     lo, hi, n = order_stats(clicks, "seq")
+    counted = running_count(clicks, key, "__pv", rows_per_block=rows_per_block, max_blocks=max_blocks,
+                            stats=(lo, hi, n))
+    best = F.struct(F.col("__pv").alias("pv"), F.col("seq").alias("seq"), F.col(key).alias("k"))
     blocks = blocks_for("seq", lo, hi, n, rows_per_block, max_blocks)
     led = prefix_aggregate(counted, [], [F.col("seq"), F.col("__pv")], [blocks],
                            [Measure("__lead", "max", best)], bounded_blocks=True,
