@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,11 +58,6 @@ def apply_large_scale_settings(spark: SparkSession, overrides: dict | None = Non
         spark.conf.set(key, value)
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Jobs that render or parse wall-clock text work in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
@@ -83,16 +77,3 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder for one run of one job."""
     base = shared_dir(spark)
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local tools."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

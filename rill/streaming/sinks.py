@@ -84,8 +84,3 @@ def compact_changelog(spark: SparkSession, path: str, keys: list[str], base: str
     state = latest_per_key(spark, path, keys, previous_base)
     state.withColumn("batch_id", F.lit(upto).cast("int")).write.mode("errorifexists").parquet(base)
     return upto
-
-
-def changelog_rows(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a changelog, without the batch id."""
-    return spark.read.parquet(path).drop("batch_id")
