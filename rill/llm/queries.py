@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm import bpe, packing, pii, quality_model, simhash, token_store, vector_dedup
+from rill.llm import bpe, packing, pii, quality_model, quality_rules, simhash, token_store, url_filter, vector_dedup
 from rill.session import fresh_dir
 from rill.sources.tables import read_table
 
@@ -59,3 +59,20 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints of every document, and groups of those that differ in at most two bits."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements of every document and whether it passes the standard quality policy."""
+    rows = quality_rules.ledger(read_table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       (~quality_rules.passes(quality_rules.BASE)).alias("base_failed"),
+                       quality_rules.passes(quality_rules.STANDARD).alias("kept"), "failed")
+
+
+SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
+              "net/fr/": "block"}
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allows or blocks every page by its URL."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
