@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm import bpe, packing, pii, quality_model, quality_rules, simhash, token_store, url_filter, vector_dedup
+from rill.llm import bpe, packing, pii, quality_model, quality_rules, simhash, suffix_dedup, token_store, url_filter, \
+    vector_dedup
 from rill.session import fresh_dir
 from rill.sources.tables import read_table
 
@@ -76,3 +77,8 @@ SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/"
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allows or blocks every page by its URL."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier document has."""
+    return suffix_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
