@@ -84,7 +84,7 @@ class Block:
             first = np.cumsum(parts) - parts
             new = np.repeat(new, parts) + width * (np.arange(parts.sum()) - np.repeat(first, parts))
             starts.append(new + a)
-            buckets.append(least[new])
+            buckets.append(mix(least[new]))  # the least of many hashes is small; mixed again, they spread evenly
         start, bucket = np.concatenate(starts), np.concatenate(buckets)
         count = np.diff(np.r_[start, max(n, 0)])
         doc = np.searchsorted(self.ends, start, side="right")
@@ -144,10 +144,9 @@ def _announce(table: pa.Table, length: int, parts: int) -> pa.Table:
 def _shared(table: pa.Table) -> pa.Table:
     """Those buckets of each block that another block has too."""
     lists = [_long(x) for x in table.column("buckets").to_pylist()]
-    every = np.concatenate(lists)
-    values, counts = np.unique(every, return_counts=True)
-    common = values[counts > 1]
-    kept = [x[np.isin(x, common)] for x in lists]
+    _, of, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    common = np.split(counts[of] > 1, np.cumsum([len(x) for x in lists])[:-1])
+    kept = [x[some] for x, some in zip(lists, common, strict=True)]
     return pa.table({"block": table.column("block"), "part": table.column("part"),
                      "buckets": pa.array([_short(x) for x in kept], pa.binary())}).filter(
         pa.array([len(x) > 0 for x in kept]))
@@ -286,8 +285,10 @@ def _covered(block: Block, replies: pa.Table) -> np.ndarray:
     reply, to = reply[late], to[late]
     begin = np.r_[block.start[whole], block.start[to] + at[reply]]
     end = np.r_[block.start[whole] + block.count[whole], block.start[to] + at[reply] + n[reply]] + block.length - 1
-    size = len(block.raw) + 1
-    return (np.cumsum(np.bincount(begin, minlength=size) - np.bincount(end, minlength=size)) > 0)[:-1]
+    change = np.zeros(len(block.raw) + 1, np.int32)
+    np.add.at(change, begin, 1)
+    np.subtract.at(change, end, 1)
+    return np.cumsum(change, dtype=np.int32)[:-1] > 0
 
 
 def _cut(table: pa.Table, replies: pa.Table, length: int, as_text: bool) -> pa.Table:
