@@ -60,6 +60,24 @@ def _least_grams(data: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(least[:len(least) - (width - done)], least[width - done:])
 
 
+def _run_hashes(words: np.ndarray, start: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run's text; a run is no longer than two windows, so its first and last cover it."""
+    found = count.astype(np.uint64)
+    for end in (start, start + count - 1):
+        for at in (*range(0, length - 8, 8), length - 8):
+            found = mix(found ^ words[end + at])
+    return found
+
+
+def _matches(wanted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places (i, j) with wanted[i] == keys[j]."""
+    order = np.argsort(keys, kind="stable")
+    low, high = (np.searchsorted(keys[order], wanted, side=side) for side in ("left", "right"))
+    each = high - low
+    i = np.repeat(np.arange(len(wanted)), each)
+    return i, order[np.repeat(low - (np.cumsum(each) - each), each) + np.arange(each.sum())]
+
+
 class Block:
     """Some documents, in order of their ids, and the runs of windows that share a bucket."""
 
@@ -94,11 +112,8 @@ class Block:
     def same_runs(self) -> np.ndarray:
         """For each run the first run of the block with the same text; ids ascend, so it has the smallest id."""
         words = _words(np.frombuffer(self.raw, np.uint8))
-        found = self.count.astype(np.uint64)
-        for end in (self.start, self.start + self.count - 1):  # the first and last window cover a run
-            for at in (*range(0, self.length - 8, 8), self.length - 8):
-                found = mix(found ^ words[end + at])
-        _, first, of = np.unique(found, return_index=True, return_inverse=True)
+        _, first, of = np.unique(_run_hashes(words, self.start, self.count, self.length), return_index=True,
+                                 return_inverse=True)
         return first[of]
 
     def in_several(self) -> np.ndarray:
@@ -236,30 +251,36 @@ def _sort_buckets(table: pa.Table, length: int) -> pa.Table:
     row = np.repeat(np.arange(table.num_rows), [len(x) // 2 for x in columns["counts"]])
     size = count + length - 1
     begin = np.cumsum(size) - size
-    order = np.argsort(bucket, kind="stable")
-    total = np.cumsum(count[order])
-    replies: list[tuple] = []
+    # Equal runs of several blocks are sorted once, and only if their bucket holds other runs too.
+    _, distinct, of = np.unique(_run_hashes(_words(text), begin, count, length), return_index=True, return_inverse=True)
+    first_owner = np.full(len(distinct), NO_ID)
+    np.minimum.at(first_owner, of, owner)
+    earlier = np.flatnonzero(first_owner[of] < owner)
+    replies = [(row[earlier], run[earlier], np.zeros(len(earlier), np.int64), count[earlier], first_owner[of[earlier]])]
+    _, bucket_of, runs_in = np.unique(bucket[distinct], return_inverse=True, return_counts=True)
+    order = np.flatnonzero(runs_in[bucket_of] > 1)
+    order = order[np.argsort(bucket_of[order], kind="stable")]
+    total, in_order = np.cumsum(count[distinct[order]]), bucket_of[order]
     at = 0
     while at < len(order):
         # whole buckets, as many as fit, and at least one
-        to = max(np.searchsorted(total, total[at] - count[order[at]] + BUCKET_SUFFIXES), at + 1)
-        to = np.searchsorted(bucket[order], bucket[order[to - 1]], side="right")
-        some = order[at:to]
-        at = int(to)
+        to = np.searchsorted(total, (total[at - 1] if at else 0) + BUCKET_SUFFIXES)
+        to = int(np.searchsorted(in_order, in_order[min(max(to, at + 1), len(order)) - 1], side="right"))
+        groups, at = order[at:to], to
+        some = distinct[groups]
         local = np.cumsum(size[some]) - size[some]
         from_ = np.repeat(begin[some] - local, size[some]) + np.arange(size[some].sum())
         first = np.cumsum(count[some]) - count[some]
         offset = np.arange(count[some].sum()) - np.repeat(first, count[some])
-        own = np.repeat(owner[some], count[some])
+        own, group = np.repeat(first_owner[groups], count[some]), np.repeat(groups, count[some])
         least = least_owners(text[from_], np.repeat(local, count[some]) + offset, own, length)
-        of = np.repeat(some, count[some])
         earlier = np.flatnonzero(least < own)
-        if len(earlier):  # neighbours in a run with the same owner make one reply
-            o, f, w = offset[earlier], of[earlier], least[earlier]
-            new = np.flatnonzero(np.r_[True, (f[1:] != f[:-1]) | (o[1:] != o[:-1] + 1) | (w[1:] != w[:-1])])
-            replies.append((row[f[new]], run[f[new]], o[new], np.diff(np.r_[new, len(o)]), w[new]))
-    if not replies:
-        replies = [(np.empty(0, np.int64),) * 5]
+        if len(earlier):  # neighbours in a run with the same owner make one reply, to every block that has the run
+            o, g, w = offset[earlier], group[earlier], least[earlier]
+            new = np.flatnonzero(np.r_[True, (g[1:] != g[:-1]) | (o[1:] != o[:-1] + 1) | (w[1:] != w[:-1])])
+            n = np.diff(np.r_[new, len(o)])
+            i, to_run = _matches(g[new], of)
+            replies.append((row[to_run], run[to_run], o[new][i], n[i], w[new][i]))
     to_row, *values = (np.concatenate(x) for x in zip(*replies, strict=True))
     order = np.argsort(to_row, kind="stable")
     spans = list(_spans(to_row[order]))
@@ -276,11 +297,7 @@ def _covered(block: Block, replies: pa.Table) -> np.ndarray:
     whole = np.flatnonzero(mine[first] < mine)
     run, at, n, owner = (np.frombuffer(b"".join(replies.column(c).to_pylist()), "<i8") for c in
                          ("run", "at", "n", "owner"))
-    by_first = np.argsort(first, kind="stable")
-    low, high = (np.searchsorted(first[by_first], run, side=side) for side in ("left", "right"))
-    each = high - low
-    reply = np.repeat(np.arange(len(run)), each)
-    to = by_first[np.repeat(low - (np.cumsum(each) - each), each) + np.arange(each.sum())]
+    reply, to = _matches(run, first)
     late = owner[reply] < mine[to]
     reply, to = reply[late], to[late]
     begin = np.r_[block.start[whole], block.start[to] + at[reply]]
