@@ -42,7 +42,11 @@ _SURE_BOUNDARY = re.compile("[A-Za-z] [A-Za-z]")
 
 
 class PieceEncoder(dict):
-    """Maps a piece to its ids as little-endian unsigned 32-bit bytes; holds at most ``limit`` pieces."""
+    """Maps a piece to its ids as little-endian unsigned 32-bit bytes.
+
+    It holds at most ``limit`` pieces and the ones before these, so a full table
+    loses only what has not been looked up for a while.
+    """
 
     limit = 400_000
 
@@ -50,11 +54,13 @@ class PieceEncoder(dict):
                  encode_whole: Callable[[str], list[int]] | None = None):
         super().__init__()
         self.encode_piece, self.special, self.encode_whole = encode_piece, special, encode_whole
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = np.array(self.encode_piece(piece), "<u4").tobytes()
+        ids = self[piece] = self.older.get(piece) or np.array(self.encode_piece(piece), "<u4").tobytes()
         return ids
 
     @staticmethod
@@ -86,6 +92,12 @@ def rank_encoder(path: str) -> tuple[PieceEncoder, list[bytes]]:
     return PieceEncoder(library.encode_ordinary), by_id
 
 
+# Byte-level vocabularies write each byte as a character: printable ones as they are, the others from U+0100 on.
+_PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
+_BYTE_CHARS = {byte: byte for byte in _PRINTABLE} | {
+    byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+
+
 @functools.lru_cache(maxsize=4)
 def json_encoder(path: str) -> PieceEncoder:
     """An encoder for a byte-level vocabulary of the tokenizers library; its special token in a text is honoured."""
@@ -94,7 +106,9 @@ def json_encoder(path: str) -> PieceEncoder:
     library = Tokenizer.from_file(path)
     whole = lambda text: library.encode(text, add_special_tokens=False).ids
     special = library.id_to_token(library.get_vocab_size() - 1)
-    return PieceEncoder(whole, special, whole)
+    model = library.model
+    piece = lambda text: [t.id for t in model.tokenize(text.encode().decode("latin-1").translate(_BYTE_CHARS))]
+    return PieceEncoder(piece, special, whole)
 
 
 def decode(ids: bytes, by_id: list[bytes]) -> bytes:

@@ -24,6 +24,7 @@ from rill.llm.shipping import ship
 
 WINDOW = 1024
 MAX_OPEN = 1024
+_NEVER = 2**62
 
 
 class LevelPacker:
@@ -45,7 +46,7 @@ class LevelPacker:
         change[:] = 2 * self.counts[length:length + levels] + 1
         change[-1] = 0  # a window that becomes full is no longer counted
         change[1:] -= 2 * self.counts[1:levels] - 1
-        change[1:][self.counts[1:levels] == 0] = np.iinfo(np.int64).max
+        change[1:][self.counts[1:levels] == 0] = _NEVER
         return int(levels - 1 - np.argmin(change[::-1]))
 
     def place(self, doc: int, start: int, ids: bytes) -> list[list]:
