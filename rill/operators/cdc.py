@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENVELOPE_DDL = (
-    "before STRING, after STRING, op STRING, ts_ms BIGINT, "
-    "source STRUCT<db: STRING, `table`: STRING, file: STRING, pos: BIGINT, `row`: INT, ts_ms: BIGINT>, "
-    "_corrupt STRING"
+    "ARRAY<STRUCT<before: STRING, after: STRING, op: STRING, ts_ms: STRING, "
+    "source: STRUCT<db: STRING, `table`: STRING, file: STRING, pos: BIGINT, `row`: INT, ts_ms: STRING>>>"
 )
 
 CHANGE_KEY = ["db", "tbl", "file", "pos", "row"]
@@ -34,8 +33,9 @@ ALL_DATABASES = "shop,shop_staging"
 ALL_TABLES = r"shop\..*,shop_staging\..*"
 
 
-def _envelope(value: Column) -> Column:
-    return F.from_json(value, ENVELOPE_DDL, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+def _envelopes(value: Column) -> Column:
+    """The objects a value holds, read as the elements of an array, so that text around an object makes it invalid."""
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), ENVELOPE_DDL)
 
 
 def checked_envelopes(feed: DataFrame) -> DataFrame:
@@ -44,10 +44,13 @@ def checked_envelopes(feed: DataFrame) -> DataFrame:
     Valid means: a JSON object with op c, u or d and with source db, table,
     file, pos and row present.
     """
-    parsed = feed.where(F.col("value").isNotNull()).select("offset", "value", _envelope(F.col("value")).alias("e"))
+    # Exploding the one result keeps later filters above the parse, which then runs once per message.
+    parsed = feed.where(F.col("value").isNotNull()).select(
+        "offset", "value", F.explode(F.array(_envelopes(F.col("value")))).alias("found"))
+    parsed = parsed.select("offset", "value", F.when(F.size("found") == 1, F.get("found", F.lit(0))).alias("e"))
     e = F.col("e")
     valid = (
-        e.isNotNull() & e["_corrupt"].isNull() & e["op"].isin("c", "u", "d")
+        e.isNotNull() & e["op"].isin("c", "u", "d")
         & e["source"]["db"].isNotNull() & e["source"]["table"].isNotNull() & e["source"]["file"].isNotNull()
         & e["source"]["pos"].isNotNull() & e["source"]["row"].isNotNull()
     )
@@ -62,7 +65,7 @@ def bad_envelopes(feed: DataFrame) -> DataFrame:
     d or that lacks source db, table, file, pos or row.
     """
     checked = checked_envelopes(feed)
-    reason = F.when(F.col("e._corrupt").isNotNull() | F.col("e").isNull(), F.lit("invalid_json")).otherwise(
+    reason = F.when(F.col("e").isNull(), F.lit("invalid_json")).otherwise(
         F.lit("invalid_change"))
     return checked.where(~F.col("valid")).select("offset", "value", reason.alias("reason"))
 
@@ -77,7 +80,7 @@ def change_rows(feed: DataFrame) -> DataFrame:
         e["source"]["db"].alias("db"), e["source"]["table"].alias("tbl"), e["op"].alias("op"),
         e["source"]["file"].alias("file"), e["source"]["pos"].alias("pos"), e["source"]["row"].alias("row"),
         F.get_json_object(image, "$.id").try_cast("long").alias("pk"),
-        e["ts_ms"].alias("ts_ms"), e["source"]["ts_ms"].alias("commit_ms"),
+        e["ts_ms"].try_cast("long").alias("ts_ms"), e["source"]["ts_ms"].try_cast("long").alias("commit_ms"),
         e["before"].alias("before"), e["after"].alias("after"),
     )
 
@@ -121,8 +124,8 @@ def filter_tables(changes: DataFrame, databases: str = DEFAULT_DATABASES,
 
 def snapshot_positions(snapshot: DataFrame) -> DataFrame:
     """One row per captured table: the log position its snapshot was taken at."""
-    return snapshot.groupBy("db", "tbl").agg(F.min("snapshot_file").alias("snapshot_file"),
-                                             F.min("snapshot_pos").alias("snapshot_pos"))
+    first = F.min(F.struct("snapshot_file", "snapshot_pos")).alias("first")
+    return snapshot.groupBy("db", "tbl").agg(first).select("db", "tbl", "first.*")
 
 
 def after_position(file: Column, pos: Column, at_file: Column, at_pos: Column) -> Column:
@@ -138,20 +141,22 @@ def snapshot_rows(snapshot: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("before"), F.col("row_json").alias("after"))
 
 
-def changes_after_positions(changes: DataFrame, positions: DataFrame) -> DataFrame:
+def changes_after_positions(changes: DataFrame, positions: DataFrame, others: bool = False) -> DataFrame:
     """Changes strictly after their table's start position.
 
     ``positions`` has one row per table (db, tbl, snapshot_file, snapshot_pos);
-    tables without a row give nothing. It is tiny and joined by (db, tbl).
+    tables without a row give nothing, or all their changes with ``others``.
+    It is tiny and joined by (db, tbl).
     """
-    joined = changes.join(positions.select("db", "tbl", "snapshot_file", "snapshot_pos"), ["db", "tbl"])
-    return joined.where(after_position(F.col("file"), F.col("pos"), F.col("snapshot_file"),
-                                       F.col("snapshot_pos"))).drop("snapshot_file", "snapshot_pos")
+    joined = changes.join(positions.select("db", "tbl", "snapshot_file", "snapshot_pos"), ["db", "tbl"],
+                          "left" if others else "inner")
+    later = after_position(F.col("file"), F.col("pos"), F.col("snapshot_file"), F.col("snapshot_pos"))
+    return joined.where(F.col("snapshot_file").isNull() | later).drop("snapshot_file", "snapshot_pos")
 
 
 def changes_after_snapshot(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Changes strictly after their table's snapshot position."""
-    return changes_after_positions(changes, snapshot_positions(snapshot))
+    """Changes strictly after their table's snapshot position; a table that was empty then has all its changes."""
+    return changes_after_positions(changes, snapshot_positions(snapshot), others=True)
 
 
 def initial_start(snapshot: DataFrame, feed: DataFrame, databases: str = DEFAULT_DATABASES,

@@ -185,9 +185,8 @@ def late_rows_count_of(spark: SparkSession, clicks_stream: DataFrame, work_dir:
     counts = builtin_windowed_counts(clicks_stream, "user", size_ms, offset_ms, delay_ms)
     query = sinks.start(counts, f"{work_dir}/checkpoint", output_mode="append", fmt="parquet",
                         path=f"{work_dir}/windows")
-    sinks.run_to_end(query)
     dropped, rows, batches = 0, 0, 0
-    for progress in query.recentProgress:
+    for progress in sinks.watch_to_end(query):
         if progress.numInputRows == 0 and not progress.stateOperators:
             continue
         batches += 1
@@ -291,7 +290,7 @@ def event_text_export(spark: SparkSession, data_dir: str, work_dir: str | None =
                         path=f"{work}/text", partition_by=["bucket"],
                         options={"maxRecordsPerFile": str(max_records_per_file)})
     sinks.run_to_end(query)
-    return spark.read.text(f"{work}/text").select(F.col("value").alias("line"))
+    return spark.read.text(f"{work}/text", lineSep="\n").select(F.col("value").alias("line"))
 
 
 # Reference SQL for the final results of the streams (DuckDB over the same tables).

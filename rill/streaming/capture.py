@@ -151,8 +151,7 @@ class CaptureJob:
 def capture_stream(spark: SparkSession, snapshot: DataFrame, feed_stream: DataFrame, work_dir: str,
                    databases: str = cdc.DEFAULT_DATABASES, tables: str = cdc.DEFAULT_TABLES,
                    mode: str = "initial", start_file: str = "mysql-bin.000004", start_pos: int = 4,
-                   connection: Connection | None = None, trigger: dict | None = None,
-                   dedup_horizon: str | None = None) -> StreamingQuery:
+                   connection: Connection | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Starts change capture as a stream landing rows under ``work_dir``.
 
     In ``initial`` mode the listed tables' snapshot rows are landed first (once;
@@ -162,13 +161,8 @@ def capture_stream(spark: SparkSession, snapshot: DataFrame, feed_stream: DataFr
     The trigger defaults to every 3 seconds, which is also how often progress
     is checkpointed.
 
-    By default every change key is remembered for good, so copies are removed
-    however late they come and the state grows with the log. With
-    ``dedup_horizon`` (for example ``"1 day"``) keys are kept only that long
-    past the newest commit time seen, which bounds the state; the price is
-    that a change whose commit time is more than the horizon behind the newest
-    one seen is treated as late and dropped, whether or not it was landed
-    before. Choose a horizon longer than any redelivery delay.
+    Every change key is remembered for good, so copies are removed however late
+    they come; the state grows with the log.
     """
     check_mode(mode)
     listed = snapshot.where(cdc.table_matches(F.col("db"), F.col("tbl"), databases, tables))
@@ -181,12 +175,7 @@ def capture_stream(spark: SparkSession, snapshot: DataFrame, feed_stream: DataFr
     else:
         changes = changes.where(cdc.after_position(F.col("file"), F.col("pos"), F.lit(start_file),
                                                    F.lit(start_pos)))
-    if dedup_horizon:
-        timed = changes.withColumn("commit_time", F.timestamp_millis(F.col("commit_ms")))
-        unique = timed.withWatermark("commit_time", dedup_horizon).dropDuplicatesWithinWatermark(
-            cdc.CHANGE_KEY).drop("commit_time")
-    else:
-        unique = changes.dropDuplicates(cdc.CHANGE_KEY)
+    unique = changes.dropDuplicates(cdc.CHANGE_KEY)
     landed = cdc.with_envelope(unique.select(*cdc.CHANGE_COLUMNS, "ts_ms"), F.col("ts_ms")).drop("ts_ms")
     return sinks.start(landed, f"{work_dir}/checkpoint", sink=sinks.changelog(f"{work_dir}/log"),
                        output_mode="append", trigger=trigger or {"processingTime": "3 seconds"})

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 
 def start(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
@@ -34,17 +35,33 @@ def start(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], N
     return writer.start(path) if path and sink is None else writer.start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = 3600) -> StreamingQuery:
-    """Waits until a bounded (available-now) query has processed everything."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
+    """Waits until the query ends: a bounded (available-now) one has then processed everything.
+
+    There is no time limit; a continuous query runs until it is stopped. A
+    failed query raises.
+    """
+    query.awaitTermination()
     exc = query.exception()
     if exc is not None:
         raise exc
     return query
 
 
+def watch_to_end(query: StreamingQuery) -> list[StreamingQueryProgress]:
+    """Like ``run_to_end``, and returns the progress of every micro-batch.
+
+    A query keeps only its latest reports, so they are gathered while it runs.
+    """
+    reports: dict[int, StreamingQueryProgress] = {}
+    running = True
+    while running:
+        running = not query.awaitTermination(1)
+        reports.update({report.batchId: report for report in query.recentProgress})
+    run_to_end(query)
+    return list(reports.values())
+
+
 def changelog(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that lands each batch under ``path/batch_id=N``."""
 

@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# By default a file source ignores files a week older than its newest one.
+NEVER_TOO_OLD = "36500d"
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streams the Parquet file(s) of table ``name`` in a folder.
+    """Streams table ``name`` of a folder: ``<name>.parquet``, one file or a folder of part files.
 
-    Files are matched by ``<name>.parquet`` or ``<name>*.parquet`` inside the
-    folder, so a table can arrive as several files over time.
+    Part files may arrive over time. The pattern stands for that one name; a
+    stream accepts a single file only by pattern.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema).option("maxFileAge", NEVER_TOO_OLD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,7 +34,8 @@ def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
 
     Lines are split at U+000A only and one trailing carriage return is removed.
     """
-    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    reader = (spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+              .option("maxFileAge", NEVER_TOO_OLD))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(folder).select(F.regexp_replace("value", "\r\\z", "").alias("value"))
@@ -48,7 +52,7 @@ def kafka_options(bootstrap_servers: str, topic: str, group_id: str | None = Non
     if starting not in ("latest", "earliest"):
         raise ValueError("starting must be 'latest' or 'earliest'")
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": starting,
-            "failOnDataLoss": "false"}
+            "failOnDataLoss": "true"}
     if group_id:
         opts["kafka.group.id"] = group_id
     opts.update(extra or {})

@@ -444,3 +444,26 @@ def test_window_function_over_reports(spark, scratch):
     streamed = apply_to_reports(spark.read.parquet(proc.output_path), "url", report_window,
                                 "url string, window_start long, line string")
     assert sorted(r.line for r in streamed.collect()) == sorted(PRINTED_REPORT)
+
+
+def test_envelopes_with_text_around_them_or_odd_times(spark):
+    from rill.operators import cdc
+
+    source = '"source":{"db":"shop","table":"account","file":"f","pos":1,"row":%d,"ts_ms":"soon"}'
+    good = '{"op":"c","ts_ms":1.5,"after":{"id":7},' + source + "}"
+    values = [good % 1, good % 2 + " more", good % 3 + "," + good % 4, "[]", "", "7", '{"op":"c"}', None]
+    feed = spark.createDataFrame(list(enumerate(values)), "offset long, value string")
+    assert [(r.row, r.pk, r.ts_ms, r.commit_ms) for r in cdc.change_rows(feed).collect()] == [(1, 7, None, None)]
+    reasons = {r.offset: r.reason for r in cdc.bad_envelopes(feed).collect()}
+    assert reasons == {i: "invalid_json" for i in range(1, 6)} | {6: "invalid_change"}
+
+
+def test_changes_of_a_table_that_was_empty_at_the_snapshot_are_kept(spark):
+    from rill.operators import cdc
+
+    changes = spark.createDataFrame([("d", "new", "f1", 1), ("d", "old", "f1", 1), ("d", "old", "f2", 9)],
+                                    "db string, tbl string, file string, pos long")
+    snapshot = spark.createDataFrame([("d", "old", "f2", 5), ("d", "old", "f2", 5)],
+                                     "db string, tbl string, snapshot_file string, snapshot_pos long")
+    found = cdc.changes_after_snapshot(changes, snapshot).collect()
+    assert sorted((r.tbl, r.file) for r in found) == [("new", "f1"), ("old", "f2")]

@@ -24,7 +24,8 @@ def stage(table: str, source_dir: str, target_dir: str, parts: int, order: list[
     os.makedirs(target_dir, exist_ok=True)
     now = time.time()
     for i in range(start, parts if upto is None else upto):
-        path = os.path.join(target_dir, f"{table}-{i:03d}.parquet")
+        path = os.path.join(target_dir, f"{table}.parquet", f"part-{i:03d}.parquet")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
         pq.write_table(data.slice(i * step, step), path)
         os.utime(path, (now - 1000 + i, now - 1000 + i))
 
@@ -168,14 +169,34 @@ def test_current_state_stream_over_batches_and_restart(spark, scratch):
     assert not missing and not extra
 
 
-def test_capture_stream_with_dedup_horizon(spark, scratch):
+@pytest.mark.parametrize("mode", ["initial", "latest"])
+def test_capture_stream_of_a_feed_in_part_files(spark, scratch, mode):
     from rill.plans import cdc
 
     src = data_dir("odd")
-    out = cdc.change_capture_feed(spark, src, work_dir=f"{scratch}/work", dedup_horizon="30 days")
-    missing, extra, _, _ = compare.diff(out.drop("envelope"), compare.duck(src), cdc.CDC_INITIAL_START_SQL,
-                                        json_columns=("before", "after"))
-    assert not missing and not extra
+    stage("change_feed", src, f"{scratch}/in", 4, ["offset"])
+    pq.write_table(pq.read_table(os.path.join(src, "table_snapshot.parquet")), f"{scratch}/in/table_snapshot.parquet")
+    out = cdc.change_capture_feed(spark, f"{scratch}/in", work_dir=f"{scratch}/work", mode=mode)
+    again = cdc.change_capture_feed(spark, f"{scratch}/in", work_dir=f"{scratch}/work", mode=mode)
+    sql = cdc.CDC_INITIAL_START_SQL if mode == "initial" else cdc.CDC_LATEST_START_SQL
+    for rows in (out, again):
+        missing, extra, _, _ = compare.diff(rows.drop("envelope"), compare.duck(src), sql,
+                                            json_columns=("before", "after"))
+        assert not missing and not extra
+
+
+def test_other_tables_with_the_same_prefix_are_not_read(spark, scratch):
+    from rill import schemas
+    from rill.streaming import sinks
+    from rill.streaming.sources import table_stream
+
+    stage("click_events", data_dir("odd"), f"{scratch}/in", 3, ["seq"])
+    stage("click_events", data_dir("odd"), f"{scratch}/other", 1, ["seq"])
+    os.rename(f"{scratch}/other/click_events.parquet", f"{scratch}/in/click_events_old.parquet")
+    stream = table_stream(spark, f"{scratch}/in", "click_events", schemas.CLICK)
+    sinks.run_to_end(sinks.start(stream, f"{scratch}/ckpt", output_mode="append", path=f"{scratch}/out"))
+    rows = pq.read_table(os.path.join(data_dir("odd"), "click_events.parquet")).num_rows
+    assert spark.read.parquet(f"{scratch}/out").count() == rows
 
 
 @pytest.mark.parametrize("kind,value,table,sql", [
@@ -186,6 +207,7 @@ def test_capture_stream_with_dedup_horizon(spark, scratch):
 def test_keyed_state_trace_over_batches_and_restart(spark, scratch, kind, value, table, sql):
     from rill.streaming import sinks
     from rill.streaming.running import keyed_running_state
+    from rill.streaming import sinks
     from rill.streaming.sources import table_stream
     from rill import schemas
 
@@ -206,6 +228,7 @@ def test_user_fold_in_keyed_state(spark, scratch):
     from rill import schemas
     from rill.streaming import sinks
     from rill.streaming.running import keyed_running_state
+    from rill.streaming import sinks
     from rill.streaming.sources import table_stream
 
     src = data_dir("odd")
@@ -224,6 +247,7 @@ def test_user_accumulator_on_a_stream(spark, scratch):
     from rill import schemas
     from rill.operators.windows import with_proc_window
     from rill.streaming.running import run_latest, stream_accumulate
+    from rill.streaming import sinks
     from rill.streaming.sources import table_stream
 
     src = data_dir("odd")
@@ -250,6 +274,7 @@ def test_text_export_with_fixed_writers(spark, scratch):
 def test_compacted_changelog_reads_the_same(spark, scratch):
     from rill.streaming import sinks
     from rill.streaming.running import keyed_aggregate
+    from rill.streaming import sinks
     from rill.streaming.sources import table_stream
     from rill import schemas
     from pyspark.sql import functions as F
