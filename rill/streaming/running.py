@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from rill.operators.prefix import Measure, order_blocks, prefix_aggregate
 from rill.operators.running import running_aggregate
 from rill.streaming import sinks
+from rill.streaming.order import check_order
 
 
 def keyed_aggregate(stream: DataFrame, key: str | None, value: Column, kind: str, out: str) -> DataFrame:
@@ -79,8 +80,8 @@ class RunningTrace:
     for an unkeyed aggregate). With ``leader`` the output is the running most
     active key (ties to the newer row), seeded with the leader of earlier
     batches. Output and state are written under the batch id with overwrite, so
-    a replayed batch replaces its own attempt. Batches must arrive in seq
-    order, as the source delivers them.
+    a replayed batch replaces its own attempt. A batch that
+    starts before the end of an earlier one raises an error.
     """
 
     def __init__(self, work_dir: str, key: str | None, value: str | None, kind: str, out: str,
@@ -128,6 +129,7 @@ class RunningTrace:
         keys = [self.key] if self.key else []
         rows = batch.persist()
         try:
+            check_order(rows, ["seq"], self.work_dir, batch_id)
             prev = spark.read.parquet(f"{self._state(batch_id - 1)}/values") if batch_id > 0 else None
             scanned = running_aggregate(rows, self.key, value, self.kind, "__in")
             seeded = self._seed(scanned, prev)

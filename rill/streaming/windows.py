@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from rill.functions.time import bounded_watermark, window_end, window_start
 from rill.operators.prefix import Measure, block_count, blocks_for, prefix_aggregate
 from rill.operators.windows import EVENT_FIELDS
+from rill.streaming.order import check_order
 
 
 class WindowedStream:
@@ -78,6 +79,7 @@ class WindowedStream:
 
         rows = batch.where(F.col(self.time_col).isNotNull()).persist()
         try:
+            check_order(rows, list(self.order), self.work_dir, batch_id)
             stats = rows.agg(F.max(self.time_col).alias("t"), F.min(self.block_col).alias("lo"),
                              F.max(self.block_col).alias("hi"), F.count(self.block_col).alias("n")).first()
             batch_max = stats["t"]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rill.operators.words import LINES_PER_BLOCK, running_word_counts, tokenize
+from rill.streaming.order import check_order
 
 TRACE_SCHEMA = "file string, line_no int, pos int, word string, n long"
 
@@ -64,7 +65,8 @@ class RunningWordCounts:
     Output rows go to ``<work_dir>/tokens/batch_id=N`` and the word counts
     after batch N to ``<work_dir>/counts/v=N``, both with overwrite, so a
     batch that Spark replays replaces its own attempt. Lines of a file must
-    arrive in line order and files in path order, as in the source.
+    arrive in line order and files in path order; a batch that starts before the
+    end of an earlier one raises an error.
     """
 
     def __init__(self, work_dir: str, lines_per_block: int = LINES_PER_BLOCK):
@@ -77,6 +79,7 @@ class RunningWordCounts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        check_order(batch, ["file", "line_no"], self.work_dir, batch_id)
         tokens = tokenize(batch.select("file", "line_no", "value"))
         numbered = running_word_counts(tokens, self.lines_per_block)
         if batch_id > 0:

@@ -7,6 +7,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -75,6 +76,17 @@ def test_running_trace_equals_batch_trace(spark, events, cuts, retry, leader):
     assert got == want
 
 
+def test_batches_out_of_order_raise_an_error(spark):
+    df = clicks(spark, [("a", 1_000 * i) for i in range(6)])
+    for make in (lambda work: RunningTrace(work, "user", None, "count", "pv"), WindowedStream):
+        proc = make(tempfile.mkdtemp(prefix="run-order-"))
+        proc(df.where("seq in (2, 3)"), 0)
+        proc(df.limit(0), 1)
+        proc(df.where("seq >= 3"), 2)
+        with pytest.raises(ValueError, match="before"):
+            proc(df.where("seq < 2"), 3)
+
+
 LINES = st.lists(st.text(st.sampled_from(list("ab  c")), max_size=8), min_size=1, max_size=20)
 
 
