@@ -26,6 +26,7 @@ import sys
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +87,17 @@ def _in_sorted_runs(df: DataFrame, keys: list[str], order: list[str]) -> DataFra
     return df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
 
 
+def _lists(batch: pa.RecordBatch, *names: str) -> list[list]:
+    """Columns as Python values; unlike pandas, Arrow keeps integers exact beside nulls."""
+    return [batch.column(name).to_pylist() for name in names]
+
+
+def _with_values(batch: pa.RecordBatch, keep: list[str], name: str, values: list) -> pa.RecordBatch:
+    """The columns ``keep``, and ``name`` with new values of its type."""
+    return pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(values, batch.column(name).type)],
+                                      names=[*keep, name])
+
+
 def accumulate(df: DataFrame, group_by: list[str], inputs: list[str], create: Callable[[], object],
                add: Callable[..., object], result: Callable[[object], object],
                return_type: str = "double", out: str = "result") -> DataFrame:
@@ -128,48 +140,47 @@ def reduce_running(df: DataFrame, key: str, value: str, fn: Callable[[object, ob
     are cut into blocks, so a hot key is spread over many tasks and the others
     are folded in one pass. Null keys form one group.
     """
-    keyed = df.select("seq", F.col(key).cast("string").alias(key), F.col(value).alias("__v"))
+    keyed = df.select("seq", F.col(key).cast("string").alias(key), F.col(value).cast(value_type).alias("__v"))
     blocked = key_blocks(keyed, [key], "seq", rows_per_block, max_blocks).drop("__split")
-    schema = f"seq long, {key} string, __blk long, __v {value_type}"
+    schema = f"seq long, `{key}` string, __blk long, __v {value_type}"
 
     def fold_blocks(batches):
         current, acc = None, None
-        for pdf in batches:
+        for batch in batches:
             vals = []
-            for k, blk, v in zip(pdf[key], pdf["__blk"], pdf["__v"]):
-                group = (k, blk)
-                if _same(group, current):
+            for k, blk, v in zip(*_lists(batch, key, "__blk", "__v")):
+                if (k, blk) == current:
                     acc = fn(acc, v)
                 else:
-                    current, acc = group, v
+                    current, acc = (k, blk), v
                 vals.append(acc)
-            yield pdf.assign(__v=vals)[["seq", key, "__blk", "__v"]]
+            yield _with_values(batch, ["seq", key, "__blk"], "__v", vals)
 
-    inner = _in_sorted_runs(blocked, [key, "__blk"], ["seq"]).mapInPandas(fold_blocks, schema)
+    inner = _in_sorted_runs(blocked, [key, "__blk"], ["seq"]).mapInArrow(fold_blocks, schema)
     last = inner.groupBy(key, "__blk").agg(F.max_by("__v", "seq").alias("__v"))
 
     def carries(batches):
         current, acc = None, None
-        for pdf in batches:
-            out_rows = []
-            for k, blk, v in zip(pdf[key], pdf["__blk"], pdf["__v"]):
-                if not _same((k,), current):
+        for batch in batches:
+            vals = []
+            for k, v in zip(*_lists(batch, key, "__v")):
+                if (k,) != current:
                     current, acc = (k,), None
-                out_rows.append((k, blk, acc))
+                vals.append(acc)
                 acc = v if acc is None else fn(acc, v)
-            yield pd.DataFrame(out_rows, columns=[key, "__blk", "__c"])
+            yield _with_values(batch, [key, "__blk"], "__v", vals).rename_columns([key, "__blk", "__c"])
 
-    carry = _in_sorted_runs(last, [key], ["__blk"]).mapInPandas(
-        carries, f"{key} string, __blk long, __c {value_type}")
+    carry = _in_sorted_runs(last, [key], ["__blk"]).mapInArrow(
+        carries, f"`{key}` string, __blk long, __c {value_type}")
     joined = inner.join(carry, [inner[key].eqNullSafe(carry[key]), inner["__blk"] == carry["__blk"]], "left")
 
     def combine(batches):
-        for pdf in batches:
-            vals = [v if _is_null(c) else fn(c, v) for c, v in zip(pdf["__c"], pdf["__v"])]
-            yield pd.DataFrame({"seq": pdf["seq"], key: pdf[key], out: vals})
+        for batch in batches:
+            vals = [v if c is None else fn(c, v) for c, v in zip(*_lists(batch, "__c", "__v"))]
+            yield _with_values(batch, ["seq", key], "__v", vals).rename_columns(["seq", key, out])
 
-    return joined.select("seq", inner[key].alias(key), "__v", "__c").mapInPandas(
-        combine, f"seq long, {key} string, {out} {value_type}")
+    return joined.select("seq", inner[key].alias(key), "__v", "__c").mapInArrow(
+        combine, f"seq long, `{key}` string, `{out}` {value_type}")
 
 
 def window_function(df: DataFrame, key: str, fn: Callable[[object, int, int, int, list[tuple]], list[tuple]],
