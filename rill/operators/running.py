@@ -121,23 +121,26 @@ def count_window(clicks: DataFrame, key: str = "user", size: int = 3, slide: int
     return fired.select(key, "seq", "n", F.least(F.col("n"), F.lit(size)).cast("long").alias("pv"))
 
 
-def count_window_sum(df: DataFrame, key: str, value: str, size: int, slide: int,
-                     rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+def count_window_sum(df: DataFrame, key: str = "key", value: str = "value", size: int = 3, slide: int = 2,
+                     out: str = "total", rows_per_block: int = ROWS_PER_BLOCK,
+                     max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """Sliding count window reducing a value by sum: at every ``slide``-th row of a
     key, the sum of ``value`` over the key's last ``size`` rows.
 
-    The window sum is a difference of running sums, P(n) - P(n - size), so the
-    row ``size`` places back is fetched by an equi-join on (key, n) instead of
+    Rows with a null value are counted but add nothing; the sum is null where all
+    values of the window are. It is a difference of running sums, P(n) - P(n - size),
+    so the row ``size`` places back is fetched by an equi-join on (key, n) instead of
     a per-key window that would put a hot key into one task.
     """
     staged = key_blocks(df, [key], "seq", rows_per_block, max_blocks)
-    scanned = prefix_aggregate(staged, [key], [F.col("seq")], [F.col("__blk")],
-                               [Measure("n", "count", F.lit(1)),
-                                Measure("__p", "sum", F.coalesce(F.col(value), F.lit(0)))],
-                               split=F.col("__split")).drop("__blk", "__split")
+    scanned = prefix_aggregate(staged, [key], [F.col("seq"), F.col(value)], [F.col("__blk")],
+                               [Measure("n", "count", F.lit(1)), Measure("__known", "count", F.col(value)),
+                                Measure("__sum", "sum", F.coalesce(F.col(value), F.lit(0)))],
+                               split=F.col("__split")).select(key, "seq", "n", "__known", "__sum")
     back = scanned.select(F.col(key).alias("__k"), (F.col("n") + F.lit(size)).alias("__n"),
-                          F.col("__p").alias("__p_back"))
+                          F.col("__known").alias("__known_back"), F.col("__sum").alias("__sum_back"))
     fired = scanned.where(F.pmod(F.col("n"), F.lit(slide)) == 0)
-    joined = fired.join(back, (fired[key].eqNullSafe(back["__k"])) & (fired["n"] == back["__n"]), "left")
-    return joined.select(key, "seq", "n",
-                         (F.col("__p") - F.coalesce(F.col("__p_back"), F.lit(0))).alias(value))
+    joined = fired.join(back, F.col(key).eqNullSafe(F.col("__k")) & (F.col("n") == F.col("__n")), "left")
+    total = F.col("__sum") - F.coalesce("__sum_back", F.lit(0))
+    return joined.select(key, "seq", "n", F.when(F.col("__known") > F.coalesce("__known_back", F.lit(0)), total)
+                         .cast("long").alias(out))

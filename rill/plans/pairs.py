@@ -45,6 +45,21 @@ FROM pair_stream
 """
 
 
+def count_window_sum(spark: SparkSession, data_dir: str, **sizing) -> DataFrame:
+    """Sum of a key's last 3 values, at every second pair of the key."""
+    return running.count_window_sum(tables.pair_stream(spark, data_dir), **sizing)
+
+
+COUNT_WINDOW_SUM_SQL = """
+SELECT key, seq, n, CAST(total AS BIGINT) AS total
+FROM (SELECT key, seq, row_number() OVER (PARTITION BY key ORDER BY seq, value NULLS FIRST) AS n,
+             sum(value) OVER (PARTITION BY key ORDER BY seq, value NULLS FIRST
+                              ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS total
+      FROM pair_stream)
+WHERE n % 2 = 0
+"""
+
+
 def running_sum_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sum per key (the last running sum per key)."""
     return running.latest_aggregate(tables.pair_stream(spark, data_dir), "key", F.col("value"), "sum", "total")

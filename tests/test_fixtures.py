@@ -150,7 +150,7 @@ def test_count_window(spark):
 def test_count_window_sum_matches_brute_force(spark):
     values = [(i, ["a", "b", None][i % 3], (i * 37) % 11 - 3) for i in range(40)]
     df = spark.createDataFrame(values, schemas.PAIR)
-    got = {r.seq: r.value for r in running.count_window_sum(df, "key", "value", 3, 2, rows_per_block=5).collect()}
+    got = {r.seq: r.total for r in running.count_window_sum(df, rows_per_block=5).collect()}
     expected = {}
     for key in ["a", "b", None]:
         rows = [(s, v) for s, k, v in values if k == key]
@@ -414,6 +414,21 @@ def test_fold_per_key_matches_python(spark, rows_per_block):
     assert got == expected
 
 
+def test_fold_keeps_large_integers_exact(spark):
+    from rill.operators.udfs import reduce_running
+
+    base = 2 ** 53
+    df = spark.createDataFrame([(0, "a", base), (1, "a", 1), (2, "a", 0), (3, "a", 2), (4, "b", base + 1)], schemas.PAIR)
+    got = {r.seq: r.reduced for r in reduce_running(df, "key", "value", lambda a, b: a + b, rows_per_block=1).collect()}
+    assert got == {0: base, 1: base + 1, 2: base + 1, 3: base + 3, 4: base + 1}
+
+
+def test_count_window_sum_with_null_values(spark):
+    df = spark.createDataFrame([(i, "a", v) for i, v in enumerate([None, None, 5, None, None, None, 2])], schemas.PAIR)
+    found = {(r.seq, r.n, r.total) for r in running.count_window_sum(df).collect()}
+    assert found == {(1, 2, None), (3, 4, 5), (5, 6, None)}
+
+
 @pytest.mark.parametrize("line,reason", [('0",,0"', "bad_pv"), ('a"b,c,1', None), ('a,b"c,d"e,1', "field_count"),
                                          ('"x,y",a"b,1', None)])
 def test_quotes_inside_unquoted_fields(spark, line, reason):

@@ -16,7 +16,7 @@ JOBS = [
               "tumbling_pv_per_user", "late_data_audit", "window_distinct_users", "url_window_report",
               "window_report_text", "proctime_pv_per_user", "proctime_avg_pv_per_user", "proctime_avg_pv_per_url",
               "proctime_url_report"]),
-    (pairs, ["running_sum_per_key", "running_min_per_key", "running_total", "running_sum_latest",
+    (pairs, ["running_sum_per_key", "running_min_per_key", "running_total", "count_window_sum", "running_sum_latest",
              "running_min_latest", "running_total_latest"]),
     (words, ["tokenize_lines", "batch_word_count", "bounded_word_count_trace"]),
     (feed, ["parse_click_lines", "bad_click_lines", "click_lines_window_pv"]),
