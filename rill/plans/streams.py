@@ -20,8 +20,7 @@ from rill.streaming import running as srunning
 from rill.streaming import sinks
 from rill.streaming import words as swords
 from rill.streaming.sources import decode_messages, kafka_stream, socket_stream, table_stream, text_stream
-from rill.streaming.windows import FeedWindows, WindowedStream, builtin_windowed_counts
-from rill.operators.windows import with_proc_window
+from rill.streaming.windows import FeedWindows, WindowedStream, builtin_windowed_counts, clock_windowed_counts
 from rill.plans import clicks as _clicks_sql
 from rill.plans import feed as _feed_sql
 from rill.plans import pairs as _pairs_sql
@@ -207,13 +206,11 @@ def late_rows_stream_count(spark: SparkSession, data_dir: str, work_dir: str | N
 # ----------------------------------------------------------- processing time
 
 def live_proctime_pv(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                     trigger: dict | None = None, size_ms: int = 5_000) -> DataFrame:
+                     trigger: dict | None = None, size_ms: int = 5_000, max_files: int | None = None) -> DataFrame:
     """Page views per user in processing-time windows of the wall clock at processing."""
-    work = work_dir or fresh_dir(spark, "live-proctime")
-    stamped = _clicks(spark, data_dir).withColumn("processed_at", F.current_timestamp())
-    updates = with_proc_window(stamped, size_ms, "processed_at").groupBy("user", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("pv"))
-    return srunning.run_latest(spark, updates, ["user", "window_start", "window_end"], work, trigger)
+    updates = clock_windowed_counts(_clicks(spark, data_dir, max_files), "user", size_ms)
+    return srunning.run_latest(spark, updates, ["user", "window_start", "window_end"],
+                               work_dir or fresh_dir(spark, "live-proctime"), trigger)
 
 
 # ------------------------------------------------------------ ingest and SQL

@@ -20,6 +20,9 @@ the state stays small however long the stream runs.
 
 from __future__ import annotations
 
+import time
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,6 +138,26 @@ def builtin_windowed_counts(stream: DataFrame, key: str = "user", size_ms: int =
                           F.unix_millis(F.col("w.end")).alias("window_end"), "pv")
 
 
+def clock_windowed_counts(stream: DataFrame, key: str = "user", size_ms: int = 5_000,
+                          clock_skew: str = "10 minutes") -> DataFrame:
+    """Rows per key in tumbling windows of the wall clock at which each row is processed.
+
+    The clock is read on the executor, once for each Arrow batch. Spark forgets a
+    window once the clock has passed it by ``clock_skew``, by which the executors'
+    clocks may differ.
+    """
+    @F.pandas_udf("long")
+    def now_ms(rows: pd.Series) -> pd.Series:
+        return pd.Series(time.time_ns() // 1_000_000, index=rows.index)
+
+    processed = F.timestamp_millis(now_ms.asNondeterministic()(F.col(key)))
+    window = F.window("processed_at", f"{size_ms} milliseconds")
+    counts = stream.select(key, processed.alias("processed_at")).withWatermark("processed_at", clock_skew).groupBy(
+        window.alias("w"), key).agg(F.count(F.lit(1)).alias("pv"))
+    return counts.select(key, F.unix_millis("w.start").alias("window_start"),
+                         F.unix_millis("w.end").alias("window_end"), "pv")
+
+
 class FeedWindows:
     """A ``foreachBatch`` function from raw click lines to windowed page views.
 

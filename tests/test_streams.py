@@ -299,3 +299,15 @@ def test_compacted_changelog_reads_the_same(spark, scratch):
     again = sinks.latest_per_key(spark, f"{work}/changes", ["key"], base=f"{scratch}/base2")
     missing, extra, _, _ = compare.diff(again, compare.duck(src), pairs.RUNNING_SUM_LATEST_SQL)
     assert not missing and not extra
+
+
+def test_live_windows_use_the_clock_at_processing(spark, scratch):
+    clicks = spark.read.parquet(f"{data_dir('sf0.001')}/click_events.parquet")
+    clicks.repartition(3).write.parquet(f"{scratch}/tables/click_events.parquet")
+    before = time.time_ns() // 1_000_000
+    found = streams.live_proctime_pv(spark, f"{scratch}/tables", f"{scratch}/work", size_ms=100, max_files=1).collect()
+    after = time.time_ns() // 1_000_000
+    assert sum(r.pv for r in found) == clicks.count()
+    assert all(r.window_end - r.window_start == 100 for r in found)
+    assert all(before < r.window_end and r.window_start <= after for r in found)
+    assert len({r.window_start for r in found}) >= 3  # one or more for each of the three micro-batches
