@@ -17,12 +17,12 @@ total) then becomes a single-task bottleneck.
    value.
 
 The big side is shuffled once (for step 1) and the join reuses that
-partitioning. For keyed scans ``key_blocks`` cuts only hot keys (more than
-``rows_per_block`` rows), so other keys are one block each and only the later
+partitioning. ``order_blocks`` cuts the order at quantiles, so gaps in it leave
+the blocks equally full. For keyed scans ``key_blocks`` cuts only hot keys (more
+rows than a block holds), so other keys are one block each and only the later
 blocks of hot keys carry anything. For an unkeyed scan the block summary is
 bounded by the number of blocks, which ``order_blocks`` caps, so it is
-broadcast. An input that fits in one block needs no summary or carry at all
-(``single_block``).
+broadcast. Inputs of every size take the same plan.
 
 Supported aggregates are the associative ones the jobs need: ``sum``,
 ``count``, ``min`` and ``max`` (``max`` also works on structs, which gives
@@ -38,8 +38,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Default block sizing. A block is the unit of work of the inner window; the
-# number of blocks bounds the size of the unkeyed block summary.
-ROWS_PER_BLOCK = 1 << 20
+# number of blocks bounds the unkeyed block summary and the number of hot keys.
+# Past ROWS_PER_BLOCK * MAX_BLOCKS rows, blocks grow with the input.
+ROWS_PER_BLOCK = 1 << 16
 MAX_BLOCKS = 1 << 15
 
 
@@ -94,70 +95,66 @@ def _default_for(dtype: T.DataType) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BLOCK,
-                 max_blocks: int = MAX_BLOCKS) -> Column:
-    """A block-number column over a numeric order column.
+@dataclass(frozen=True)
+class OrderBlocks:
+    """Ranges of a numeric order column that hold about ``rows`` rows each.
 
-    Blocks are equal-width ranges of ``order_col``; their number is about
-    ``count / rows_per_block`` and never more than ``max_blocks``. The bounds
-    come from one small aggregate (min, max, count) over the column.
+    ``bounds`` are the first values of all blocks but the first. Rows with equal
+    order values share a block; null values, which sort first, are in the first.
     """
-    lo, hi, n = order_stats(df, order_col)
-    return blocks_for(order_col, lo, hi, n, rows_per_block, max_blocks)
-
-
-def block_count(n: int, rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS) -> int:
-    """Number of order blocks for ``n`` rows."""
-    return max(1, min(max_blocks, -(-n // max(1, rows_per_block)))) if n else 1
-
 
-def blocks_for(order_col: str, lo: int | None, hi: int | None, n: int, rows_per_block: int = ROWS_PER_BLOCK,
-               max_blocks: int = MAX_BLOCKS) -> Column:
-    """The block column of ``order_blocks`` for already known bounds and count."""
-    if lo is None or not n:
-        return F.lit(0).cast("long")
-    blocks = block_count(n, rows_per_block, max_blocks)
-    if blocks == 1:
-        return F.lit(0).cast("long")
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    return F.expr(f"(`{order_col}` - {int(lo)}L) div {int(width)}L")
+    column: str
+    bounds: tuple[int, ...]
+    rows: int
 
+    def number(self) -> Column:
+        """The block of a row: how many bounds are at or below its value, by binary search."""
+        if not self.bounds:
+            return F.lit(0).cast("long")
+        bounds = F.split(F.lit(",".join(map(str, self.bounds))), ",").cast("array<bigint>")  # folded into a constant
+        steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(self.bounds).bit_length()))])
+        found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+            F.get(bounds, at + step - 1) <= F.col(self.column), at + step).otherwise(at))
+        return found.cast("long")
 
-def order_stats(df: DataFrame, order_col: str) -> tuple[int | None, int | None, int]:
-    """(min, max, count) of a numeric order column, from one small aggregate."""
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")).first()
-    return stats["lo"], stats["hi"], stats["n"]
 
+def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BLOCK,
+                 max_blocks: int = MAX_BLOCKS) -> OrderBlocks:
+    """Cuts a numeric order column into about ``count / rows_per_block`` blocks, at most ``max_blocks``.
 
-def key_blocks(df: DataFrame, keys: list[str], order_col: str, rows_per_block: int = ROWS_PER_BLOCK,
-               max_blocks: int = MAX_BLOCKS) -> DataFrame:
-    """Adds ``__blk`` and ``__split``: blocks for a keyed scan over a numeric order column.
-
-    Only hot keys - those with more than ``rows_per_block`` rows - are cut, into
-    about ``count / rows_per_block`` (at most ``max_blocks``) equal ranges of
-    their own ``order_col`` span; every other key is one block (0). Per-key
-    counts and spans come from one aggregate, combined map-side; the hot-key
-    table has fewer than ``rows / rows_per_block`` rows, and the join with it
-    is planned by Spark (broadcast when small, skew-split otherwise).
+    The bounds are approximate quantiles, from a count and one aggregate that is
+    combined map-side.
     """
-    stats = (
-        df.groupBy(*keys).agg(F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi"),
-                              F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > F.lit(rows_per_block))
-        .select(*[F.col(k).alias(f"__hk{i}") for i, k in enumerate(keys)], "__lo", "__hi",
-                F.least(F.ceil(F.col("__n") / F.lit(rows_per_block)), F.lit(max_blocks)).cast("long").alias("__nb"))
-    )
-    cond = [df[k].eqNullSafe(stats[f"__hk{i}"]) for i, k in enumerate(keys)]
-    joined = df.join(stats, cond, "left")
-    span = (F.col("__hi") - F.col("__lo") + F.lit(1)).cast("double")
-    cut = F.floor((F.col(order_col) - F.col("__lo")).cast("double") / span * F.col("__nb")).cast("long")
-    block = F.when(F.col("__nb").isNull(), F.lit(0).cast("long")).otherwise(F.least(cut, F.col("__nb") - 1))
-    return joined.select(*df.columns, block.alias("__blk"), F.col("__nb").isNotNull().alias("__split"))
+    n = df.agg(F.count(order_col)).first()[0]
+    rows = max(1, rows_per_block, -(-n // max_blocks))
+    blocks = -(-n // rows)
+    if blocks < 2:
+        return OrderBlocks(order_col, (), rows)
+    shares = F.split(F.lit(",".join(str(i / blocks) for i in range(1, blocks))), ",").cast("array<double>")
+    cuts = df.agg(F.percentile_approx(order_col, shares, 10 * blocks)).first()[0]
+    return OrderBlocks(order_col, tuple(sorted({int(cut) + 1 for cut in cuts})), rows)
+
+
+def key_blocks(df: DataFrame, keys: list[str], blocks: OrderBlocks) -> DataFrame:
+    """Adds ``__blk`` and ``__split``: blocks for a keyed scan.
+
+    Only hot keys - those with more rows than a block holds - are cut, at the
+    bounds of ``blocks``; every other key is one block (0). There are fewer hot
+    keys than ``max_blocks``, so their table is broadcast and no row is shuffled
+    by its key alone.
+    """
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > blocks.rows).select(
+        *[F.col(k).alias(f"__hk{i}") for i, k in enumerate(keys)], F.lit(True).alias("__hot"))
+    cond = [df[k].eqNullSafe(hot[f"__hk{i}"]) for i, k in enumerate(keys)]
+    split = F.coalesce("__hot", F.lit(False))
+    return df.join(F.broadcast(hot), cond, "left").select(
+        *df.columns, F.when(split, blocks.number()).otherwise(F.lit(0).cast("long")).alias("__blk"),
+        split.alias("__split"))
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], blocks: list[Column],
-                     measures: list[Measure], bounded_blocks: bool = False, split: Column | None = None,
-                     single_block: bool = False) -> DataFrame:
+                     measures: list[Measure], bounded_blocks: bool = False,
+                     split: Column | None = None) -> DataFrame:
     """Adds one column per measure holding its running value in ``order``.
 
     ``keys`` partition the scan (an empty list scans the whole table); null
@@ -168,8 +165,6 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], blocks
     summary of an unkeyed scan. ``split`` marks the rows of keys that span
     more than one block (see ``key_blocks``); only those enter the block
     summary, and only carries from earlier blocks are joined back.
-    ``single_block`` declares that every key is one block (a small input), so
-    no summary or carry is needed.
     """
     if not blocks:
         blocks = [F.lit(0).cast("long")]
@@ -195,9 +190,6 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], blocks
         for m in measures
     ]
     scanned = staged.select("*", *inner_cols)
-    if single_block:
-        return scanned.select(*df.columns, *[
-            _combine(m.kind, F.col(f"__in_{m.name}"), F.lit(None)).alias(m.name) for m in measures])
 
     # One total per (key, block); kinds that share the same input are computed once.
     totals = {}

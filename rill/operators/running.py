@@ -14,33 +14,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.operators.prefix import (MAX_BLOCKS, ROWS_PER_BLOCK, Measure, block_count, blocks_for, key_blocks,
-                                   order_stats, prefix_aggregate)
+from rill.operators.prefix import (MAX_BLOCKS, ROWS_PER_BLOCK, Measure, OrderBlocks, key_blocks, order_blocks,
+                                   prefix_aggregate)
 
 
 def running_aggregate(df: DataFrame, key: str | None, value: Column, kind: str, out: str,
                       order_col: str = "seq", rows_per_block: int = ROWS_PER_BLOCK,
                       max_blocks: int = MAX_BLOCKS, tie_break: list[Column] | None = None,
-                      stats: tuple | None = None) -> DataFrame:
+                      blocks: OrderBlocks | None = None) -> DataFrame:
     """Adds ``out``: the running ``kind`` (sum, min, max, count) of ``value`` per key.
 
     Null values are ignored, as are rows before the first non-null value (the
     running value is null until then; a count starts at 0). A key with more
-    than ``rows_per_block`` rows is scanned in blocks of its seq range; an
-    unkeyed scan is always cut into blocks of the whole seq range. ``stats``
-    passes (min, max, count) of ``order_col`` when the caller already has them.
+    than ``rows_per_block`` rows is scanned in blocks of the order; an unkeyed
+    scan is always cut into them. ``blocks`` passes them when the caller already
+    has them.
     """
     order = [F.col(order_col)] + (tie_break or [])
     measure = [Measure(out, kind, value)]
-    lo, hi, n = stats if stats is not None else order_stats(df, order_col)
-    single = block_count(n, rows_per_block, max_blocks) == 1
-    if key and not single:
-        staged = key_blocks(df, [key], order_col, rows_per_block, max_blocks)
-        scanned = prefix_aggregate(staged, [key], order, [F.col("__blk")], measure, split=F.col("__split"))
+    blocks = blocks or order_blocks(df, order_col, rows_per_block, max_blocks)
+    if key:
+        scanned = prefix_aggregate(key_blocks(df, [key], blocks), [key], order, [F.col("__blk")], measure,
+                                   split=F.col("__split"))
         return scanned.drop("__blk", "__split")
-    blocks = blocks_for(order_col, lo, hi, n, rows_per_block, max_blocks)
-    return prefix_aggregate(df, [key] if key else [], order, [blocks], measure, bounded_blocks=True,
-                            single_block=single)
+    return prefix_aggregate(df, [], order, [blocks.number()], measure, bounded_blocks=True)
 
 
 def running_sum(pairs: DataFrame, key: str = "key", value: str = "value", out: str = "total",
@@ -79,14 +76,11 @@ def running_leader(clicks: DataFrame, key: str = "user", out_key: str | None = N
     ``(count, seq)``, scanned with the same block decomposition.
     """
     out_key = out_key or key
-    lo, hi, n = order_stats(clicks, "seq")
-    counted = running_count(clicks, key, "__pv", rows_per_block=rows_per_block, max_blocks=max_blocks,
-                            stats=(lo, hi, n))
+    blocks = order_blocks(clicks, "seq", rows_per_block, max_blocks)
+    counted = running_count(clicks, key, "__pv", blocks=blocks)
     best = F.struct(F.col("__pv").alias("pv"), F.col("seq").alias("seq"), F.col(key).alias("k"))
-    blocks = blocks_for("seq", lo, hi, n, rows_per_block, max_blocks)
-    led = prefix_aggregate(counted, [], [F.col("seq"), F.col("__pv")], [blocks],
-                           [Measure("__lead", "max", best)], bounded_blocks=True,
-                           single_block=block_count(n, rows_per_block, max_blocks) == 1)
+    led = prefix_aggregate(counted, [], [F.col("seq"), F.col("__pv")], [blocks.number()],
+                           [Measure("__lead", "max", best)], bounded_blocks=True)
     return led.select("seq", F.col("__lead.k").alias(out_key), F.col("__lead.pv").alias("pv"))
 
 
@@ -132,7 +126,7 @@ def count_window_sum(df: DataFrame, key: str = "key", value: str = "value", size
     so the row ``size`` places back is fetched by an equi-join on (key, n) instead of
     a per-key window that would put a hot key into one task.
     """
-    staged = key_blocks(df, [key], "seq", rows_per_block, max_blocks)
+    staged = key_blocks(df, [key], order_blocks(df, "seq", rows_per_block, max_blocks))
     scanned = prefix_aggregate(staged, [key], [F.col("seq"), F.col(value)], [F.col("__blk")],
                                [Measure("n", "count", F.lit(1)), Measure("__known", "count", F.col(value)),
                                 Measure("__sum", "sum", F.coalesce(F.col(value), F.lit(0)))],

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rill.operators.prefix import MAX_BLOCKS, ROWS_PER_BLOCK, key_blocks
+from rill.operators.prefix import MAX_BLOCKS, ROWS_PER_BLOCK, key_blocks, order_blocks
 from rill.operators.watermarks import classify_late, firing_watermarks
 
 # Python callbacks defined here travel to the workers by value, so the
@@ -141,7 +141,7 @@ def reduce_running(df: DataFrame, key: str, value: str, fn: Callable[[object, ob
     are folded in one pass. Null keys form one group.
     """
     keyed = df.select("seq", F.col(key).cast("string").alias(key), F.col(value).cast(value_type).alias("__v"))
-    blocked = key_blocks(keyed, [key], "seq", rows_per_block, max_blocks).drop("__split")
+    blocked = key_blocks(keyed, [key], order_blocks(keyed, "seq", rows_per_block, max_blocks)).drop("__split")
     schema = f"seq long, `{key}` string, __blk long, __v {value_type}"
 
     def fold_blocks(batches):

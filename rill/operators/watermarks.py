@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rill.functions.time import (END_OF_INPUT_WATERMARK, bounded_watermark, last_end_reached, window_end,
                                  window_start)
-from rill.operators.prefix import MAX_BLOCKS, ROWS_PER_BLOCK, Measure, block_count, blocks_for, order_stats, prefix_aggregate
+from rill.operators.prefix import MAX_BLOCKS, ROWS_PER_BLOCK, Measure, order_blocks, prefix_aggregate
 
 
 def watermark_trace(events: DataFrame, delay_ms: int, time_col: str = "timestamp",
@@ -39,14 +39,12 @@ def watermark_trace(events: DataFrame, delay_ms: int, time_col: str = "timestamp
     first row (no watermark yet).
     """
     timed = events.where(F.col(time_col).isNotNull())
-    lo, hi, n = order_stats(timed, block_col)
-    blocks = blocks_for(block_col, lo, hi, n, rows_per_block, max_blocks)
+    blocks = order_blocks(timed, block_col, rows_per_block, max_blocks).number()
     t = F.col(time_col)
     # One exclusive running maximum serves both watermarks (the one after a
     # row is greatest(before, t)), so every consumer shares the same scan.
     scanned = prefix_aggregate(timed, [], [F.col(c) for c in order], [blocks],
-                               [Measure("__max_before", "max", t, exclusive=True)], bounded_blocks=True,
-                               single_block=block_count(n, rows_per_block, max_blocks) == 1)
+                               [Measure("__max_before", "max", t, exclusive=True)], bounded_blocks=True)
     return scanned.select(
         *events.columns,
         bounded_watermark(F.col("__max_before"), delay_ms).alias("wm_before"),

@@ -112,7 +112,7 @@ class RunningTrace:
     def _leader(self, traced: DataFrame, batch_id: int) -> DataFrame:
         spark = traced.sparkSession
         best = F.struct(F.col(self.out).alias("pv"), F.col("seq").alias("seq"), F.col(self.key).alias("k"))
-        led = prefix_aggregate(traced, [], [F.col("seq"), F.col(self.out)], [order_blocks(traced, "seq")],
+        led = prefix_aggregate(traced, [], [F.col("seq"), F.col(self.out)], [order_blocks(traced, "seq").number()],
                                [Measure("__lead", "max", best)], bounded_blocks=True)
         if batch_id > 0:
             carried = spark.read.parquet(f"{self._state(batch_id - 1)}/leader").first()

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rill.functions.time import bounded_watermark, window_end, window_start
-from rill.operators.prefix import Measure, block_count, blocks_for, prefix_aggregate
+from rill.operators.prefix import Measure, order_blocks, prefix_aggregate
 from rill.operators.windows import EVENT_FIELDS
 from rill.streaming.order import check_order
 
@@ -83,14 +83,11 @@ class WindowedStream:
         rows = batch.where(F.col(self.time_col).isNotNull()).persist()
         try:
             check_order(rows, list(self.order), self.work_dir, batch_id)
-            stats = rows.agg(F.max(self.time_col).alias("t"), F.min(self.block_col).alias("lo"),
-                             F.max(self.block_col).alias("hi"), F.count(self.block_col).alias("n")).first()
-            batch_max = stats["t"]
+            batch_max = rows.agg(F.max(self.time_col)).first()[0]
             t = F.col(self.time_col)
-            blocks = blocks_for(self.block_col, stats["lo"], stats["hi"], stats["n"])
+            blocks = order_blocks(rows, self.block_col).number()
             scanned = prefix_aggregate(rows, [], [F.col(c) for c in self.order], [blocks],
-                                       [Measure("__before", "max", t, exclusive=True)], bounded_blocks=True,
-                                       single_block=block_count(stats["n"]) == 1)
+                                       [Measure("__before", "max", t, exclusive=True)], bounded_blocks=True)
             seen_before = F.greatest(F.col("__before"), F.lit(carry).cast("long"))
             end = window_end(t, self.size_ms, self.offset_ms)
             classified = scanned.select(

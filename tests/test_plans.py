@@ -64,14 +64,26 @@ def test_hot_key_scan_is_split_by_block(spark):
     assert re.search(r"hashpartitioning\(__kv0#\d+, __kn0#\d+, __blk0#\d+L", plan)
 
 
-def test_one_block_only_when_the_input_fits(spark):
-    """An input of at most one block is scanned without block machinery; any
-    larger input gets the block summary and carry."""
+def test_small_and_large_inputs_take_the_same_steps(spark):
     d = data_dir("sf0.001")
-    rows = spark.read.parquet(f"{d}/pair_stream.parquet").count()
-    small = plan_of(pairs.running_total(spark, d, rows_per_block=rows))
-    large = plan_of(pairs.running_total(spark, d, rows_per_block=rows - 1))
-    assert "__carry" not in small and "__carry" in large
+    moves = lambda plan: re.findall(r"^\(\d+\) (\w*Exchange|Window|HashAggregate)", plan, re.MULTILINE)
+    for job in (pairs.running_total, pairs.running_sum_per_key):
+        assert moves(plan_of(job(spark, d))) == moves(plan_of(job(spark, d, **MANY_BLOCKS)))
+
+
+def test_hot_keys_are_found_without_a_shuffle_of_rows_by_key(spark):
+    """With automatic broadcasts off, only counts are shuffled by user alone."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            clicks.running_pv_per_user(spark, data_dir("sf0.001"), **MANY_BLOCKS).explain(mode="simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = out.getvalue().splitlines()
+    by_user = [i for i, line in enumerate(lines) if re.search(r"hashpartitioning\(user#\d+, \d+\)", line)]
+    assert by_user and all("Aggregate" in lines[i + 1] for i in by_user)
 
 
 FUNNEL_CHECKED = [
