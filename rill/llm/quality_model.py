@@ -115,7 +115,7 @@ def _train_shard(table: pa.Table, passes: int) -> pa.Table:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality", max_rows: int = MAX_TRAINING_ROWS, passes: int = 3) -> np.ndarray:
+          label_col: str = "quality", max_rows: int = MAX_TRAINING_ROWS, passes: int = 10) -> np.ndarray:
     """Weights learned from labelled documents: at most about ``max_rows`` of them, chosen by a hash of the id.
 
     The sample is split into a fixed number of shards that learn side by side;
