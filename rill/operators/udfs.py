@@ -10,7 +10,8 @@ through the JVM boundary:
 * ``filter_rows``     - a user predicate (boolean pandas UDF);
 * ``flat_map``        - any number of outputs per record (``mapInPandas``);
 * ``key_by_function`` - a computed key, then routing by it;
-* ``accumulate``      - an accumulator with create / add / result per group;
+* ``accumulate``      - an accumulator with create / add / merge / result per
+                        group, combined before the shuffle;
 * ``reduce_running``  - a per-key fold emitting its value after every row,
                         split into seq blocks so a hot key is not one task
                         (the fold must be associative);
@@ -22,6 +23,7 @@ through the JVM boundary:
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable
 
@@ -31,8 +33,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rill.operators.prefix import MAX_BLOCKS, ROWS_PER_BLOCK, key_blocks, order_blocks
+from rill.operators.transforms import key_by
 from rill.operators.watermarks import classify_late, firing_watermarks
 
 # Python callbacks defined here travel to the workers by value, so the
@@ -66,10 +70,13 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
 
 
 def key_by_function(df: DataFrame, fn: Callable[..., pd.Series], inputs: list[str], out: str = "key",
-                    key_type: str = "string") -> DataFrame:
-    """Adds a computed key and routes rows so that equal keys share a partition."""
+                    key_type: str = "string", order: list[str] | None = None) -> DataFrame:
+    """Adds a computed key and brings rows with equal keys together, sorted by ``order``.
+
+    A key with a large share of the rows spans neighbouring partitions (see ``key_by``).
+    """
     keyed = df.withColumn(out, F.pandas_udf(fn, key_type)(*[F.col(c) for c in inputs]))
-    return keyed.repartition(F.col(out))
+    return key_by(keyed, out, order)
 
 
 def _is_null(x) -> bool:
@@ -99,33 +106,60 @@ def _with_values(batch: pa.RecordBatch, keep: list[str], name: str, values: list
 
 
 def accumulate(df: DataFrame, group_by: list[str], inputs: list[str], create: Callable[[], object],
-               add: Callable[..., object], result: Callable[[object], object],
-               return_type: str = "double", out: str = "result") -> DataFrame:
+               add: Callable[..., object], merge: Callable[[object, object], object],
+               result: Callable[[object], object], return_type: str = "double", out: str = "result",
+               held_groups: int = 10_000) -> DataFrame:
     """Per group: ``acc = create()``, ``acc = add(acc, *row)`` for every row,
-    then one output row with ``result(acc)``. Groups are walked in one pass
-    over sorted partitions."""
-    schema = T.StructType([df.schema[c] for c in group_by]
-                          + [T.StructField(out, T.DataType.fromDDL(return_type))])
-    staged = _in_sorted_runs(df.select(*group_by, *inputs), group_by, [])
-    width = len(group_by)
+    then one output row with ``result(acc)``.
 
-    def run(batches):
+    Each task first accumulates the rows it reads, holding at most
+    ``held_groups`` groups at a time. Only these partial accumulators are
+    shuffled, pickled, and joined by ``merge``; so a hot group reaches its task
+    as a few values. ``add`` and ``merge`` may change and return their first
+    argument. Rows of a group come in no particular order.
+    """
+    width = len(group_by)
+    keys = T.StructType([df.schema[c] for c in group_by])
+    partial_schema = T.StructType([*keys, T.StructField("__acc", T.BinaryType())])
+    schema = T.StructType([*keys, T.StructField(out, T.DataType.fromDDL(return_type))])
+    partial_types, types = to_arrow_schema(partial_schema), to_arrow_schema(schema)
+
+    def table(rows: list[tuple], kinds: pa.Schema) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kinds)], schema=kinds)
+
+    def partials(batches):
+        held = {}
+        pack = lambda: table([(*group, pickle.dumps(acc)) for group, acc in held.items()], partial_types)
+        for batch in batches:
+            for row in zip(*[column.to_pylist() for column in batch.columns]):
+                group = row[:width]
+                if group not in held:
+                    if len(held) >= held_groups:
+                        yield pack()
+                        held = {}
+                    held[group] = create()
+                held[group] = add(held[group], *row[width:])
+        yield pack()
+
+    def merged(batches):
         current, acc = None, None
-        for pdf in batches:
-            rows, done = pdf.itertuples(index=False, name=None), []
-            for row in rows:
-                key = row[:width]
-                if not _same(key, current):
+        for batch in batches:
+            done = []
+            for *group, packed in zip(*[column.to_pylist() for column in batch.columns]):
+                if _same(group, current):
+                    acc = merge(acc, pickle.loads(packed))
+                else:
                     if current is not None:
                         done.append((*current, result(acc)))
-                    current, acc = key, create()
-                acc = add(acc, *row[width:])
-            if done:
-                yield pd.DataFrame(done, columns=schema.names)
+                    current, acc = group, pickle.loads(packed)
+            yield table(done, types)
         if current is not None:
-            yield pd.DataFrame([(*current, result(acc))], columns=schema.names)
+            yield table([(*current, result(acc))], types)
 
-    return staged.mapInPandas(run, schema)
+    # Inputs may repeat grouping columns, so they are renamed by position.
+    rows = df.select(*group_by, *[F.col(c).alias(f"__in{i}") for i, c in enumerate(inputs)])
+    return _in_sorted_runs(rows.mapInArrow(partials, partial_schema), group_by, []).mapInArrow(merged, schema)
 
 
 def reduce_running(df: DataFrame, key: str, value: str, fn: Callable[[object, object], object],

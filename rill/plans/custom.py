@@ -2,7 +2,7 @@
 
 They show the fallback path for logic that has no column expression, and
 each has a built-in twin that computes the same result faster: the
-flat-map rewrite equals ``flatmap_rewrite_users``, the window function
+flat-map rewrite follows ``flatmap_rewrite_users``, the window function
 equals ``window_report_text``, the reduce equals ``running_pv_per_user``
 and the accumulator equals ``proctime_avg_pv_per_user``.
 """
@@ -40,6 +40,16 @@ def is_user(name: str):
     return check
 
 
+def has_value(values: pd.Series) -> pd.Series:
+    """Predicate: the value is known."""
+    return values.notna()
+
+
+def page_of(urls: pd.Series) -> pd.Series:
+    """Map: a URL without its query."""
+    return urls.str.split("?", n=1).str[0]
+
+
 def rewrite(rename: str, drop: str, prefix: str = "Big"):
     """Flat-map: ``prefix + user`` for ``rename``, nothing for ``drop``, else the user."""
 
@@ -48,7 +58,7 @@ def rewrite(rename: str, drop: str, prefix: str = "Big"):
         renamed = users == rename
         keep = renamed | (users != drop) | users.isna()
         out = users.where(~renamed, prefix + users.fillna(""))
-        return pd.DataFrame({"seq": batch["seq"][keep], "user": out[keep]})
+        return batch.assign(user=out)[keep]
 
     return run
 
@@ -73,12 +83,14 @@ def report_window(key, start: int, end: int, watermark: int, rows: list[tuple])
 
 def custom_row_function(spark: SparkSession, data_dir: str, rename: str = "svc-probe",
                         drop: str = "guest") -> DataFrame:
-    """User functions per record: a flat-map rewrite of users, then a computed
-    key that routes each output by user. Returns (seq, user)."""
-    clicks = tables.clicks(spark, data_dir).select("seq", "user")
-    rewritten = udfs.flat_map(clicks, rewrite(rename, drop), "seq long, user string")
-    keyed = udfs.key_by_function(rewritten, user_of, ["user"], out="key")
-    return keyed.select("seq", "user")
+    """User functions per record: clicks with a URL (a predicate) get their page (a map),
+    users are renamed or dropped (a flat-map), and each output is routed by its user (a
+    computed key). Returns (seq, user, page)."""
+    clicks = tables.clicks(spark, data_dir).select("seq", "user", "url")
+    visits = udfs.map_column(udfs.filter_rows(clicks, has_value, ["url"]), page_of, "string", ["url"], "page",
+                             keep=["seq", "user"])
+    rewritten = udfs.flat_map(visits, rewrite(rename, drop), "seq long, user string, page string")
+    return udfs.key_by_function(rewritten, user_of, ["user"], order=["seq"]).select("seq", "user", "page")
 
 
 def custom_window_function(spark: SparkSession, data_dir: str, size_ms: int = 10_000, offset_ms: int = 0,
@@ -99,17 +111,23 @@ def custom_reduce_pv(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_avg_pv(spark: SparkSession, data_dir: str, key: str = "user", size_ms: int = 5_000) -> DataFrame:
     """A user accumulator per key and processing-time window: views divided by
     distinct users, kept as (set of users, count)."""
+    def add(acc: tuple[set, int], user: str | None) -> tuple[set, int]:
+        acc[0].add(user)
+        return acc[0], acc[1] + 1
+
     windowed = with_proc_window(tables.clicks(spark, data_dir), size_ms)
     return udfs.accumulate(
-        windowed, [key, "window_start", "window_end"], ["user"],
-        create=lambda: (set(), 0),
-        add=lambda acc, user: (acc[0] | {user}, acc[1] + 1),
-        result=lambda acc: acc[1] / len(acc[0]),
-        return_type="double", out="avg_pv")
+        windowed, [key, "window_start", "window_end"], ["user"], create=lambda: (set(), 0), add=add,
+        merge=lambda a, b: (a[0] | b[0], a[1] + b[1]), result=lambda acc: acc[1] / len(acc[0]), out="avg_pv")
+
 
+CUSTOM_ROW_FUNCTION_SQL = """
+SELECT seq, CASE WHEN "user" = 'svc-probe' THEN 'Bigsvc-probe' ELSE "user" END AS "user", split_part(url, '?', 1) AS page
+FROM click_events
+WHERE url IS NOT NULL AND "user" IS DISTINCT FROM 'guest'
+"""
 
-# Reference SQL: each user-function job equals its built-in twin.
-CUSTOM_ROW_FUNCTION_SQL = _clicks_sql.FLATMAP_REWRITE_USERS_SQL
+# The other user-function jobs equal their built-in twins.
 CUSTOM_WINDOW_FUNCTION_SQL = _clicks_sql.WINDOW_REPORT_TEXT_SQL
 CUSTOM_REDUCE_PV_SQL = _clicks_sql.RUNNING_PV_PER_USER_SQL
 CUSTOM_AVG_PV_SQL = _clicks_sql.PROCTIME_AVG_PV_PER_USER_SQL

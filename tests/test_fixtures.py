@@ -482,3 +482,17 @@ def test_changes_of_a_table_that_was_empty_at_the_snapshot_are_kept(spark):
                                      "db string, tbl string, snapshot_file string, snapshot_pos long")
     found = cdc.changes_after_snapshot(changes, snapshot).collect()
     assert sorted((r.tbl, r.file) for r in found) == [("new", "f1"), ("old", "f2")]
+
+
+@pytest.mark.parametrize("held_groups", [1, 100])
+def test_accumulators_are_merged_per_group(spark, held_groups):
+    from rill.operators.udfs import accumulate
+
+    big = 2**60 + 1  # lost if it passed through a floating-point number
+    rows = [(i, key, value) for i, (key, value) in enumerate(
+        [("a", big), (None, 1), ("a", None), ("b", 2), (None, 3), ("a", 4), ("b", 2)] * 5)]
+    df = spark.createDataFrame(rows, schemas.PAIR).repartition(3)
+    found = accumulate(df, ["key"], ["value"], create=list, add=lambda acc, v: acc + [v], merge=lambda a, b: a + b,
+                       result=lambda acc: sum(v or 0 for v in set(acc)), return_type="long", held_groups=held_groups)
+    assert {r.key: r.result for r in found.collect()} == {"a": big + 4, "b": 2, None: 4} and found.count() == 3
+    assert accumulate(df.limit(0), ["key"], ["value"], list, lambda a, v: a, lambda a, b: a, len).count() == 0
