@@ -210,4 +210,4 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     others = (near_duplicates(docs, id_col, text_col, **options).where("doc_id <> component_id")
               .select(F.col("doc_id").alias("_other")).distinct())
-    return docs.join(others, F.col(id_col) == F.col("_other"), "left_anti")
+    return docs.join(others, docs[id_col] == others["_other"], "left_anti")

@@ -51,7 +51,8 @@ def test_simhash_groups_equal_all_pairs(spark):
     texts = [" ".join(w if rng.random() > 0.01 else "zz" for w in rng.choice(base)) for _ in range(80)]
     texts += ["", None, " \t", "One", "one", "ONE\ntwo"]
     ids = [*range(10, 10 + len(texts) - 1), None]
-    docs = spark.createDataFrame(list(zip(ids, texts, texts, strict=True)), "doc_id long, text string, print string")
+    docs = spark.createDataFrame(list(zip(ids, texts, texts, ids, strict=True)),
+                                 "doc_id long, text string, print string, _other long")
     prints = [simhash.fingerprint(t) for t in texts]
     linked = [(a, b) for a in range(len(texts)) for b in range(a) if (prints[a] ^ prints[b]).bit_count() <= 2]
     want = zip(ids, [f"{p:016x}" for p in prints], reachable(len(texts), linked, ids), strict=True)
