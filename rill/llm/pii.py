@@ -81,11 +81,18 @@ _SPELLED = "|".join(_WORDS)
 # Three spelled digits or more in a row, parted by single spaces, hyphens or "dot".
 _SPELLED_RUN = re.compile(rf"\b(?:{_SPELLED})(?:(?:[ -]|\s+dot\s+)(?:{_SPELLED}))" + r"{2,}\b", re.IGNORECASE)
 _SPELLED_DIGIT = re.compile(_SPELLED, re.IGNORECASE)
+# Four numbers of up to three digits, each in figures or spelled digit by digit.
+_OCTET = rf"(?:[0-9]{{1,3}}|(?:{_SPELLED})(?:[ -](?:{_SPELLED})){{0,2}})"
+_SPELLED_IP = re.compile(rf"\b{_OCTET}(?:(?:\s+dot\s+|\.){_OCTET}){{3}}\b", re.IGNORECASE)
+_IP_PART = re.compile(rf"(?P<digit>{_SPELLED})|(?P<dot>\s+dot\s+)|[ -]", re.IGNORECASE)
 _BRACKET_AT = re.compile(r"\s*[\[({<]\s*at\s*[\])}>]\s*", re.IGNORECASE)
 _BRACKET_DOT = re.compile(r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*", re.IGNORECASE)
-# Without brackets, only a whole address counts: name at host dot org.
-_PLAIN_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]++\s+at\s+[A-Za-z0-9-]++(?:\s+dot\s+[A-Za-z0-9-]++)+", re.IGNORECASE)
-_PLAIN_AT, _PLAIN_DOT = re.compile(r"\s+at\s+", re.IGNORECASE), re.compile(r"\s+dot\s+", re.IGNORECASE)
+# Without brackets, only a whole address with a spelled dot counts: first dot last at host dot org. Names that no host
+# follows match too, so that a long chain of them is read once.
+_PLAIN_ADDRESS = re.compile(
+    r"(?P<name>[A-Za-z0-9._%+-]++(?:\s+dot\s+[A-Za-z0-9._%+-]++)*+)"
+    r"(?:(?P<at>\s+at\s+|@)(?P<host>[A-Za-z0-9-]++(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]++)+))?+", re.IGNORECASE)
+_PLAIN_DOT = re.compile(r"\s+dot\s+", re.IGNORECASE)
 _DOTTED_DIGITS = re.compile(r"[0-9]+(?:\s+dot\s+[0-9]+){3}", re.IGNORECASE)
 _SIGNS = re.compile(r"[^\x00-ɏ]|\bdot\b|[\[({<]\s*(?:at|\.)\s*[\])}>]|\b(?:" + _SPELLED + r")\b[ -]", re.IGNORECASE)
 
@@ -116,6 +123,22 @@ class Normalised:
         self.rewrite([(*m.span(), new) for area in areas for m in pattern.finditer(self.text, *area)])
 
 
+def _ip_edits(text: str) -> Iterator[tuple[int, int, str]]:
+    """Writes IP addresses with spelled digits or dots in figures."""
+    for ip in _SPELLED_IP.finditer(text):
+        for m in _IP_PART.finditer(text, *ip.span()):
+            yield *m.span(), _WORDS[m[0].lower()] if m["digit"] else "." if m["dot"] else ""
+
+
+def _address_edits(text: str) -> Iterator[tuple[int, int, str]]:
+    """Writes addresses with spelled dots as name@host."""
+    for m in _PLAIN_ADDRESS.finditer(text) if _PLAIN_DOT.search(text) else ():
+        if m["at"] and _PLAIN_DOT.search(m[0]):
+            yield from ((*dot.span(), ".") for dot in _PLAIN_DOT.finditer(text, *m.span("name")))
+            yield *m.span("at"), "@"
+            yield from ((*dot.span(), ".") for dot in _PLAIN_DOT.finditer(text, *m.span("host")))
+
+
 def _ascii(char: str) -> str:
     if char in _LOOK_ALIKES:
         return _LOOK_ALIKES[char]
@@ -131,13 +154,13 @@ def disguised(text: str) -> list[Span]:
         return []
     norm = Normalised(text)
     norm.rewrite([(i, i + 1, _ascii(c)) for i, c in enumerate(text) if c > "ɏ" and _ascii(c) != c])
+    norm.replace(_BRACKET_AT, "@")
+    norm.replace(_BRACKET_DOT, ".")
+    norm.rewrite(list(_ip_edits(norm.text)))
     norm.rewrite([(*d.span(), _WORDS[d[0].lower()]) for run in _SPELLED_RUN.finditer(norm.text)
                   for d in _SPELLED_DIGIT.finditer(norm.text, *run.span())])
     norm.replace(_PLAIN_DOT, ".", _DOTTED_DIGITS)
-    norm.replace(_PLAIN_AT, "@", _PLAIN_ADDRESS)
-    norm.replace(_BRACKET_AT, "@")
-    norm.replace(_BRACKET_DOT, ".")
-    norm.replace(_PLAIN_DOT, ".", re.compile(r"@[A-Za-z0-9-]++(?:\s+dot\s+[A-Za-z0-9-]++)+", re.IGNORECASE))
+    norm.rewrite(list(_address_edits(norm.text)))
     if norm.text == text:
         return []
     return [(kind, norm.starts[start], norm.ends[end - 1]) for kind, start, end in find(norm.text)]
