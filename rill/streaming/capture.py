@@ -103,12 +103,15 @@ class CaptureJob:
         prev_end = prev.agg(F.max("feed_offset")).first()[0] if prev is not None else None
 
         listed = snapshot.where(cdc.table_matches(F.col("db"), F.col("tbl"), databases, tables))
+        window = feed if stop_offset is None else feed.where(F.col("offset") <= F.lit(stop_offset))
+        changes = cdc.change_rows(window).where(cdc.table_matches(F.col("db"), F.col("tbl"), databases, tables))
+        # A table that was empty at snapshot time is known from its changes only.
+        wanted = listed.select("db", "tbl").unionByName(changes.select("db", "tbl")).distinct()
         if mode == "initial":
-            wanted = cdc.snapshot_positions(listed)
+            wanted = wanted.join(cdc.snapshot_positions(listed), ["db", "tbl"], "left")
         else:
-            wanted = listed.select("db", "tbl").distinct().select(
-                "db", "tbl", F.lit(start_file).alias("snapshot_file"), F.lit(start_pos).cast("long").alias(
-                    "snapshot_pos"))
+            wanted = wanted.select("db", "tbl", F.lit(start_file).alias("snapshot_file"),
+                                   F.lit(start_pos).cast("long").alias("snapshot_pos"))
         if prev is not None:
             known = prev.select("db", "tbl", "snapshot_file", "snapshot_pos")
             new_tables = wanted.join(known.select("db", "tbl"), ["db", "tbl"], "left_anti")
@@ -116,8 +119,6 @@ class CaptureJob:
         else:
             new_tables, tracked = wanted, wanted
 
-        window = feed if stop_offset is None else feed.where(F.col("offset") <= F.lit(stop_offset))
-        changes = cdc.change_rows(window).where(cdc.table_matches(F.col("db"), F.col("tbl"), databases, tables))
         if prev_end is not None:
             # Tables already captured continue after the offset reached; newly
             # listed tables are back-filled from the start of the feed.

@@ -7,6 +7,7 @@ import json
 import tempfile
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -64,6 +65,18 @@ def test_restart_with_longer_table_list(spark, changes, redeliver, stop_fraction
     assert got == expected_initial(log, {"t", "u"})
 
 
+@pytest.mark.parametrize("mode", ["initial", "latest"])
+def test_tables_without_snapshot_rows_keep_their_changes(spark, mode):
+    log, feed = build_feed([("t", 1, "c"), ("e", 1, "c"), ("f", 1, "c"), ("e", 1, "u"), ("f", 2, "c"), ("t", 1, "u")], 0)
+    feed_df = spark.createDataFrame(feed, schemas.FEED)
+    snap_df = spark.createDataFrame(snapshot_rows(), schemas.SNAPSHOT)
+    job = CaptureJob(spark, tempfile.mkdtemp(prefix="run-capture-"))
+    for tables, stop in (("d.t,d.e", 2), ("d.t,d.e,d.f", None)):
+        job.run(snap_df, feed_df, "d", tables, mode, stop_offset=stop, start_file="bin.1", start_pos=4)
+    got = Counter((r.tbl, r.file, r.pos) for r in job.output().collect() if r.tbl != "t")
+    assert got == Counter((tbl, file, pos) for tbl, _, _, file, pos, _ in log if tbl != "t")
+
+
 @SETTINGS
 @given(changes=CHANGES, redeliver=st.integers(0, 3))
 def test_current_state(spark, changes, redeliver):
