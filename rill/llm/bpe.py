@@ -94,7 +94,7 @@ def rank_encoder(path: str) -> tuple[PieceEncoder, list[bytes]]:
 
 # Byte-level vocabularies write each byte as a character: printable ones as they are, the others from U+0100 on.
 _PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
-_BYTE_CHARS = {byte: byte for byte in _PRINTABLE} | {
+BYTE_CHARS = {byte: byte for byte in _PRINTABLE} | {
     byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
@@ -107,7 +107,7 @@ def json_encoder(path: str) -> PieceEncoder:
     whole = lambda text: library.encode(text, add_special_tokens=False).ids
     special = library.id_to_token(library.get_vocab_size() - 1)
     model = library.model
-    piece = lambda text: [t.id for t in model.tokenize(text.encode().decode("latin-1").translate(_BYTE_CHARS))]
+    piece = lambda text: [t.id for t in model.tokenize(text.encode().decode("latin-1").translate(BYTE_CHARS))]
     return PieceEncoder(piece, special, whole)
 
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm import bpe, packing, pii, quality_model, quality_rules, simhash, suffix_dedup, token_store, url_filter, \
-    vector_dedup
+from rill.llm import bpe, manifest, packing, pii, quality_model, quality_rules, simhash, suffix_dedup, token_store, \
+    url_filter, vector_dedup, whitening, word_bpe
 from rill.session import fresh_dir
 from rill.sources.tables import read_table
 
@@ -82,3 +82,31 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes that an earlier document has."""
     return suffix_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the eight leading principal components, with unit variance."""
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    # Beyond some three million vectors the sums of squares outgrow 64 bits, and are null here.
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def encode_and_decode_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document, encoded with a word-level BPE vocabulary and decoded again."""
+    return word_bpe.encode_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+ALTERED = "crc32(cast(cast(doc_id as string) as binary)) % 3 = 0"
+
+
+def verify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents, and whether it notices that a third of them were put in lower case."""
+    docs = read_table(spark, data_dir, "documents")
+    leaf = lambda text: manifest.digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaves = docs.select("doc_id", "lang", leaf(F.col("text")).alias("digest"),
+                         F.when(F.expr(ALTERED), leaf(lower)).alias("altered"))
+    found = manifest.attach_proofs(leaves, leaf="digest", group="lang", order="doc_id", kept=["doc_id", "altered"])
+    folded = manifest.fold(F.col("path"), F.coalesce("row.altered", "leaf"))
+    return found.select("row.doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+                        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
