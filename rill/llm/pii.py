@@ -79,22 +79,29 @@ _WORDS = {word: str(i) for i, word in enumerate(
     ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"))}
 _SPELLED = "|".join(_WORDS)
 # Three spelled digits or more in a row, parted by single spaces, hyphens or "dot".
-_SPELLED_RUN = re.compile(rf"\b(?:{_SPELLED})(?:(?:[ -]|\s+dot\s+)(?:{_SPELLED}))" + r"{2,}\b", re.IGNORECASE)
+_SPELLED_RUN = re.compile(rf"\b(?:{_SPELLED})(?:(?:[ -]|\s++dot\s++)(?:{_SPELLED}))" + r"{2,}\b", re.IGNORECASE)
 _SPELLED_DIGIT = re.compile(_SPELLED, re.IGNORECASE)
 # Four numbers of up to three digits, each in figures or spelled digit by digit.
 _OCTET = rf"(?:[0-9]{{1,3}}|(?:{_SPELLED})(?:[ -](?:{_SPELLED})){{0,2}})"
-_SPELLED_IP = re.compile(rf"\b{_OCTET}(?:(?:\s+dot\s+|\.){_OCTET}){{3}}\b", re.IGNORECASE)
-_IP_PART = re.compile(rf"(?P<digit>{_SPELLED})|(?P<dot>\s+dot\s+)|[ -]", re.IGNORECASE)
-_BRACKET_AT = re.compile(r"\s*[\[({<]\s*at\s*[\])}>]\s*", re.IGNORECASE)
-_BRACKET_DOT = re.compile(r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*", re.IGNORECASE)
+_SPELLED_IP = re.compile(rf"\b{_OCTET}(?:(?:\s++dot\s++|\.){_OCTET}){{3}}\b", re.IGNORECASE)
+_IP_PART = re.compile(rf"(?P<digit>{_SPELLED})|(?P<dot>\s++dot\s++)|[ -]", re.IGNORECASE)
+_BRACKET_AT = re.compile(r"[\[({<]\s*+at\s*+[\])}>]", re.IGNORECASE)
+_BRACKET_DOT = re.compile(r"[\[({<]\s*+(?:dot|\.)\s*+[\])}>]", re.IGNORECASE)
 # Without brackets, only a whole address with a spelled dot counts: first dot last at host dot org. Names that no host
 # follows match too, so that a long chain of them is read once.
 _PLAIN_ADDRESS = re.compile(
-    r"(?P<name>[A-Za-z0-9._%+-]++(?:\s+dot\s+[A-Za-z0-9._%+-]++)*+)"
-    r"(?:(?P<at>\s+at\s+|@)(?P<host>[A-Za-z0-9-]++(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]++)+))?+", re.IGNORECASE)
-_PLAIN_DOT = re.compile(r"\s+dot\s+", re.IGNORECASE)
-_DOTTED_DIGITS = re.compile(r"[0-9]+(?:\s+dot\s+[0-9]+){3}", re.IGNORECASE)
-_SIGNS = re.compile(r"[^\x00-ɏ]|\bdot\b|[\[({<]\s*(?:at|\.)\s*[\])}>]|\b(?:" + _SPELLED + r")\b[ -]", re.IGNORECASE)
+    r"(?P<name>[A-Za-z0-9._%+-]++(?:\s++dot\s++[A-Za-z0-9._%+-]++)*+)"
+    r"(?:(?P<at>\s++at\s++|@)(?P<host>[A-Za-z0-9-]++(?:(?:\s++dot\s++|\.)[A-Za-z0-9-]++)++))?+", re.IGNORECASE)
+# Words that stand before "at" in prose; "look at example dot com" names a site, not a person.
+_BEFORE_AT = frozenset("""
+    a about all also am and are arrive available be been book but buy can check click download even find for found free
+    game get go has have he her here him home hosted i in is it join just laugh link listed live located look looked
+    looking looks made me meet meeting more no not now off on online only open or order our out page point published
+    read register shop shout sign site smile stare stay store that the them there these they this those time today us
+    visit was watch we website were work working works you""".split())
+_PLAIN_DOT = re.compile(r"(?<!\s)\s++dot\s++", re.IGNORECASE)
+_DOTTED_DIGITS = re.compile(r"(?<![0-9])[0-9]++(?:\s++dot\s++[0-9]++){3}", re.IGNORECASE)
+_SIGNS = re.compile(r"[^\x00-ɏ]|\bdot\b|[\[({<]\s*+(?:at|\.)\s*+[\])}>]|\b(?:" + _SPELLED + r")\b[ -]", re.IGNORECASE)
 
 
 class Normalised:
@@ -118,9 +125,18 @@ class Normalised:
             at = end
         self.text, self.starts, self.ends = "".join(text), starts, ends
 
-    def replace(self, pattern: re.Pattern, new: str, within: re.Pattern | None = None) -> None:
-        areas = [m.span() for m in within.finditer(self.text)] if within else [(0, len(self.text))]
-        self.rewrite([(*m.span(), new) for area in areas for m in pattern.finditer(self.text, *area)])
+    def replace(self, pattern: re.Pattern, new: str) -> None:
+        """Replaces all matches with the white space around them."""
+        edits, text, done = [], self.text, 0
+        for m in pattern.finditer(text):
+            start, end = m.span()
+            while start > done and text[start - 1].isspace():
+                start -= 1
+            while end < len(text) and text[end].isspace():
+                end += 1
+            edits.append((start, end, new))
+            done = end
+        self.rewrite(edits)
 
 
 def _ip_edits(text: str) -> Iterator[tuple[int, int, str]]:
@@ -133,7 +149,7 @@ def _ip_edits(text: str) -> Iterator[tuple[int, int, str]]:
 def _address_edits(text: str) -> Iterator[tuple[int, int, str]]:
     """Writes addresses with spelled dots as name@host."""
     for m in _PLAIN_ADDRESS.finditer(text) if _PLAIN_DOT.search(text) else ():
-        if m["at"] and _PLAIN_DOT.search(m[0]):
+        if m["at"] and _PLAIN_DOT.search(m[0]) and (m["at"] == "@" or m["name"].lower() not in _BEFORE_AT):
             yield from ((*dot.span(), ".") for dot in _PLAIN_DOT.finditer(text, *m.span("name")))
             yield *m.span("at"), "@"
             yield from ((*dot.span(), ".") for dot in _PLAIN_DOT.finditer(text, *m.span("host")))
@@ -159,7 +175,8 @@ def disguised(text: str) -> list[Span]:
     norm.rewrite(list(_ip_edits(norm.text)))
     norm.rewrite([(*d.span(), _WORDS[d[0].lower()]) for run in _SPELLED_RUN.finditer(norm.text)
                   for d in _SPELLED_DIGIT.finditer(norm.text, *run.span())])
-    norm.replace(_PLAIN_DOT, ".", _DOTTED_DIGITS)
+    norm.rewrite([(*dot.span(), ".") for number in _DOTTED_DIGITS.finditer(norm.text)
+                  for dot in _PLAIN_DOT.finditer(norm.text, *number.span())])
     norm.rewrite(list(_address_edits(norm.text)))
     if norm.text == text:
         return []
