@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rill.functions.text import split_words
@@ -41,3 +41,20 @@ def running_word_counts(tokens: DataFrame, lines_per_block: int = LINES_PER_BLOC
     order = [F.col("file"), F.col("line_no"), F.col("pos")]
     scanned = prefix_aggregate(staged, ["word"], order, blocks, [Measure("n", "count", F.lit(1))], split=split)
     return scanned.drop("__hot")
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """For each file the ``k`` words that set it apart: frequent there, and found in few other files.
+
+    A word's score is n * ln(files / files with the word), with n its occurrences
+    in the file. Words in every file score 0 and are left out; ties go to the
+    smaller word.
+    """
+    counts = tokenize(lines).where("word <> ''").groupBy("file", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    files = lines.agg(F.count_distinct("file")).head()[0]
+    score = F.round(F.col("n") * F.ln(F.lit(float(files)) / F.col("n_files")), 6)
+    scored = counts.join(spread.where(F.col("n_files") < files), "word").withColumn("score", score)
+    rank = F.row_number().over(Window.partitionBy("file").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "file", "rank", "word", "n", "n_files", "score")

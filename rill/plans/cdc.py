@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill import schemas
-from rill.operators import cdc
-from rill.session import fresh_dir
+from rill.operators import cdc, history
+from rill.session import fresh_dir, stored
 from rill.sources import tables
 from rill.streaming import sinks
 from rill.streaming.capture import (CaptureJob, Connection, captured_rows, capture_stream, check_mode,
                                    current_state_of, current_state_stream)
+from rill.streaming.overview import AccountOverview
 from rill.streaming.sources import table_stream
 
 
@@ -168,7 +169,7 @@ FROM table_snapshot
 """
 
 # Columns holding JSON text, compared as JSON values.
-JSON_COLUMNS = ("before", "after", "row_json")
+JSON_COLUMNS = ("before", "after", "row_json", "expected", "found")
 
 
 # ------------------------------------------------------------ capture jobs
@@ -240,3 +241,131 @@ def cdc_apply_stream(spark: SparkSession, data_dir: str, databases: str = cdc.AL
 
 
 CDC_APPLY_STREAM_SQL = CDC_CURRENT_STATE_SQL
+
+
+# ----------------------------------------------------------------- over time
+
+def cdc_row_history(spark: SparkSession, data_dir: str, databases: str = cdc.ALL_DATABASES,
+                    tables_list: str = cdc.ALL_TABLES, work_dir: str | None = None, **sizing) -> DataFrame:
+    """Every version of each captured row with the time span in which it was valid.
+
+    The versions are kept as a table in ``work_dir``; a later run applies only
+    changes that are new.
+    """
+    table = history.RowHistory(spark, work_dir or fresh_dir(spark, "row-history"))
+    table.run(tables.table_snapshot(spark, data_dir), tables.change_feed(spark, data_dir), databases, tables_list,
+              **sizing)
+    return table.versions()
+
+
+# Snapshot rows and all later changes of every captured table, with commit times; a table without snapshot rows has
+# all its changes.
+_EVENTS_SQL = """
+positions AS (
+  SELECT db, tbl, min(snapshot_file) AS sf, min(snapshot_pos) AS sp FROM table_snapshot GROUP BY db, tbl
+), events AS (
+  SELECT db, tbl, pk, 'r' AS op, snapshot_file AS file, snapshot_pos AS pos, -1 AS "row", NULL AS commit_ms,
+         NULL AS before, row_json AS after
+  FROM table_snapshot
+  UNION ALL
+  SELECT c.db, c.tbl, c.pk, c.op, c.file, c.pos, c."row", c.commit_ms, c.before, c.after
+  FROM changes c LEFT JOIN positions p ON c.db = p.db AND c.tbl = p.tbl
+  WHERE c.db IN ('shop', 'shop_staging') AND (p.sf IS NULL OR c.file > p.sf OR (c.file = p.sf AND c.pos > p.sp))
+)"""
+
+CDC_ROW_HISTORY_SQL = "WITH " + _CHANGES_SQL + "," + _EVENTS_SQL + """
+SELECT db, tbl, pk, version, after AS row_json, commit_ms AS valid_from, valid_to, is_current FROM (
+  SELECT *, count(*) FILTER (op <> 'd') OVER w AS version, lead(commit_ms) OVER w AS valid_to,
+         lead(op) OVER w IS NULL AS is_current
+  FROM events WINDOW w AS (PARTITION BY db, tbl, pk ORDER BY file, pos, "row")
+) WHERE op <> 'd'
+"""
+
+
+def cdc_gap_audit(spark: SparkSession, data_dir: str, **sizing) -> DataFrame:
+    """Changes whose before image shows that the feed lost a change of that row."""
+    snapshot = tables.table_snapshot(spark, data_dir)
+    events = stored(history.captured_events(snapshot, tables.change_feed(spark, data_dir), ".*", ".*"), "gap-audit")
+    return history.lost_changes(events, snapshot, **sizing)
+
+
+CDC_GAP_AUDIT_SQL = "WITH " + _CHANGES_SQL + "," + _EVENTS_SQL + """,
+seen AS (
+  SELECT *, lag(CASE WHEN op <> 'd' THEN after END) OVER (PARTITION BY db, tbl, pk ORDER BY file, pos, "row") AS expected
+  FROM events WHERE (db, tbl) IN (SELECT (db, tbl) FROM positions)
+), compared AS (
+  SELECT *, CASE WHEN expected IS NULL AND before IS NOT NULL THEN 'missing_row'
+                 WHEN expected IS NOT NULL AND before IS NULL THEN 'unexpected_row'
+                 WHEN list_sort(list_transform(json_keys(expected), lambda k: k || json_extract(expected, '$."' || k || '"')::VARCHAR))
+                      <> list_sort(list_transform(json_keys(before), lambda k: k || json_extract(before, '$."' || k || '"')::VARCHAR))
+                 THEN 'different' END AS kind
+  FROM seen WHERE op <> 'r'
+)
+SELECT db, tbl, pk, file, pos, "row", kind, expected, before AS found FROM compared WHERE kind IS NOT NULL
+"""
+
+
+def order_account_as_of(spark: SparkSession, data_dir: str, **sizing) -> DataFrame:
+    """Every new order with its customer's tier and balance at the time of the order."""
+    snapshot = tables.table_snapshot(spark, data_dir).where("db = 'shop' and tbl = 'account'")
+    changes = stored(cdc.filter_tables(cdc.parse_feed(tables.change_feed(spark, data_dir)), "shop",
+                                       "shop.account,shop.orders"), "orders-as-of")
+    accounts = cdc.changes_after_snapshot(changes.where("tbl = 'account'"), snapshot)
+    known = cdc.snapshot_rows(snapshot).withColumn("row", F.lit(-1)).select(*cdc.CHANGE_COLUMNS).unionByName(
+        accounts.select(*cdc.CHANGE_COLUMNS))
+    start = cdc.snapshot_positions(snapshot).withColumn("tbl", F.lit("orders"))
+    orders = cdc.changes_after_positions(changes.where("tbl = 'orders' and op = 'c'"), start, others=True)
+    return history.orders_with_account(known, orders, **sizing)
+
+
+ORDER_ACCOUNT_AS_OF_SQL = "WITH " + _CHANGES_SQL + "," + _EVENTS_SQL + """,
+accounts AS (
+  SELECT *, lead(file) OVER w AS next_file, lead(pos) OVER w AS next_pos, lead("row") OVER w AS next_row
+  FROM events WHERE db = 'shop' AND tbl = 'account' WINDOW w AS (PARTITION BY pk ORDER BY file, pos, "row")
+), new_orders AS (
+  SELECT c.*, CAST(json_extract_string(after, '$.account_id') AS BIGINT) AS account_id
+  FROM changes c LEFT JOIN (SELECT * FROM positions WHERE db = 'shop' AND tbl = 'account') p ON true
+  WHERE c.db = 'shop' AND c.tbl = 'orders' AND op = 'c' AND (sf IS NULL OR c.file > sf OR (c.file = sf AND c.pos > sp))
+)
+SELECT o.file, o.pos, o."row", o.pk AS order_id, o.commit_ms AS ordered_ms, o.account_id,
+       CAST(json_extract_string(o.after, '$.total_cents') AS BIGINT) AS total_cents, coalesce(a.op <> 'd', false) AS account_exists,
+       CASE WHEN a.op <> 'd' THEN json_extract_string(a.after, '$.tier') END AS tier,
+       CASE WHEN a.op <> 'd' THEN CAST(json_extract_string(a.after, '$.balance_cents') AS BIGINT) END AS balance_cents
+FROM new_orders o LEFT JOIN accounts a
+  ON a.pk = o.account_id AND (a.file, a.pos, a."row") < (o.file, o.pos, o."row")
+     AND (a.next_file IS NULL OR (a.next_file, a.next_pos, a.next_row) >= (o.file, o.pos, o."row"))
+"""
+
+
+def account_overview(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
+    """One row per account with its tags and orders, kept up to date by a stream of changes.
+
+    A later call with the same ``work_dir`` adds what has arrived since.
+    """
+    overview = AccountOverview(spark, work_dir or fresh_dir(spark, "overview"))
+    overview.run(tables.table_snapshot(spark, data_dir),
+                 table_stream(spark, data_dir, "table_snapshot", schemas.SNAPSHOT, max_files),
+                 table_stream(spark, data_dir, "change_feed", schemas.FEED, max_files))
+    return overview.table()
+
+
+ACCOUNT_OVERVIEW_SQL = "WITH " + _CHANGES_SQL + "," + _EVENTS_SQL + """,
+rows_now AS (
+  SELECT tbl, pk, after FROM (
+    SELECT *, row_number() OVER (PARTITION BY tbl, pk ORDER BY file DESC, pos DESC, "row" DESC) AS rn
+    FROM events WHERE db = 'shop')
+  WHERE rn = 1 AND op <> 'd'
+), owned AS (
+  SELECT tbl, CAST(json_extract_string(after, '$.account_id') AS BIGINT) AS account_id,
+         json_extract_string(after, '$.tag') AS tag, CAST(json_extract_string(after, '$.total_cents') AS BIGINT) AS cents
+  FROM rows_now WHERE tbl <> 'account'
+)
+SELECT a.pk AS account_id, any_value(json_extract_string(a.after, '$.name')) AS name,
+       any_value(json_extract_string(a.after, '$.tier')) AS tier,
+       coalesce(list_sort(list(DISTINCT o.tag) FILTER (o.tag IS NOT NULL AND o.tbl = 'account_tag')), []) AS tags,
+       count(*) FILTER (o.tbl = 'orders') AS n_orders,
+       CAST(coalesce(sum(o.cents) FILTER (o.tbl = 'orders'), 0) AS BIGINT) AS total_cents
+FROM rows_now a LEFT JOIN owned o ON o.account_id = a.pk
+WHERE a.tbl = 'account' AND a.pk IS NOT NULL GROUP BY a.pk
+"""

@@ -19,6 +19,7 @@ from rill.session import fresh_dir
 from rill.streaming import running as srunning
 from rill.streaming import sinks
 from rill.streaming import words as swords
+from rill.streaming.ranking import TopPages
 from rill.streaming.sources import decode_messages, kafka_stream, socket_stream, table_stream, text_stream
 from rill.streaming.windows import FeedWindows, WindowedStream, builtin_windowed_counts, clock_windowed_counts
 from rill.plans import clicks as _clicks_sql
@@ -160,6 +161,16 @@ def url_window_report_stream(spark: SparkSession, data_dir: str, work_dir: str |
     return spark.read.parquet(proc.output_path).drop("batch_id")
 
 
+def hot_pages_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, trigger: dict | None = None,
+                     size_ms: int = 3_600_000, slide_ms: int = 300_000, k: int = 10, delay_ms: int = 1_000,
+                     max_files: int | None = None) -> DataFrame:
+    """The most viewed pages of the past hour, every five minutes of event time; each window is ranked once."""
+    proc = TopPages(work_dir or fresh_dir(spark, "hot-pages"), size_ms, slide_ms, k, delay_ms)
+    sinks.run_to_end(sinks.start(_clicks(spark, data_dir, max_files), f"{proc.work_dir}/checkpoint", sink=proc,
+                                 output_mode="append", trigger=trigger))
+    return spark.read.parquet(proc.output_path).drop("batch_id")
+
+
 def click_lines_window_pv_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                  trigger: dict | None = None, max_files: int | None = None, size_ms: int = 10_000,
                                  offset_ms: int = 1_000, delay_ms: int = 1_000) -> DataFrame:
@@ -309,6 +320,23 @@ STREAM_WORD_COUNT_TRACE_SQL = _words_sql.BOUNDED_WORD_COUNT_TRACE_SQL
 # Only windows closed by the final watermark are emitted by a stream.
 TUMBLING_PV_STREAM_SQL = ("SELECT * FROM (" + _clicks_sql.TUMBLING_PV_PER_USER_SQL + ") "
                           'WHERE window_end - 1 <= (SELECT max("timestamp") - 1001 FROM click_events)')
+HOT_PAGES_STREAM_SQL = """
+WITH seen AS (
+  SELECT url, "timestamp" AS t,
+         max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1001 AS watermark
+  FROM click_events WHERE "timestamp" IS NOT NULL
+), ends AS (
+  SELECT url, watermark, unnest(generate_series((t // 300000 + 1) * 300000, (t // 300000 + 12) * 300000, 300000)) AS e
+  FROM seen WHERE url IS NOT NULL
+), counts AS (
+  SELECT e, url, count(*) AS pv FROM ends
+  WHERE (watermark IS NULL OR e - 1 > watermark) AND e - 1 <= (SELECT max("timestamp") - 1001 FROM click_events)
+  GROUP BY e, url
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY e ORDER BY pv DESC, url) AS "rank" FROM counts
+)
+SELECT e - 3600000 AS window_start, e AS window_end, "rank", url, pv FROM ranked WHERE "rank" <= 10
+"""
 CLICK_FEED_INGEST_SQL = 'SELECT "partition", "offset", value FROM click_lines'
 TABLE_SELECT_WHERE_SQL = "SELECT \"user\", url FROM click_events WHERE \"user\" = 'svc-probe'"
 EVENT_TEXT_EXPORT_SQL = """

@@ -62,3 +62,20 @@ SELECT file, line_no, pos, word,
        row_number() OVER (PARTITION BY word ORDER BY file, line_no, pos) AS n
 FROM tokens
 """
+
+
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten words that set each word file apart from the others."""
+    return words.file_keywords(tables.text_lines(spark, data_dir), k)
+
+
+FILE_KEYWORDS_SQL = "WITH " + _TOKENS_SQL + """, counts AS (
+  SELECT file, word, count(*) AS n FROM tokens WHERE word <> '' GROUP BY file, word
+), scored AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS n_files, (SELECT count(DISTINCT file) FROM text_lines) AS files FROM counts
+), ranked AS (
+  SELECT *, round(n * ln(files / n_files::DOUBLE), 6) AS score FROM scored WHERE n_files < files
+)
+SELECT file, row_number() OVER (PARTITION BY file ORDER BY score DESC, word) AS "rank", word, n, n_files, score
+FROM ranked QUALIFY "rank" <= 10
+"""

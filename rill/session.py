@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "rill", shuffle_partitions: int = 8,
@@ -79,3 +79,10 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder for one run of one job."""
     base = shared_dir(spark)
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, written to the shared folder once and read from there; later steps don't compute them again."""
+    path = fresh_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -40,15 +40,21 @@ def declare_csv_table(spark: SparkSession, name: str, path: str, schema_ddl: str
     return name
 
 
-def declare_csv_view(spark: SparkSession, name: str, path: str, schema_ddl: str) -> str:
+# Options for CSV tables that Spark's own reader reads back: null has a sign of its own, as Spark would take an empty
+# text for the sign of null otherwise.
+TABLE_OPTIONS = {name: value for name, value in CSV_OPTIONS.items() if name != "emptyValue"} | {"nullValue": "\x1a"}
+
+
+def declare_csv_view(spark: SparkSession, name: str, path: str, schema_ddl: str,
+                     csv_options: dict[str, str] = CSV_OPTIONS) -> str:
     """Registers a folder of headerless CSV files as a temporary view ``name`` that
     SQL can read and ``INSERT INTO``, without adding anything to the catalog.
 
     The folder is created (by an empty append through Spark) if it does not
     exist yet. Returns the name.
     """
-    spark.createDataFrame([], schema_ddl).write.mode("append").options(**CSV_OPTIONS).csv(path)
-    options = ", ".join(f"'{k}' '{_escape(v)}'" for k, v in {**CSV_OPTIONS, "path": path}.items())
+    spark.createDataFrame([], schema_ddl).write.mode("append").options(**csv_options).csv(path)
+    options = ", ".join(f"'{k}' '{_escape(v)}'" for k, v in {**csv_options, "path": path}.items())
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_identifier(name)} ({schema_ddl}) USING csv OPTIONS ({options})")
     return name
 

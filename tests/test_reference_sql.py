@@ -7,7 +7,7 @@ import pytest
 
 import compare
 from conftest import data_dir
-from rill.plans import cdc, clicks, custom, feed, pairs, streams, visits, words
+from rill.plans import cdc, clicks, custom, feed, pairs, streams, visitors, visits, words
 
 JOBS = [
     (clicks, ["map_user", "prefixed_urls", "filter_user", "flatmap_rewrite_users", "key_by_user",
@@ -18,14 +18,16 @@ JOBS = [
               "proctime_url_report"]),
     (pairs, ["running_sum_per_key", "running_min_per_key", "running_total", "count_window_sum", "running_sum_latest",
              "running_min_latest", "running_total_latest"]),
-    (words, ["tokenize_lines", "batch_word_count", "bounded_word_count_trace"]),
+    (words, ["tokenize_lines", "batch_word_count", "bounded_word_count_trace", "file_keywords"]),
+    (visitors, ["user_sessions", "clean_clicks", "page_flow"]),
     (feed, ["parse_click_lines", "bad_click_lines", "click_lines_window_pv"]),
-    (visits, ["visit_csv_load", "bad_visit_lines", "csv_filter_copy"]),
+    (visits, ["visit_csv_load", "bad_visit_lines", "csv_filter_copy", "visit_sql_report"]),
     (cdc, ["cdc_parse_feed", "cdc_bad_envelopes", "cdc_table_filter", "cdc_initial_start", "cdc_latest_start", "cdc_current_state",
-           "cdc_server_time", "cdc_add_tables", "cdc_apply_stream"]),
+           "cdc_server_time", "cdc_add_tables", "cdc_apply_stream", "cdc_row_history", "cdc_gap_audit", "order_account_as_of",
+           "account_overview"]),
     (streams, ["running_sum_latest", "running_min_latest", "running_total_latest", "running_pv_latest",
                "top_user_latest", "stream_word_count", "stream_word_count_trace", "tumbling_pv_stream",
-               "click_feed_ingest", "table_select_where", "event_text_export"]),
+               "click_feed_ingest", "table_select_where", "event_text_export", "hot_pages_stream"]),
     (custom, ["custom_row_function", "custom_reduce_pv", "custom_avg_pv"]),
 ]
 CASES = [(m, n) for m, names in JOBS for n in names]
