@@ -234,7 +234,8 @@ def click_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
     With ``bootstrap_servers`` the messages come from a Kafka ``topic`` read by
     consumer group ``group_id``, starting at ``starting`` ('latest' or
     'earliest') when the checkpoint holds no progress; without it the
-    ``click_lines`` table folder stands in for the topic. Progress lives in the
+    ``click_lines`` table folder stands in for the topic. Its files of before the
+    first run are then passed over with 'latest'. Progress lives in the
     checkpoint, so a rerun with the same ``work_dir`` resumes after the last
     landed message.
     """
@@ -243,10 +244,13 @@ def click_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
         landed = kafka_stream(spark, bootstrap_servers, topic, group_id, starting)
     else:
         landed = decode_messages(table_stream(spark, data_dir, "click_lines", schemas.CLICK_LINE))
+        if starting == "latest" and sinks.is_new(spark, f"{work}/landed"):
+            sinks.run_to_end(sinks.start(landed.where(F.lit(False)), f"{work}/checkpoint", output_mode="append",
+                                         fmt="parquet", path=f"{work}/landed"))
     query = sinks.start(landed, f"{work}/checkpoint", output_mode="append", trigger=trigger, fmt="parquet",
                         path=f"{work}/landed")
     sinks.run_to_end(query)
-    return spark.read.parquet(f"{work}/landed")
+    return spark.read.schema(landed.schema).parquet(f"{work}/landed")
 
 
 def user_urls_by_sql(spark: SparkSession, clicks: DataFrame, user: str, view: str = "clicks") -> DataFrame:

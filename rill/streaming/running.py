@@ -21,6 +21,7 @@ from rill.operators.prefix import Measure, order_blocks, prefix_aggregate
 from rill.operators.running import running_aggregate
 from rill.streaming import sinks
 from rill.streaming.order import check_order
+from rill.streaming.totals import Totals
 
 
 def keyed_aggregate(stream: DataFrame, key: str | None, value: Column, kind: str, out: str) -> DataFrame:
@@ -75,9 +76,9 @@ class RunningTrace:
     aggregate of its key (or of the whole stream), as a keyed stream reduce does.
 
     Each micro-batch is scanned in arrival (seq) order with the block
-    decomposition of the batch jobs and seeded with the values of earlier
-    batches, kept as a versioned table with one row per key (one row in all
-    for an unkeyed aggregate). With ``leader`` the output is the running most
+    decomposition of the batch jobs and seeded with the totals of earlier
+    batches, of which each batch writes only its own keys (see
+    ``rill.streaming.totals``). With ``leader`` the output is the running most
     active key (ties to the newer row), seeded with the leader of earlier
     batches. Output and state are written under the batch id with overwrite, so
     a replayed batch replaces its own attempt. A batch that
@@ -130,19 +131,18 @@ class RunningTrace:
         rows = batch.persist()
         try:
             check_order(rows, ["seq"], self.work_dir, batch_id)
-            prev = spark.read.parquet(f"{self._state(batch_id - 1)}/values") if batch_id > 0 else None
+            own = rows.groupBy(*keys).agg(_AGG[self.kind](value).cast("long").alias("__v"))
+            totals = Totals(spark, f"{self.work_dir}/totals", keys, [_MERGE[self.kind]("__v").cast("long").alias("__v")])
+            prev = totals.before(batch_id, own)
             scanned = running_aggregate(rows, self.key, value, self.kind, "__in")
             seeded = self._seed(scanned, prev)
             traced = seeded.withColumn(self.out, _combine(self.kind, F.col("__in"), F.col("__v"))).drop("__in", "__v")
-            totals = rows.groupBy(*keys).agg(_AGG[self.kind](value).cast("long").alias("__v"))
-            values = totals if prev is None else prev.unionByName(totals).groupBy(*keys).agg(
-                _MERGE[self.kind]("__v").cast("long").alias("__v"))
             if self.leader:
                 traced = self._leader(traced, batch_id).persist()
                 top = traced.agg(F.max(F.struct("pv", "seq", F.col(self.key).alias("k"))).alias("t")).select("t.*")
                 top.write.mode("overwrite").parquet(f"{self._state(batch_id)}/leader")
             traced.write.mode("overwrite").parquet(f"{self.output_path}/batch_id={batch_id}")
-            values.write.mode("overwrite").parquet(f"{self._state(batch_id)}/values")
+            totals.add(batch_id, own)
             traced.unpersist()
         finally:
             rows.unpersist()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,6 +63,15 @@ def watch_to_end(query: StreamingQuery) -> list[StreamingQueryProgress]:
     return list(reports.values())
 
 
+def is_new(spark: SparkSession, path: str) -> bool:
+    """Whether no stream has written to a folder yet."""
+    try:
+        spark.read.text(path)
+    except AnalysisException:
+        return True
+    return False
+
+
 def changelog(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that lands each batch under ``path/batch_id=N``."""
 

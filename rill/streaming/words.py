@@ -4,7 +4,7 @@
 mode). ``RunningWordCounts`` emits one row per incoming token with its
 word's running count: each micro-batch is numbered with the same prefix scan
 as the bounded trace, seeded with the counts of earlier batches, which are
-kept as a versioned table (one row per word) under the job's folder.
+kept under the job's folder.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rill.operators.words import LINES_PER_BLOCK, running_word_counts, tokenize
 from rill.streaming.order import check_order
+from rill.streaming.totals import Totals
 
 TRACE_SCHEMA = "file string, line_no int, pos int, word string, n long"
 
@@ -62,9 +63,9 @@ def word_count_trace(lines: DataFrame) -> DataFrame:
 class RunningWordCounts:
     """A ``foreachBatch`` function emitting per-token running word counts.
 
-    Output rows go to ``<work_dir>/tokens/batch_id=N`` and the word counts
-    after batch N to ``<work_dir>/counts/v=N``, both with overwrite, so a
-    batch that Spark replays replaces its own attempt. Lines of a file must
+    Output rows go to ``<work_dir>/tokens/batch_id=N`` and the counts of the
+    batch's words to ``<work_dir>/counts`` (see ``rill.streaming.totals``), both
+    with overwrite, so a batch that Spark replays replaces its own attempt. Lines of a file must
     arrive in line order and files in path order; a batch that starts before the
     end of an earlier one raises an error.
     """
@@ -82,14 +83,12 @@ class RunningWordCounts:
         check_order(batch, ["file", "line_no"], self.work_dir, batch_id)
         tokens = tokenize(batch.select("file", "line_no", "value"))
         numbered = running_word_counts(tokens, self.lines_per_block)
-        if batch_id > 0:
-            before = spark.read.parquet(f"{self.work_dir}/counts/v={batch_id - 1}")
+        counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        totals = Totals(spark, f"{self.work_dir}/counts", ["word"], [F.sum("n").alias("n")])
+        before = totals.before(batch_id, counts)
+        if before is not None:
             numbered = numbered.join(before.withColumnRenamed("n", "__seen"), "word", "left").select(
                 "file", "line_no", "pos", "word", (F.col("n") + F.coalesce(F.col("__seen"), F.lit(0))).alias("n"))
-            counts = before.unionByName(tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-            counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
-        else:
-            counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
         numbered.select("file", "line_no", "pos", "word", "n").write.mode("overwrite").parquet(
             f"{self.output_path}/batch_id={batch_id}")
-        counts.write.mode("overwrite").parquet(f"{self.work_dir}/counts/v={batch_id}")
+        totals.add(batch_id, counts)

@@ -106,3 +106,36 @@ def test_running_word_counts_equal_batch_trace(spark, lines, cuts, retry):
     want = Counter(norm(r) for r in expected.select(*cols).collect())
     got = Counter(norm(r) for r in spark.read.parquet(proc.output_path).select(*cols).collect())
     assert got == want
+
+
+def test_totals_are_written_for_the_keys_of_the_batch(spark):
+    """Each folder holds the keys of the batches it takes in, and a few folders hold all batches before any."""
+    from pyspark.sql import functions as F
+    from rill.streaming.totals import Totals, folders_before
+
+    path = tempfile.mkdtemp(prefix="run-totals-")
+    totals = Totals(spark, path, ["key"], [F.sum("n").alias("n")])
+    batches = [[(f"k{i}", 1), ("all", 2), (None, i)] for i in range(11)]
+    for i, rows in enumerate(batches):
+        own = spark.createDataFrame(rows, "key string, n long")
+        for _ in range(1 + i % 2):  # some batches are replayed
+            before = totals.before(i, own)
+            found = {r.key: r.n for r in before.collect()} if before is not None else {}
+            assert found == ({"all": 2 * i, None: sum(range(i))} if i else {})
+            totals.add(i, own)
+        assert len(folders_before(i)) <= 4
+    sizes = [spark.read.parquet(f"{path}/v={i}").count() for i in range(11)]
+    assert sizes == [3, 4, 3, 6, 3, 4, 3, 10, 3, 4, 3]
+
+
+def test_latest_start_lands_only_what_arrives_later(spark, scratch):
+    from conftest import data_dir
+    from rill.plans import streams
+    from test_streams import stage
+
+    job = lambda: streams.click_feed_ingest(spark, f"{scratch}/in", work_dir=f"{scratch}/work", starting="latest")
+    stage("click_lines", data_dir("sf0.001"), f"{scratch}/in", 3, ["arrival"], upto=2)
+    assert job().count() == 0
+    stage("click_lines", data_dir("sf0.001"), f"{scratch}/in", 3, ["arrival"], start=2)
+    last = spark.read.parquet(f"{scratch}/in/click_lines.parquet/part-002.parquet")
+    assert job().count() == last.count()
