@@ -5,9 +5,11 @@ a fixed length. Sorting all suffixes would take many times the size of the
 texts, so they are sorted bucket by bucket, and only where it can matter:
 
 1. Documents are gathered into blocks of a few megabytes. A suffix belongs to
-   the bucket of the least 16-byte string (by hash) within its length; equal
+   the bucket of the least 24-byte string (by hash) within its length; equal
    suffixes share it, and neighbours mostly do, so a bucket holds short runs.
-2. The buckets that occur in several documents are found from their hashes.
+2. The buckets that occur in several documents are found from their hashes. Those
+   that very many blocks have, such as the ends of a common phrase, would outgrow a
+   task. They are split: each suffix gets a bucket of its own.
 3. Only runs of those buckets travel, as text, each distinct run of a block once
    and with the smallest document id that has it. One suffix bucket is sorted at
    a time. Suffixes that tie at both ends are told apart by ranks of a
@@ -36,7 +38,8 @@ from rill.llm.token_store import mix
 MIN_LENGTH = 50
 BLOCK_BYTES = 8 << 20
 BUCKET_SUFFIXES = 500_000
-GRAM = 16
+SPLIT_BLOCKS = 512  # a bucket of more blocks than this is split
+GRAM = 24
 PERIOD, COVER = 16, (0, 1, 2, 5, 8)  # every difference modulo 16 lies between two members
 NO_ID = np.iinfo(np.int64).max
 _STEP = 1 << 20
@@ -48,9 +51,10 @@ def _words(data: np.ndarray) -> np.ndarray:
 
 
 def _least_grams(data: np.ndarray, length: int) -> np.ndarray:
-    """For each window of ``length`` bytes the least hash of a 16-byte string in it."""
+    """For each window of ``length`` bytes the least hash of a 24-byte string in it."""
     words = _words(data)
-    least = words[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    least = words[:-16] * np.uint64(0x9E3779B97F4A7C15) ^ words[8:-8] * np.uint64(0xC2B2AE3D27D4EB4F)
+    least = (least ^ least >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93) ^ words[16:]
     least ^= least >> np.uint64(29)
     least *= np.uint64(0xBF58476D1CE4E5B9)
     least ^= least >> np.uint64(32)
@@ -108,6 +112,20 @@ class Block:
         doc = np.searchsorted(self.ends, start, side="right")
         inside = start + length <= self.ends[np.minimum(doc, len(self.ends) - 1)] if len(start) else start > 0
         self.start, self.bucket, self.count, self.doc = start[inside], bucket[inside], count[inside], doc[inside]
+        self.split_up = np.zeros(len(self.start), bool)
+
+    def split(self, keys: np.ndarray, parts: int) -> None:
+        """Cuts the runs of some buckets into single windows, each with a bucket of its own."""
+        some = np.isin(_key(self.bucket, parts), keys)
+        if not some.any():
+            return
+        each = np.where(some, self.count, 1)
+        of = np.repeat(np.arange(len(each)), each)
+        offset = np.arange(len(of)) - np.repeat(np.cumsum(each) - each, each)
+        self.start, self.doc, self.split_up = self.start[of] + offset, self.doc[of], some[of]
+        self.count = np.where(self.split_up, 1, self.count[of])
+        own = _run_hashes(_words(np.frombuffer(self.raw, np.uint8)), self.start, self.count, self.length)
+        self.bucket = np.where(self.split_up, own, self.bucket[of])
 
     def same_runs(self) -> np.ndarray:
         """For each run the first run of the block with the same text; ids ascend, so it has the smallest id."""
@@ -130,6 +148,11 @@ def _part(bucket: np.ndarray, parts: int) -> np.ndarray:
     return (bucket >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
 
 
+def _key(bucket: np.ndarray, parts: int) -> np.ndarray:
+    """A bucket as its part and the five bytes that are told about it."""
+    return _part(bucket, parts) << np.uint64(40) | bucket & np.uint64((1 << 40) - 1)
+
+
 def _short(bucket: np.ndarray) -> bytes:
     """Five bytes of each hash; with the part that they go to, they tell buckets apart well enough to look closer."""
     return bucket.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
@@ -157,13 +180,13 @@ def _announce(table: pa.Table, length: int, parts: int) -> pa.Table:
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Those buckets of each block that another block has too."""
+    """Those buckets of each block that another block has too, and those that very many have."""
     lists = [_long(x) for x in table.column("buckets").to_pylist()]
     _, of, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    common = np.split(counts[of] > 1, np.cumsum([len(x) for x in lists])[:-1])
-    kept = [x[some] for x, some in zip(lists, common, strict=True)]
+    found = np.split(counts[of], np.cumsum([len(x) for x in lists])[:-1])
+    kept, wide = ([_short(x[n > least]) for x, n in zip(lists, found, strict=True)] for least in (1, SPLIT_BLOCKS))
     return pa.table({"block": table.column("block"), "part": table.column("part"),
-                     "buckets": pa.array([_short(x) for x in kept], pa.binary())}).filter(
+                     "buckets": pa.array(kept, pa.binary()), "wide": pa.array(wide, pa.binary())}).filter(
         pa.array([len(x) > 0 for x in kept]))
 
 
@@ -171,30 +194,32 @@ _RUNS = ("texts", "counts", "owners", "runs", "buckets")
 
 
 def _send_runs(table: pa.Table, shared: pa.Table, length: int, parts: int) -> pa.Table:
-    """The texts of a block's runs in shared buckets, each once, by part."""
-    names = ["part", "block", *_RUNS]
-    types = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
+    """The texts of a block's runs in shared buckets, each once, by part; and, on their way back, its split buckets."""
+    names = ["part", "block", *_RUNS, "split"]
+    types = [pa.int64(), pa.int64(), *[pa.binary()] * 6]
     rows: list[tuple] = []
     if table.num_rows:
         block = Block(table, length)
-        with_part = lambda part, low: (np.uint64(part) << np.uint64(40)) | low
-        common = np.concatenate([np.empty(0, np.uint64), *(
-            with_part(part, _long(x)) for part, x in
-            zip(shared.column("part").to_pylist(), shared.column("buckets").to_pylist(), strict=True))])
+        keys = lambda name: np.concatenate([np.empty(0, np.uint64), *(
+            np.uint64(part) << np.uint64(40) | _long(x) for part, x in
+            zip(shared.column("part").to_pylist(), shared.column(name).to_pylist(), strict=True))])
+        wide = keys("wide")
+        block.split(wide, parts)
         part = _part(block.bucket, parts)
-        mine = (part << np.uint64(40)) | (block.bucket & np.uint64((1 << 40) - 1))
-        chosen = np.flatnonzero((block.same_runs() == np.arange(len(part)))
-                                & (np.isin(mine, common) | block.in_several()))
+        sent = np.isin(_key(block.bucket, parts), keys("buckets")) | block.in_several() | block.split_up
+        chosen = np.flatnonzero((block.same_runs() == np.arange(len(part))) & sent)
         chosen = chosen[np.argsort(part[chosen], kind="stable")]
         number = table.column("block")[0].as_py()
+        if len(wide):
+            rows.append((number % parts, number, *[b""] * 5, wide.astype("<u8").tobytes()))
         for to, span in _spans(part[chosen]):
             runs = chosen[span]
             start, count = block.start[runs], block.count[runs]
             texts = [block.raw[a:b] for a, b in zip(start.tolist(), (start + count + length - 1).tolist(), strict=True)]
             rows.append((to, number, b"".join(texts), count.astype("<u2").tobytes(),
                          block.ids[block.doc[runs]].astype("<i8").tobytes(), runs.astype("<u4").tobytes(),
-                         block.bucket[runs].astype("<u4").tobytes()))
-    columns = list(zip(*rows, strict=True)) or [()] * 7
+                         block.bucket[runs].astype("<u4").tobytes(), b""))
+    columns = list(zip(*rows, strict=True)) or [()] * 8
     return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
 
@@ -285,10 +310,11 @@ def _sort_buckets(table: pa.Table, length: int) -> pa.Table:
     order = np.argsort(to_row, kind="stable")
     spans = list(_spans(to_row[order]))
     blocks = table.column("block").to_pylist()
-    packed = [[v[order][span].astype("<i8").tobytes() for v in values] for _, span in spans]
-    return pa.table({"block": pa.array([blocks[i] for i, _ in spans], pa.int64()),
-                     **{name: pa.array([x[i] for x in packed], pa.binary())
-                        for i, name in enumerate(("run", "at", "n", "owner"))}})
+    packed = [(blocks[i], *[v[order][span].astype("<i8").tobytes() for v in values], b"") for i, span in spans]
+    packed += [(block, *[b""] * 4, split) for block, split in zip(blocks, table.column("split").to_pylist(), strict=True)
+               if split]
+    return pa.table({name: pa.array([x[i] for x in packed], pa.binary() if i else pa.int64())
+                     for i, name in enumerate(("block", "run", "at", "n", "owner", "split"))})
 
 
 def _covered(block: Block, replies: pa.Table) -> np.ndarray:
@@ -308,8 +334,9 @@ def _covered(block: Block, replies: pa.Table) -> np.ndarray:
     return np.cumsum(change, dtype=np.int32)[:-1] > 0
 
 
-def _cut(table: pa.Table, replies: pa.Table, length: int, as_text: bool) -> pa.Table:
+def _cut(table: pa.Table, replies: pa.Table, length: int, parts: int, as_text: bool) -> pa.Table:
     block = Block(table, length)
+    block.split(np.frombuffer(b"".join(replies.column("split").to_pylist()), "<u8"), parts)
     gone, data = _covered(block, replies), np.frombuffer(block.raw, np.uint8)
     kept, removed, spans = [], [], []
     for a, b in zip(block.begins.tolist(), block.ends.tolist(), strict=True):
@@ -338,15 +365,15 @@ def _deduplicate(docs: DataFrame, rest: F.Column, id_col: str, text_col: str, le
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(n)))
     blocks = rows.groupBy("block")
     announced = blocks.applyInArrow(lambda t: _announce(t, length, n), "part long, block long, buckets binary")
-    shared = announced.groupBy("part").applyInArrow(_shared, "block long, part long, buckets binary")
+    shared = announced.groupBy("part").applyInArrow(_shared, "block long, part long, buckets binary, wide binary")
     runs = blocks.cogroup(shared.groupBy("block")).applyInArrow(
         lambda t, s: _send_runs(t, s, length, n),
-        "part long, block long, " + ", ".join(f"{name} binary" for name in _RUNS))
+        "part long, block long, " + ", ".join(f"{name} binary" for name in (*_RUNS, "split")))
     replies = runs.groupBy("part").applyInArrow(
-        lambda t: _sort_buckets(t, length), "block long, run binary, at binary, n binary, owner binary")
+        lambda t: _sort_buckets(t, length), "block long, run binary, at binary, n binary, owner binary, split binary")
     kind = rows.schema["rest"].dataType.simpleString()
     return blocks.cogroup(replies.groupBy("block")).applyInArrow(
-        lambda t, r: _cut(t, r, length, as_text),
+        lambda t, r: _cut(t, r, length, n, as_text),
         f"rest {kind}, " + ("text string" if as_text else
                             "n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
 

@@ -4,7 +4,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from pyspark import cloudpickle
 
 from rill.llm import components, simhash, suffix_dedup, vector_dedup
 
@@ -76,9 +79,14 @@ def brute_removed(docs, length):
     return out
 
 
-@pytest.mark.parametrize("length", [32, 50])
-def test_repeated_passages_equal_brute_force(spark, length, monkeypatch):
+@pytest.mark.parametrize("length,split_blocks", [(32, 512), (50, 512), (32, 2), (50, 1)])
+def test_repeated_passages_equal_brute_force(spark, length, split_blocks, monkeypatch, request):
+    """With few blocks to a bucket, shared buckets are split into single suffixes."""
     monkeypatch.setattr(suffix_dedup, "BUCKET_SUFFIXES", 50)
+    monkeypatch.setattr(suffix_dedup, "ship", lambda spark: None)
+    cloudpickle.register_pickle_by_value(suffix_dedup)  # so that the workers see these settings too
+    request.addfinalizer(lambda: cloudpickle.unregister_pickle_by_value(suffix_dedup))
+    monkeypatch.setattr(suffix_dedup, "SPLIT_BLOCKS", split_blocks)
     rng = random.Random(length)
     letters = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
     shared = [letters(n) for n in (31, 49, 50, 90, 300)]
@@ -97,6 +105,26 @@ def test_repeated_passages_equal_brute_force(spark, length, monkeypatch):
     assert cut.columns == docs.columns and cut.count() == docs.count()
 
 
+@pytest.mark.parametrize("split_blocks,most", [(1000, 200), (4, 1)])
+def test_a_common_phrase_fills_no_bucket(monkeypatch, split_blocks, most):
+    """Every document has the same 40 bytes between others of its own, so each makes runs with the phrase's bucket."""
+    monkeypatch.setattr(suffix_dedup, "SPLIT_BLOCKS", split_blocks)
+    rng, parts = random.Random(1), 3
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n)).encode()
+    blocks = [pa.table({"block": [b] * 20, "key": [20 * b + i for i in range(20)],
+                        "text": [letters(60) + b"a phrase that every document has got in" + letters(60) for _ in range(20)]})
+              for b in range(10)]
+    told = pa.concat_tables([suffix_dedup._announce(block, 50, parts) for block in blocks])
+    shared = pa.concat_tables([suffix_dedup._shared(told.filter(pc.equal(told["part"], part))) for part in range(parts)])
+    buckets = {}
+    for number, block in enumerate(blocks):
+        runs = suffix_dedup._send_runs(block, shared.filter(pc.equal(shared["block"], number)), 50, parts)
+        for packed in runs.column("buckets").to_pylist():
+            for bucket in np.frombuffer(packed, "<u4").tolist():
+                buckets[bucket] = buckets.get(bucket, 0) + 1
+    assert max(buckets.values()) == most if most == 1 else max(buckets.values()) >= most
+
+
 def test_a_cover_sample_resolves_ties():
     differences = {(a - b) % suffix_dedup.PERIOD for a in suffix_dedup.COVER for b in suffix_dedup.COVER}
     assert differences == set(range(suffix_dedup.PERIOD))
