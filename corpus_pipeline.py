@@ -27,7 +27,8 @@ def _with_length(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that a classifier, learned from the labelled ones, rejects."""
     weights = quality_model.train(docs, read_table(spark, data_dir, "labels"))
-    return quality_model.add_scores(docs, weights, name="_score").where(F.col("_score") >= REJECT_BELOW).drop("_score")
+    score = "score" + "_" * max(map(len, docs.columns))  # no column has this name
+    return quality_model.add_scores(docs, weights, name=score).where(F.col(score) >= REJECT_BELOW).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

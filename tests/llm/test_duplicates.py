@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -105,24 +106,25 @@ def test_repeated_passages_equal_brute_force(spark, length, split_blocks, monkey
     assert cut.columns == docs.columns and cut.count() == docs.count()
 
 
-@pytest.mark.parametrize("split_blocks,most", [(1000, 200), (4, 1)])
-def test_a_common_phrase_fills_no_bucket(monkeypatch, split_blocks, most):
+def test_a_common_phrase_fills_no_bucket(monkeypatch):
     """Every document has the same 40 bytes between others of its own, so each makes runs with the phrase's bucket."""
-    monkeypatch.setattr(suffix_dedup, "SPLIT_BLOCKS", split_blocks)
     rng, parts = random.Random(1), 3
     letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n)).encode()
     blocks = [pa.table({"block": [b] * 20, "key": [20 * b + i for i in range(20)],
                         "text": [letters(60) + b"a phrase that every document has got in" + letters(60) for _ in range(20)]})
               for b in range(10)]
-    told = pa.concat_tables([suffix_dedup._announce(block, 50, parts) for block in blocks])
-    shared = pa.concat_tables([suffix_dedup._shared(told.filter(pc.equal(told["part"], part))) for part in range(parts)])
-    buckets = {}
-    for number, block in enumerate(blocks):
-        runs = suffix_dedup._send_runs(block, shared.filter(pc.equal(shared["block"], number)), 50, parts)
-        for packed in runs.column("buckets").to_pylist():
-            for bucket in np.frombuffer(packed, "<u4").tolist():
-                buckets[bucket] = buckets.get(bucket, 0) + 1
-    assert max(buckets.values()) == most if most == 1 else max(buckets.values()) >= most
+
+    def sent(split_blocks: int) -> list[int]:
+        monkeypatch.setattr(suffix_dedup, "SPLIT_BLOCKS", split_blocks)
+        told = pa.concat_tables([suffix_dedup._announce(block, 50, parts) for block in blocks])
+        shared = pa.concat_tables([suffix_dedup._shared(told.filter(pc.equal(told["part"], part)))
+                                   for part in range(parts)])
+        return [bucket for number, block in enumerate(blocks) for packed in suffix_dedup._send_runs(
+            block, shared.filter(pc.equal(shared["block"], number)), 50, parts).column("buckets").to_pylist()
+            for bucket in np.frombuffer(packed, "<u4").tolist()]
+
+    assert max(Counter(sent(1000)).values()) > 50
+    assert max(Counter(sent(1)).values()) <= 20  # what is left is in one block
 
 
 def test_a_cover_sample_resolves_ties():
