@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from rill import schemas
 from rill.functions.clicks import format_event
+from rill.operators.prefix import ROWS_PER_BLOCK
 from rill.session import fresh_dir
 from rill.streaming import running as srunning
 from rill.streaming import sinks
 from rill.streaming import words as swords
+from rill.streaming.carts import AbandonedCarts
 from rill.streaming.ranking import TopPages
 from rill.streaming.sources import decode_messages, kafka_stream, socket_stream, table_stream, text_stream
 from rill.streaming.windows import FeedWindows, WindowedStream, builtin_windowed_counts, clock_windowed_counts
@@ -171,6 +173,19 @@ def hot_pages_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
     return spark.read.parquet(proc.output_path).drop("batch_id")
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str, work_dir: str | None = None, trigger: dict | None = None,
+                    cart: str = "/cart", checkout: str = "/checkout", wait_ms: int = 1_800_000, delay_ms: int = 1_000,
+                    max_files: int | None = None, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Visitors who open the cart and neither come back to it nor check out within half an hour.
+
+    Each is reported once, when the watermark has reached the deadline.
+    """
+    proc = AbandonedCarts(work_dir or fresh_dir(spark, "carts"), cart, checkout, wait_ms, delay_ms, rows_per_block)
+    sinks.run_to_end(sinks.start(_clicks(spark, data_dir, max_files), f"{proc.work_dir}/checkpoint", sink=proc,
+                                 output_mode="append", trigger=trigger))
+    return spark.read.parquet(proc.output_path).drop("batch_id")
+
+
 def click_lines_window_pv_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                  trigger: dict | None = None, max_files: int | None = None, size_ms: int = 10_000,
                                  offset_ms: int = 1_000, delay_ms: int = 1_000) -> DataFrame:
@@ -341,6 +356,23 @@ WITH seen AS (
 )
 SELECT e - 3600000 AS window_start, e AS window_end, "rank", url, pv FROM ranked WHERE "rank" <= 10
 """
+ABANDONED_CARTS_SQL = """
+WITH seen AS (
+  SELECT "user", url, seq, "timestamp" AS t, coalesce(
+         max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1001,
+         -4000000000000000000) AS watermark
+  FROM click_events WHERE "timestamp" IS NOT NULL
+), steps AS (
+  SELECT "user", url, seq, t, min(watermark) AS watermark FROM seen
+  WHERE "user" IS NOT NULL AND url IN ('/cart', '/checkout') GROUP BY ALL
+)
+SELECT "user", t AS cart_time, t + 1800000 AS deadline FROM steps c
+WHERE url = '/cart' AND watermark < t + 1800000 AND t + 1800000 <= (SELECT max("timestamp") - 1001 FROM click_events)
+  AND NOT EXISTS (
+    SELECT 1 FROM steps s
+    WHERE s."user" = c."user" AND (s.t > c.t OR (s.t = c.t AND s.seq > c.seq))
+      AND s.t <= c.t + 1800000 AND s.watermark < c.t + 1800000)
+"""
 CLICK_FEED_INGEST_SQL = 'SELECT "partition", "offset", value FROM click_lines'
 TABLE_SELECT_WHERE_SQL = "SELECT \"user\", url FROM click_events WHERE \"user\" = 'svc-probe'"
 EVENT_TEXT_EXPORT_SQL = """

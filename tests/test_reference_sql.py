@@ -27,7 +27,8 @@ JOBS = [
            "account_overview"]),
     (streams, ["running_sum_latest", "running_min_latest", "running_total_latest", "running_pv_latest",
                "top_user_latest", "stream_word_count", "stream_word_count_trace", "tumbling_pv_stream",
-               "click_feed_ingest", "table_select_where", "event_text_export", "hot_pages_stream"]),
+               "click_feed_ingest", "table_select_where", "event_text_export", "hot_pages_stream",
+               "abandoned_carts"]),
     (custom, ["custom_row_function", "custom_reduce_pv", "custom_avg_pv"]),
 ]
 CASES = [(m, n) for m, names in JOBS for n in names]

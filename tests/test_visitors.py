@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
+from pathlib import Path
 
 import compare
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
 from rill.operators import reach, sessions
@@ -12,6 +16,8 @@ from rill.plans import streams, visitors
 from test_streams import stage
 
 CLICK = "seq long, user string, url string, timestamp long, proc_time timestamp"
+CLICK_FIELDS = pa.schema([("seq", pa.int64()), ("user", pa.string()), ("url", pa.string()), ("timestamp", pa.int64()),
+                          ("proc_time", pa.timestamp("us", "UTC"))])
 
 
 @pytest.mark.parametrize("rows_per_block", [7, 60, 100_000])
@@ -75,3 +81,37 @@ def test_page_ranking_over_several_batches_and_a_restart(spark, scratch):
         found = streams.hot_pages_stream(spark, f"{scratch}/in", work_dir=f"{scratch}/work", max_files=1)
     missing, extra, _, _ = compare.diff(found, compare.duck(d), streams.HOT_PAGES_STREAM_SQL)
     assert not missing and not extra
+
+
+@pytest.mark.parametrize("rows_per_block", [5, 100_000])
+def test_abandoned_carts_over_several_batches_and_a_restart(spark, scratch, rows_per_block):
+    """Short waits and few users, so that carts, returns and late clicks meet; compared with the rule written out."""
+    rng = random.Random(rows_per_block)
+    rows = [(seq, rng.choice(["a", "a", "b", None]), rng.choice(["/cart", "/cart", "/checkout", "/", None]),
+             rng.choice([None, *[seq * 10 + rng.randrange(-120, 40)] * 9]), None) for seq in range(300)]
+    rows += rng.sample(rows, 20)  # copies
+    rows.sort(key=lambda r: r[0])
+    wait, delay, newest, steps = 60, 15, None, {}
+    for seq, user, url, t, _ in rows:
+        if t is None:
+            continue
+        if user and url in ("/cart", "/checkout"):
+            steps.setdefault((user, t, seq, url), -10**9 if newest is None else newest - delay - 1)
+        newest = t if newest is None else max(newest, t)
+    expected = sorted(
+        (user, t, t + wait) for (user, t, seq, url), came in steps.items()
+        if url == "/cart" and came < t + wait <= newest - delay - 1 and not any(
+            u == user and (t, seq) < (t2, s2) and t2 <= t + wait and c2 < t + wait
+            for (u, t2, s2, _), c2 in steps.items()))
+    assert expected
+    folder = Path(scratch, "in", "click_events.parquet")
+    folder.mkdir(parents=True)
+    for part, (start, stop) in enumerate([(0, 1), (1, 90), (90, 91), (91, 220), (220, 320)]):
+        table = pa.Table.from_pylist([dict(zip(CLICK_FIELDS.names, row)) for row in rows[start:stop]], CLICK_FIELDS)
+        path = folder / f"{part}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (part + 1, part + 1))
+        if part in (2, 4):
+            found = streams.abandoned_carts(spark, f"{scratch}/in", work_dir=f"{scratch}/work", wait_ms=wait,
+                                            delay_ms=delay, max_files=1, rows_per_block=rows_per_block)
+    assert sorted(tuple(r) for r in found.collect()) == expected
