@@ -17,6 +17,7 @@ from rill import schemas
 from rill.functions.clicks import format_event
 from rill.operators.prefix import ROWS_PER_BLOCK
 from rill.session import fresh_dir
+from rill.sinks.rolling import write_rolling_text
 from rill.streaming import running as srunning
 from rill.streaming import sinks
 from rill.streaming import words as swords
@@ -295,29 +296,24 @@ def table_select_where(spark: SparkSession, data_dir: str, user: str = "svc-prob
 # ------------------------------------------------------------------- export
 
 def event_text_export(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                      trigger: dict | None = None, max_records_per_file: int = 1_000_000,
+                      trigger: dict | None = None, max_seconds: float = 1.0, max_bytes: int = 1 << 30,
                       writers: int | None = None) -> DataFrame:
-    """Every click as an ``Event{...}`` text line in hourly bucket folders.
-
-    Buckets are the UTC hour of proc_time (``bucket=yyyy-MM-dd--HH``). Files are
-    committed by the stream's file sink, so a restart neither loses nor doubles
-    lines; a file closes at the end of each micro-batch (run with a 1 s
-    processing-time trigger to roll every second) or at the record cap.
-    ``writers`` fixes the number of writing tasks (so of files per micro-batch
-    and hour), spreading the rows evenly over them.
+    """Every click as an ``Event{...}`` text line, in folders by the UTC hour of proc_time (``yyyy-MM-dd--HH``).
+
+    Files roll after ``max_seconds`` or ``max_bytes``; a restart neither loses nor
+    doubles lines. ``writers`` fixes the number of writing tasks, spreading the rows
+    evenly over them.
     """
     work = work_dir or fresh_dir(spark, "event-text")
     utc_wall_clock = F.convert_timezone(None, F.lit("UTC"), F.col("proc_time"))
     lines = _clicks(spark, data_dir).select(
-        format_event(F.col("user"), F.col("url"), F.col("timestamp")).alias("value"),
-        F.date_format(utc_wall_clock, "yyyy-MM-dd--HH").alias("bucket"))
+        F.date_format(utc_wall_clock, "yyyy-MM-dd--HH").alias("folder"),
+        format_event(F.col("user"), F.col("url"), F.col("timestamp")).alias("line"))
     if writers:
         lines = lines.repartition(writers)
-    query = sinks.start(lines, f"{work}/checkpoint", output_mode="append", trigger=trigger, fmt="text",
-                        path=f"{work}/text", partition_by=["bucket"],
-                        options={"maxRecordsPerFile": str(max_records_per_file)})
-    sinks.run_to_end(query)
-    return spark.read.text(f"{work}/text", lineSep="\n").select(F.col("value").alias("line"))
+    sinks.run_to_end(write_rolling_text(lines, f"{work}/text", f"{work}/checkpoint", max_seconds, max_bytes, trigger))
+    return spark.read.option("recursiveFileLookup", "true").text(f"{work}/text", lineSep="\n").select(
+        F.col("value").alias("line"))
 
 
 # Reference SQL for the final results of the streams (DuckDB over the same tables).

@@ -4,14 +4,18 @@ from a checkpoint that neither lose nor repeat anything."""
 from __future__ import annotations
 
 import os
+import re
 import time
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import compare
 from conftest import data_dir
 from rill.plans import clicks, pairs, streams, words
+from rill.sinks.rolling import RollingWriter
 
 
 def stage(table: str, source_dir: str, target_dir: str, parts: int, order: list[str], upto: int | None = None,
@@ -101,8 +105,46 @@ def test_text_export_restart_keeps_every_line_once(spark, scratch):
     out = streams.event_text_export(spark, f"{scratch}/in", work_dir=f"{scratch}/work")
     missing, extra, _, _ = compare.diff(out, compare.duck(src), streams.EVENT_TEXT_EXPORT_SQL)
     assert not missing and not extra
-    buckets = [d for d in os.listdir(f"{scratch}/work/text") if d.startswith("bucket=")]
-    assert buckets and all(len(d) == len("bucket=2024-03-04--00") for d in buckets)
+    hours = os.listdir(f"{scratch}/work/text")
+    assert hours and all(re.fullmatch(r"\d{4}-\d\d-\d\d--\d\d", hour) for hour in hours)
+
+
+def test_text_files_roll_by_size_and_time(spark, scratch):
+    src = data_dir("sf0.001")
+    count = {}
+    for name, limits in (("whole", {"max_seconds": 1e9}), ("size", {"max_seconds": 1e9, "max_bytes": 2000}),
+                         ("time", {"max_seconds": 0})):
+        out = streams.event_text_export(spark, src, work_dir=f"{scratch}/{name}", writers=1, **limits)
+        missing, extra, _, _ = compare.diff(out, compare.duck(src), streams.EVENT_TEXT_EXPORT_SQL)
+        assert not missing and not extra
+        files = [path for path in Path(scratch, name, "text").rglob("*") if path.is_file()]
+        count[name] = len(files)
+        if name == "size":  # only a single line may be longer
+            assert all(path.stat().st_size <= 2000 or path.read_bytes().count(b"\n") == 1 for path in files)
+    assert count["whole"] == len(os.listdir(f"{scratch}/whole/text")) < count["size"]
+    assert count["time"] >= count["whole"]
+
+
+def test_rolled_files_of_a_replayed_batch_count_once(scratch):
+    """The stream stops at any point of a commit and Spark runs the batch again."""
+    lines = [("h1", "a"), ("h2", "b"), ("h1", "c\u00e9")]
+    batch = pa.RecordBatch.from_pylist([{"folder": folder, "line": line} for folder, line in lines])
+
+    def visible(root):
+        return sorted((path.parent.name, line) for path in Path(root).rglob("part-*")
+                      for line in path.read_text("utf-8").splitlines())
+
+    for moved in range(3):
+        writer = RollingWriter(f"{scratch}/{moved}/out", f"{scratch}/{moved}/log", 1.0, 1 << 30)
+        first = writer.write(iter([batch]))
+        assert visible(writer.path) == []
+        writer.commit([first, None], 0)
+        for hidden, final in first.files[moved:]:  # as if it had stopped after some files
+            os.rename(f"{writer.path}/{final}", f"{writer.path}/{hidden}")
+        writer.commit([writer.write(iter([batch, batch.slice(0, 0)]))], 0)
+        assert visible(writer.path) == sorted(lines)
+        writer.abort([writer.write(iter([batch]))], 1)
+        assert not list(Path(writer.path).rglob(".part-*"))
 
 
 @pytest.mark.parametrize("job,table,sql", [
@@ -266,7 +308,7 @@ def test_text_export_with_fixed_writers(spark, scratch):
     out = streams.event_text_export(spark, src, work_dir=f"{scratch}/work", writers=4)
     missing, extra, _, _ = compare.diff(out, compare.duck(src), streams.EVENT_TEXT_EXPORT_SQL)
     assert not missing and not extra
-    for bucket in (d for d in os.listdir(f"{scratch}/work/text") if d.startswith("bucket=")):
+    for bucket in os.listdir(f"{scratch}/work/text"):
         parts = [f for f in os.listdir(f"{scratch}/work/text/{bucket}") if f.endswith(".txt")]
         assert 1 <= len(parts) <= 4
 
