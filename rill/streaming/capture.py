@@ -10,7 +10,7 @@ Two ways to run it:
   repeats a change, whatever offset the previous run stopped at.
 * ``capture_stream`` - a Structured Streaming query over a feed stream (Kafka
   or a folder), checkpointing at every trigger (every 3 s by default) and
-  resuming from its checkpoint; copies are removed in the state store.
+  resuming from its checkpoint; copies of landed changes are left out.
 
 Connection details (host, port, login) say where the captured database and
 its log live; with the table stand-ins they are only recorded.
@@ -149,6 +149,44 @@ class CaptureJob:
         return run_id
 
 
+class LandedChanges:
+    """A ``foreachBatch`` function that lands each change once, however often and late it is delivered.
+
+    The landed changes are in folders by log file, ``log_file=<name in hex>/batch_id=N``.
+    They are also the memory of what was seen: a micro-batch reads the keys in the
+    folders of its own log files only, so its work doesn't grow with the feed, and no
+    other state is kept. A batch that Spark replays leaves its own attempt out and
+    replaces it.
+    """
+
+    FOLDERS = ["log_file", "batch_id"]
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def seen(self, spark: SparkSession, log_files: list[str], batch_id: int) -> DataFrame | None:
+        """The keys of changes from these log files that earlier micro-batches have landed."""
+        keys = spark.read.option("basePath", self.path).schema(
+            "db string, tbl string, file string, pos long, `row` int, log_file string, batch_id long")
+        try:
+            return keys.parquet(f"{self.path}/log_file={{{','.join(log_files)}}}").where(
+                F.col("batch_id") < batch_id).select(*cdc.CHANGE_KEY)
+        except AnalysisException:  # none of them has a folder yet
+            return None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        changes = cdc.unique_changes(batch).withColumn("log_file", F.hex("file")).persist()
+        try:
+            log_files = [row.log_file for row in changes.select("log_file").distinct().collect()]
+            seen = self.seen(batch.sparkSession, log_files, batch_id) if batch_id and log_files else None
+            new = changes if seen is None else changes.join(seen, cdc.CHANGE_KEY, "left_anti")
+            landed = cdc.with_envelope(new.select(*cdc.CHANGE_COLUMNS, "ts_ms", "log_file"), F.col("ts_ms"))
+            landed.drop("ts_ms").withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy(*self.FOLDERS).parquet(self.path)
+        finally:
+            changes.unpersist()
+
+
 def capture_stream(spark: SparkSession, snapshot: DataFrame, feed_stream: DataFrame, work_dir: str,
                    databases: str = cdc.DEFAULT_DATABASES, tables: str = cdc.DEFAULT_TABLES,
                    mode: str = "initial", start_file: str = "mysql-bin.000004", start_pos: int = 4,
@@ -158,12 +196,9 @@ def capture_stream(spark: SparkSession, snapshot: DataFrame, feed_stream: DataFr
     In ``initial`` mode the listed tables' snapshot rows are landed first (once;
     a restart finds them in place), then every change after its table's
     snapshot position. In ``latest`` mode only changes after the start
-    position are landed. Copies of a change are removed in the state store.
-    The trigger defaults to every 3 seconds, which is also how often progress
-    is checkpointed.
-
-    Every change key is remembered for good, so copies are removed however late
-    they come; the state grows with the log.
+    position are landed. Copies of a change are removed however late they come
+    (``LandedChanges``). The trigger defaults to every 3 seconds, which is also
+    how often progress is checkpointed.
     """
     check_mode(mode)
     listed = snapshot.where(cdc.table_matches(F.col("db"), F.col("tbl"), databases, tables))
@@ -176,9 +211,7 @@ def capture_stream(spark: SparkSession, snapshot: DataFrame, feed_stream: DataFr
     else:
         changes = changes.where(cdc.after_position(F.col("file"), F.col("pos"), F.lit(start_file),
                                                    F.lit(start_pos)))
-    unique = changes.dropDuplicates(cdc.CHANGE_KEY)
-    landed = cdc.with_envelope(unique.select(*cdc.CHANGE_COLUMNS, "ts_ms"), F.col("ts_ms")).drop("ts_ms")
-    return sinks.start(landed, f"{work_dir}/checkpoint", sink=sinks.changelog(f"{work_dir}/log"),
+    return sinks.start(changes, f"{work_dir}/checkpoint", sink=LandedChanges(f"{work_dir}/log"),
                        output_mode="append", trigger=trigger or {"processingTime": "3 seconds"})
 
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from rill import schemas
 from rill.operators import cdc
-from rill.streaming.capture import CaptureJob
+from rill.streaming.capture import CaptureJob, LandedChanges
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 CHANGES = st.lists(st.tuples(st.sampled_from(["t", "u"]), st.integers(1, 4), st.sampled_from("cud")),
@@ -92,3 +92,19 @@ def test_current_state(spark, changes, redeliver):
                 state[(tbl, pk)] = json.loads(value)["after"]
     got = {(r.tbl, r.pk): json.loads(r.row_json) for r in cdc.current_state(snap_df, feed_df, "d", r"d\..*").collect()}
     assert got == state
+
+
+@pytest.mark.parametrize("size", [3, 8])
+def test_changes_land_once_however_late_they_come_again(spark, scratch, size):
+    log, feed = build_feed([("t", i % 3, "u") for i in range(12)], 2)
+    land = LandedChanges(f"{scratch}/log")
+    for batch_id, at in enumerate(range(0, len(feed), size)):
+        batch = cdc.change_rows(spark.createDataFrame(feed[at:at + size], schemas.FEED))
+        for _ in range(1 + batch_id % 2):  # every other batch is replayed
+            land(batch, batch_id)
+    land(cdc.change_rows(spark.createDataFrame([], schemas.FEED)), batch_id + 1)
+    got = Counter((r.file, r.pos) for r in spark.read.parquet(land.path).collect())
+    assert got == Counter((file, pos) for _, _, _, file, pos, _ in log)
+    read = land.seen(spark, ["bin.2".encode().hex().upper()], batch_id + 2)
+    assert {r.file for r in read.collect()} == {"bin.2"}
+    assert all("62696E2E32" in path for path in read.inputFiles())
