@@ -147,13 +147,14 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite
               & F.exists("vector", lambda x: x != 0))
-    every = every.withColumn("node", F.when(usable, F.xxhash64("label", "vector")))
-    classes = every.where("node is not null").groupBy("node").agg(
+    # Equal vectors share 128 bits; the nodes are numbered once, when their table is written.
+    every = every.withColumn("key", F.when(usable, F.struct(
+        F.xxhash64("label", "vector").alias("one"), F.xxhash64(F.lit(1), "label", "vector").alias("two"))))
+    classes = every.where("key is not null").groupBy("key").agg(
         F.first("label").alias("label"), F.first("vector").alias("vector"), F.count("*").alias("copies"),
-        F.min("vec_id").alias("first_id"))
+        F.min("vec_id").alias("first_id")).withColumn("node", F.monotonically_increasing_id())
     classes.write.parquet(f"{folder}/classes")
-    classes = spark.read.schema("node long, label long, vector array<double>, copies long, first_id long").parquet(
-        f"{folder}/classes")
+    classes = spark.read.schema(classes.schema).parquet(f"{folder}/classes")
     group = ["label", "dims", "block", "slab"]
     slabs = classes.select("node", "label", "vector", "copies").mapInArrow(
         lambda batches: _slabs(batches, min_cosine, block_dims),
@@ -175,12 +176,12 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     links = spark.read.schema("node long, root long, n long").parquet(f"{folder}/links")
     found = components(links.where("node <> root").select("node", "root"))
     counts = links.groupBy("node").agg(F.sum("n").alias("n"))
-    named = (classes.select("node", "copies", "first_id").join(counts, "node", "left").join(found, "node", "left")
+    named = (classes.select("key", "node", "copies", "first_id").join(counts, "node", "left").join(found, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = named.join(names, "component").select(
-        "node", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
-    result = every.select("vec_id", "node").join(named, "node", "left").select(
+        "key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    result = every.select("vec_id", "key").join(named, "key", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"))
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
