@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +37,9 @@ _LATIN_SPLIT = re.compile(
     rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
     rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 _BEYOND_LATIN = re.compile("[^\x00-ɏ]")
-# Between a letter and a space that is followed by a letter there is a boundary,
-# wherever pre-tokenising began.
-_SURE_BOUNDARY = re.compile("[A-Za-z] [A-Za-z]")
+# No pre-token goes on after the end of a run of letters or of numbers, wherever
+# pre-tokenising began.
+_SURE_BOUNDARY = regex.compile(r"\p{L}\P{L}|\p{N}\P{N}")
 
 
 class PieceEncoder(dict):
@@ -66,8 +67,6 @@ class PieceEncoder(dict):
     @staticmethod
     def pieces(text: str) -> list[str]:
         if _BEYOND_LATIN.search(text):
-            import regex
-
             return regex.findall(SPLIT_PATTERN, text)
         return _LATIN_SPLIT.findall(text)
 

@@ -10,7 +10,8 @@ import pytest
 from rill.llm import bpe, packing, token_store
 
 LONG = "wörter und Wörter, it's 12 o'clock!  \n" * 60
-TEXTS = ["", None, "a", "  two  spaces \n\n", "it's we'll I'M", "日本語 текст 🙂", "<|endoftext|> x", LONG, "x" * 5000]
+CHINESE, NUMBERS, HINDI = "天地玄黄，宇宙洪荒。" * 40, "12.5\t-7\n3,000 ½ " * 40, "यह 'एक' वाक्य है। " * 40
+TEXTS = ["", None, "a", "  two  spaces \n\n", "it's we'll I'M", "日本語 текст 🙂", "<|endoftext|> x", LONG, "x" * 5000, CHINESE, NUMBERS, HINDI]
 
 
 def path(name):
@@ -48,6 +49,13 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs, chunk_chars):
     assert sorted((str(r[0]), *r[1:]) for r in found.collect()) == sorted(want)
 
 
+@pytest.mark.parametrize("text", [LONG, CHINESE, NUMBERS, HINDI])
+def test_long_texts_of_any_script_are_cut(text):
+    spans = list(bpe.chunks(text, 50, 10))
+    assert spans[0][0] == 0 and spans[-1][1] == len(text)
+    assert all(end - start <= 80 for start, end in spans)
+
+
 def test_store_returns_each_document_by_key(spark, docs, scratch):
     uri = f"{scratch}/store"
     token_store.write_store(docs, uri, path("byte_bpe_50k.json"), keys_per_part=3)
