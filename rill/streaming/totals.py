@@ -35,14 +35,18 @@ class Totals:
     def _read(self, batches: list[int]) -> DataFrame:
         return self.spark.read.parquet(*[f"{self.path}/v={batch}" for batch in batches])
 
-    def before(self, batch_id: int, of: DataFrame) -> DataFrame | None:
-        """The totals of all earlier batches for the keys in ``of``; None before the first batch."""
+    def before(self, batch_id: int, of: DataFrame, by: list[str] | None = None) -> DataFrame | None:
+        """The totals of all earlier batches for the keys in ``of``, or for its values of some of them (``by``).
+
+        None before the first batch.
+        """
         if not batch_id:
             return None
         rows = self._read(folders_before(batch_id))
-        if self.keys:
-            wanted = of.select(*[of[key].alias(f"__{key}") for key in self.keys]).distinct()
-            rows = rows.join(wanted, [rows[key].eqNullSafe(wanted[f"__{key}"]) for key in self.keys], "left_semi")
+        by = self.keys if by is None else by
+        if by:
+            wanted = of.select(*[of[key].alias(f"__{key}") for key in by]).distinct()
+            rows = rows.join(wanted, [rows[key].eqNullSafe(wanted[f"__{key}"]) for key in by], "left_semi")
         return rows.groupBy(*self.keys).agg(*self.merged)
 
     def add(self, batch_id: int, totals: DataFrame) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import compare
 import pytest
 from conftest import data_dir
@@ -46,3 +48,20 @@ def test_overview_over_several_batches_and_a_restart(spark, scratch, order):
     missing, extra, _, _ = compare.diff(found, compare.duck(d), cdc.ACCOUNT_OVERVIEW_SQL)
     assert not missing and not extra
     assert found.select(F.count_distinct("account_id")).head()[0] == found.count()
+
+
+def test_overview_compares_all_changed_rows_at_once(spark, scratch):
+    """Forty thousand made-up accounts with an order each; a function call for every row took minutes."""
+    position = "'mysql-bin.000001' AS snapshot_file, 4L AS snapshot_pos"
+    for n in (10, 40_000):  # the first run only warms up
+        rows = [f"""SELECT 'shop' AS db, '{tbl}' AS tbl, id AS pk, to_json(named_struct('id', id, {image})) AS row_json, {position}
+                    FROM range({n})""" for tbl, image in (
+            ("account", "'name', concat('n', id), 'tier', 'free'"), ("orders", "'account_id', id div 2, 'total_cents', id"))]
+        spark.sql(" UNION ALL ".join(rows)).write.parquet(f"{scratch}/in{n}/table_snapshot.parquet")
+        spark.createDataFrame([(0, None)], "offset long, value string").write.parquet(f"{scratch}/in{n}/change_feed.parquet")
+        start = time.monotonic()
+        found = cdc.account_overview(spark, f"{scratch}/in{n}", work_dir=f"{scratch}/work{n}")
+        seconds = time.monotonic() - start
+    assert seconds < 60
+    assert found.agg(F.count("*"), F.sum("n_orders"), F.sum("total_cents")).head()[:] == (n, n, n * (n - 1) // 2)
+    assert found.where("account_id = 7").head()[1:] == ("n7", "free", [], 2, 29)
