@@ -202,15 +202,18 @@ def click_lines_window_pv_stream(spark: SparkSession, data_dir: str, work_dir: s
 
 
 def late_rows_count_of(spark: SparkSession, clicks_stream: DataFrame, work_dir: str, size_ms: int = 10_000,
-                       offset_ms: int = 1_000, delay_ms: int = 1_000) -> DataFrame:
+                       offset_ms: int = 1_000, delay_ms: int = 1_000,
+                       state_partitions: int | None = None) -> DataFrame:
     """Runs Spark's built-in windowed count over a click stream and reports, from
     the query's progress, how many rows its watermark dropped as late.
 
     One row: micro-batches run, input rows and rows dropped by the watermark.
+    The state holds the windows of about two micro-batches, so ``state_partitions``
+    should fit the size of a micro-batch, not that of the whole input.
     """
     counts = builtin_windowed_counts(clicks_stream, "user", size_ms, offset_ms, delay_ms)
     query = sinks.start(counts, f"{work_dir}/checkpoint", output_mode="append", fmt="parquet",
-                        path=f"{work_dir}/windows")
+                        path=f"{work_dir}/windows", state_partitions=state_partitions)
     dropped, rows, batches = 0, 0, 0
     for progress in sinks.watch_to_end(query):
         if progress.numInputRows == 0 and not progress.stateOperators:
@@ -224,10 +227,10 @@ def late_rows_count_of(spark: SparkSession, clicks_stream: DataFrame, work_dir:
 
 def late_rows_stream_count(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                            max_files: int | None = None, size_ms: int = 10_000, offset_ms: int = 1_000,
-                           delay_ms: int = 1_000) -> DataFrame:
+                           delay_ms: int = 1_000, state_partitions: int | None = None) -> DataFrame:
     """Rows the built-in streaming windowed count drops as late, over the click table."""
     return late_rows_count_of(spark, _clicks(spark, data_dir, max_files), work_dir or fresh_dir(spark, "late-count"),
-                              size_ms, offset_ms, delay_ms)
+                              size_ms, offset_ms, delay_ms, state_partitions)
 
 
 # ----------------------------------------------------------- processing time

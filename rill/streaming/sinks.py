@@ -20,9 +20,15 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 def start(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
           output_mode: str = "update", trigger: dict | None = None, fmt: str | None = None,
           path: str | None = None, partition_by: list[str] | None = None,
-          options: dict | None = None) -> StreamingQuery:
+          options: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Starts a streaming query with a checkpoint; ``trigger`` defaults to a
-    bounded run over what is available now."""
+    bounded run over what is available now.
+
+    Every micro-batch opens and commits all partitions of the state, even empty
+    ones. ``state_partitions`` sets their number for a stream of many small
+    micro-batches; by default it is the session's number of shuffle partitions.
+    A stream keeps the number of its first start.
+    """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     for key, value in (options or {}).items():
@@ -33,7 +39,16 @@ def start(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], N
         writer = writer.format(fmt or "parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-    return writer.start(path) if path and sink is None else writer.start()
+    conf = stream.sparkSession.conf
+    usual = conf.get("spark.sql.shuffle.partitions")
+    if state_partitions is not None:
+        conf.set("spark.sql.shuffle.partitions", state_partitions)
+    try:
+        # The query copies the session's settings when it starts.
+        return writer.start(path) if path and sink is None else writer.start()
+    finally:
+        if state_partitions is not None:
+            conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

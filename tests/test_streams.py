@@ -353,3 +353,16 @@ def test_live_windows_use_the_clock_at_processing(spark, scratch):
     assert all(r.window_end - r.window_start == 100 for r in found)
     assert all(before < r.window_end and r.window_start <= after for r in found)
     assert len({r.window_start for r in found}) >= 3  # one or more for each of the three micro-batches
+
+
+def test_state_partitions_are_set_for_one_stream_only(spark, scratch):
+    stage("click_events", data_dir("sf0.001"), f"{scratch}/in", 3, ["seq"])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    found = {}
+    for n in (None, 3):
+        work = f"{scratch}/work-{n}"
+        found[n] = streams.late_rows_stream_count(spark, f"{scratch}/in", work, max_files=1, state_partitions=n).collect()
+        state = Path(work, "checkpoint", "state", "0")
+        assert len([p for p in state.iterdir() if p.name.isdigit()]) == (n or int(usual))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert found[None] == found[3]
