hot_pages_stream: pages that can't be ranked are left out before windows are counted

Symptom: hot_pages_stream spilled to disk when it counted clicks per page and window: 735 MB with 30.3 million clicks (0.36 GB of Parquet) on 6 cores with 5.4 GB of memory.
Evidence: Each pane count was copied into all 12 windows that hold it, and the map side then aggregated 61 million rows that hardly combine, with up to 889 MB in a task. Nearly all of them belonged to pages with a handful of clicks.
Fix: A page whose clicks in all panes around are fewer than those of the tenth page in one pane can't be ranked in any window of that pane. Such pane counts are now dropped before they are copied; the ranking is exactly the same.
Effect: at 1 GB of input CPU 1027 -> 599 s, shuffle 3.24 -> 1.35 GB, spill 1.62 -> 0.00 GB, read 4.91 -> 4.93 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 885 -> 369 MB; at 6 GB of input CPU 4207 -> 1940 s, shuffle 15.52 -> 7.69 GB, spill 8.23 -> 0.00 GB, read 29.31 -> 29.42 GB, longest task 183 -> 14 s, peak JVM execution memory of a task 1804 -> 436 MB; with hot keys, at 1 GB of input CPU 1068 -> 546 s, shuffle 2.83 -> 1.23 GB, spill 1.34 -> 0.00 GB, read 4.50 -> 4.52 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 885 -> 369 MB.

@@ -56,12 +56,29 @@ class TopPages:
         return counts.where(F.col("first_end") < F.col("pane_end") + self.size_ms).groupBy(
             "url", "pane_end", "first_end").agg(F.count(F.lit(1)).alias("n"))
 
+    def contenders(self, panes: DataFrame) -> DataFrame:
+        """The pane counts without those of pages that can't be ranked in any window of the pane.
+
+        Every window of a pane holds the pane's own ``k`` most viewed pages. To be
+        ranked there, a page needs at least as many clicks as the last of these, in
+        all panes that share a window with this one. Most pages are far below that.
+        The limits are one row for each pane, however many clicks it has.
+        """
+        pane, reach = ["batch_id", "pane_end"], self.size_ms - self.slide_ms
+        # In one micro-batch, a page has one count of the clicks that are in all windows of a pane.
+        place = F.row_number().over(Window.partitionBy(*pane).orderBy(F.desc("n")))
+        limits = panes.where("first_end = pane_end").select(*pane, "n", place.alias("place")).where(
+            F.col("place") == self.k).select(*pane, F.col("n").alias("least"))
+        around = F.sum("n").over(Window.partitionBy("url").orderBy("pane_end").rangeBetween(-reach, reach))
+        return panes.withColumn("around", around).join(F.broadcast(limits), pane, "left").where(
+            "least is null or around >= least").select(*panes.columns)
+
     def ranking(self, panes: DataFrame, after: int | None, upto: int) -> DataFrame:
         """The most viewed pages of the windows that end after ``after`` and by ``upto``."""
         slide, floor = self.slide_ms, lambda end: F.lit(end - end % self.slide_ms)
         last = F.least(F.col("pane_end") + (self.size_ms - slide), floor(upto))
         first = F.col("first_end") if after is None else F.greatest("first_end", floor(after + slide))
-        ends = panes.where(first <= last).select(
+        ends = self.contenders(panes.where(first <= last)).select(
             "url", "n", F.explode(F.sequence(first, last, F.lit(slide).cast("long"))).alias("window_end"))
         counts = ends.groupBy("window_end", "url").agg(F.sum("n").alias("pv"))
         rank = F.row_number().over(Window.partitionBy("window_end").orderBy(F.desc("pv"), "url"))

@@ -13,6 +13,7 @@ import pytest
 from conftest import data_dir
 from rill.operators import reach, sessions
 from rill.plans import streams, visitors
+from rill.streaming.ranking import PANES, TopPages
 from test_streams import stage
 
 CLICK = "seq long, user string, url string, timestamp long, proc_time timestamp"
@@ -83,6 +84,44 @@ def test_page_ranking_over_several_batches_and_a_restart(spark, scratch):
     assert not missing and not extra
 
 
+def test_page_ranking_with_rare_pages_ties_and_late_clicks(spark, scratch):
+    """Few popular pages and many rare ones; compared with the rule written out."""
+    rng, size, slide, k, delay = random.Random(3), 60, 20, 2, 15
+    pages = [*["/a", "/b", "/c"] * 8, *map("/{}".format, range(12)), None]
+    rows = [(seq, "u", rng.choice(pages), rng.choice([None, *[seq + rng.randrange(-70, 5)] * 9]), None)
+            for seq in range(600)]
+    rows = sorted(rows + rng.sample(rows, 40), key=lambda r: r[0])  # copies
+    newest, counts = None, {}
+    for _, _, url, t, _ in rows:
+        if t is None:
+            continue
+        for end in range(t - t % slide + slide, t - t % slide + size + slide, slide):
+            if url and (newest is None or end - 1 > newest - delay - 1):
+                counts.setdefault(end, {}).setdefault(url, 0)
+                counts[end][url] += 1
+        newest = t if newest is None else max(newest, t)
+    expected = [(end - size, end, place, url, -pv) for end, by_url in counts.items() if end <= newest - delay
+                for place, (pv, url) in enumerate(sorted((-n, url) for url, n in by_url.items())[:k], 1)]
+    folder = Path(scratch, "in", "click_events.parquet")
+    folder.mkdir(parents=True)
+    for part, (start, stop) in enumerate([(0, 300), (300, 310), (310, 640)]):
+        table = pa.Table.from_pylist([dict(zip(CLICK_FIELDS.names, row)) for row in rows[start:stop]], CLICK_FIELDS)
+        pq.write_table(table, folder / f"{part}.parquet")
+        os.utime(folder / f"{part}.parquet", (part + 1, part + 1))
+    found = streams.hot_pages_stream(spark, f"{scratch}/in", work_dir=f"{scratch}/work", size_ms=size, slide_ms=slide,
+                                     k=k, delay_ms=delay, max_files=1)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
+def test_pages_that_cannot_be_ranked_are_not_counted_for_every_window(spark):
+    busy = [(url, end, end, n, 0) for end in range(10, 200, 10) for url, n in (("/a", 90), ("/b", 80), ("/tie", 80))]
+    rare = [(f"/{i}", end, end, 1, 0) for i in range(50) for end in (50, 60, 150)]
+    alone = [("/night", 900, 900, 1, 0), ("/late", 50, 60, 70, 0), ("/late", 60, 70, 10, 0)]
+    panes = spark.createDataFrame(busy + rare + alone, f"{PANES}, batch_id int")
+    kept = TopPages("", size_ms=30, slide_ms=10, k=2).contenders(panes)
+    assert {r.url for r in kept.collect()} == {"/a", "/b", "/tie", "/night", "/late"}
+
+
 @pytest.mark.parametrize("rows_per_block", [5, 100_000])
 def test_abandoned_carts_over_several_batches_and_a_restart(spark, scratch, rows_per_block):
     """Short waits and few users, so that carts, returns and late clicks meet; compared with the rule written out."""
