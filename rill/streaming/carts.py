@@ -63,12 +63,19 @@ class AbandonedCarts:
             F.greatest(time, watermark + 1).alias("reach"))
         return steps.where(F.col("reach") <= time + self.wait_ms)
 
-    def abandoned(self, steps: DataFrame, after: int | None, upto: int) -> DataFrame:
-        """The carts that no step settles, with a deadline beyond the watermark ``after`` and within ``upto``."""
+    def open_steps(self, steps: DataFrame, after: int | None, upto: int) -> DataFrame:
+        """The steps, each once, that decide on carts with a deadline beyond the watermark ``after`` and within ``upto``."""
         deadline = F.col("timestamp") + self.wait_ms
         open_ = steps.where((F.col("reach") <= upto) & (F.lit(True) if after is None else deadline > after))
-        once = open_.groupBy("user", "timestamp", "seq", "is_cart").agg(F.min("reach").alias("reach")).withColumn(
-            "back", -F.col("timestamp"))
+        return open_.groupBy("user", "timestamp", "seq", "is_cart").agg(F.min("reach").alias("reach"))
+
+    def abandoned(self, steps: DataFrame, upto: int) -> DataFrame:
+        """The carts that none of the open steps settles, with a deadline within the watermark ``upto``.
+
+        steps: read several times, to find busy users and to cut them into blocks.
+        """
+        deadline = F.col("timestamp") + self.wait_ms
+        once = steps.withColumn("back", -F.col("timestamp"))
         keyed = key_blocks(once, ["user"], order_blocks(once, "back", self.rows_per_block))
         settled = prefix_aggregate(keyed, ["user"], [F.col("back"), F.desc("seq")], [F.col("__blk")],
                                    [Measure("next_reach", "min", F.col("reach"), exclusive=True)],
@@ -95,8 +102,11 @@ class AbandonedCarts:
         if now is not None:
             recent.append((batch_id, now))
         paths = [self._steps_path(i) for i, _ in recent] or [self._steps_path(batch_id)]
-        steps = spark.read.schema(STEPS).parquet(*paths)
-        self.abandoned(steps, before, -1 << 62 if upto is None else upto).write.mode("overwrite").parquet(
-            f"{self.output_path}/batch_id={batch_id}")
+        upto = -1 << 62 if upto is None else upto
+        steps = self.open_steps(spark.read.schema(STEPS).parquet(*paths), before, upto).persist()
+        try:
+            self.abandoned(steps, upto).write.mode("overwrite").parquet(f"{self.output_path}/batch_id={batch_id}")
+        finally:
+            steps.unpersist()
         spark.createDataFrame([(now, recent)], CLOCK).write.mode("overwrite").parquet(
             f"{self.work_dir}/clock/batch_id={batch_id}")

@@ -13,6 +13,7 @@ import pytest
 from conftest import data_dir
 from rill.operators import reach, sessions
 from rill.plans import streams, visitors
+from rill.streaming.carts import AbandonedCarts
 from rill.streaming.ranking import PANES, TopPages
 from test_streams import stage
 
@@ -154,3 +155,17 @@ def test_abandoned_carts_over_several_batches_and_a_restart(spark, scratch, rows
             found = streams.abandoned_carts(spark, f"{scratch}/in", work_dir=f"{scratch}/work", wait_ms=wait,
                                             delay_ms=delay, max_files=1, rows_per_block=rows_per_block)
     assert sorted(tuple(r) for r in found.collect()) == expected
+
+
+def test_open_cart_steps_are_worked_out_once(spark, scratch, monkeypatch):
+    """The search for abandoned carts reads the open steps several times."""
+    kept, abandoned = [], AbandonedCarts.abandoned
+
+    def spy(self, steps, *limits):
+        kept.append(steps.is_cached)
+        return abandoned(self, steps, *limits)
+
+    monkeypatch.setattr(AbandonedCarts, "abandoned", spy)
+    stage("click_events", data_dir("odd"), f"{scratch}/in", 2, ["seq"])
+    streams.abandoned_carts(spark, f"{scratch}/in", work_dir=f"{scratch}/work", max_files=1)
+    assert kept == [True, True]
