@@ -9,7 +9,7 @@ per-row rule exactly and still emits each window once, when it closes:
   open windows (one row per key and window, or its buffered events);
 * each micro-batch is classified with the same prefix scan as the batch
   replay, seeded with the carried maximum;
-* kept rows are aggregated, merged with the open windows, and the windows
+* kept rows are aggregated together with the open windows, and the windows
   whose ``end - 1`` is at or below the new watermark are emitted;
 * output and state are written under the batch id with overwrite, so a
   batch that Spark replays after a failure replaces its own attempt.
@@ -59,17 +59,24 @@ class WindowedStream:
     def _state(self, batch_id: int) -> str:
         return f"{self.work_dir}/state/v={batch_id}"
 
-    def _partials(self, kept: DataFrame) -> DataFrame:
-        group = kept.groupBy(self.key, "window_start", "window_end")
-        if self.collect_events:
-            return group.agg(F.collect_list(F.struct(*[F.col(c) for c in EVENT_FIELDS])).alias("events"))
-        return group.agg(F.count(F.lit(1)).alias("pv"))
+    def _needed(self, batch: DataFrame) -> DataFrame:
+        """The columns that the windows or the order of their rows need."""
+        events = EVENT_FIELDS if self.collect_events else []
+        return batch.select(*[c for c in batch.columns
+                              if c in {*self.order, self.block_col, self.time_col, self.key, *events}])
 
-    def _merge(self, windows: DataFrame) -> DataFrame:
-        group = windows.groupBy(self.key, "window_start", "window_end")
+    def _windows(self, rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The windows of ``rows``, with what ``earlier`` micro-batches left in them."""
+        window = [self.key, "window_start", "window_end"]
         if self.collect_events:
-            return group.agg(F.array_sort(F.flatten(F.collect_list("events"))).alias("events"))
-        return group.agg(F.sum("pv").alias("pv"))
+            parts = rows.select(*window, F.struct(*EVENT_FIELDS).alias("event"))
+            if earlier is not None:
+                parts = parts.unionByName(earlier.select(*window, F.explode("events").alias("event")))
+            return parts.groupBy(*window).agg(F.array_sort(F.collect_list("event")).alias("events"))
+        parts = rows.select(*window, F.lit(1).cast("long").alias("pv"))
+        if earlier is not None:
+            parts = parts.unionByName(earlier)
+        return parts.groupBy(*window).agg(F.sum("pv").alias("pv"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -80,39 +87,34 @@ class WindowedStream:
             carry = spark.read.parquet(f"{prev}/meta").first()["max_time"]
             open_windows = spark.read.parquet(f"{prev}/open")
 
-        rows = batch.where(F.col(self.time_col).isNotNull()).persist()
+        t = F.col(self.time_col)
+        end = window_end(t, self.size_ms, self.offset_ms)
+        bounds = [window_start(t, self.size_ms, self.offset_ms).alias("window_start"), end.alias("window_end")]
+        rows = self._needed(batch.where(t.isNotNull())).persist()
         try:
             check_order(rows, list(self.order), self.work_dir, batch_id)
             batch_max = rows.agg(F.max(self.time_col)).first()[0]
-            t = F.col(self.time_col)
+            maxima = [m for m in (carry, batch_max) if m is not None]
+            new_max = max(maxima) if maxima else None
+            watermark = F.lit(None if new_max is None else new_max - self.delay_ms - 1).cast("long")
+            is_closed = F.coalesce(F.col("window_end") - F.lit(1) <= watermark, F.lit(False))
+
             blocks = order_blocks(rows, self.block_col).number()
             scanned = prefix_aggregate(rows, [], [F.col(c) for c in self.order], [blocks],
                                        [Measure("__before", "max", t, exclusive=True)], bounded_blocks=True)
             seen_before = F.greatest(F.col("__before"), F.lit(carry).cast("long"))
-            end = window_end(t, self.size_ms, self.offset_ms)
-            classified = scanned.select(
-                "*", window_start(t, self.size_ms, self.offset_ms).alias("window_start"), end.alias("window_end"),
-                F.coalesce(end - F.lit(1) <= bounded_watermark(seen_before, self.delay_ms), F.lit(False))
-                .alias("dropped"))
-            partials = self._partials(classified.where(~F.col("dropped")))
-            merged = self._merge(partials if open_windows is None else partials.unionByName(open_windows))
-
-            maxima = [m for m in (carry, batch_max) if m is not None]
-            new_max = max(maxima) if maxima else None
-            closed_cond = (F.col("window_end") - F.lit(1) <= F.lit(new_max - self.delay_ms - 1)
-                           if new_max is not None else F.lit(False))
-            merged = merged.persist()
-            closed = merged.where(closed_cond)
+            late = F.coalesce(end - F.lit(1) <= bounded_watermark(seen_before, self.delay_ms), F.lit(False))
+            closed = self._windows(scanned.where(~late).select("*", *bounds), open_windows).where(is_closed)
             if self.collect_events:
                 closed = closed.select(
-                    self.key, "window_start", "window_end",
-                    F.lit(new_max - self.delay_ms - 1 if new_max is not None else None).cast("long").alias("watermark"),
-                    "events", F.size(F.array_distinct(F.col("events.user"))).cast("long").alias("n_users"))
+                    self.key, "window_start", "window_end", watermark.alias("watermark"), "events",
+                    F.size(F.array_distinct(F.col("events.user"))).cast("long").alias("n_users"))
             closed.write.mode("overwrite").parquet(f"{self.output_path}/batch_id={batch_id}")
-            merged.where(~closed_cond).write.mode("overwrite").parquet(f"{self._state(batch_id)}/open")
+            # No row of a window that is still open can have been late, so these need no scan.
+            still_open = self._windows(rows.select("*", *bounds), open_windows).where(~is_closed)
+            still_open.write.mode("overwrite").parquet(f"{self._state(batch_id)}/open")
             spark.createDataFrame([(new_max,)], "max_time long").write.mode("overwrite").parquet(
                 f"{self._state(batch_id)}/meta")
-            merged.unpersist()
         finally:
             rows.unpersist()
 

@@ -63,6 +63,31 @@ def test_windowed_stream_equals_closed_batch_windows(spark, events, cuts, retry,
     assert got == want
 
 
+def test_a_micro_batch_keeps_its_clicks_but_not_the_windows(spark, monkeypatch):
+    """Windows hold all their clicks again, so keeping them too would take the memory twice."""
+    df = clicks(spark, [("a", 0), (None, 5_000), ("b", 70_000)])
+    kept, persist = [], type(df).persist
+    monkeypatch.setattr(type(df), "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    WindowedStream(tempfile.mkdtemp(prefix="run-kept-"), "url", collect_events=True)(df, 0)
+    assert kept == [["seq", "user", "url", "timestamp"]]
+
+
+def test_window_report_of_copies_missing_urls_and_empty_batches(spark):
+    rows = [(seq, user, url, t, None) for seq, user, url, t in [
+        (0, "a", "/u", 1_000), (0, "a", "/u", 1_000), (1, None, None, 2_000), (2, "b", "/u", None),
+        (3, "b", "/u", 9_000), (3, "b", "/u", 9_000), (4, None, None, 10_500), (5, "a", "/u", 8_000),
+        (6, "a", "/v", 30_000), (7, "c", "/u", 9_500), (8, "c", None, 31_000)]]
+    df = spark.createDataFrame(rows, schemas.CLICK)
+    proc = WindowedStream(tempfile.mkdtemp(prefix="run-copies-"), "url", 10_000, 0, 1_000, collect_events=True)
+    for batch_id, seqs in enumerate(["seq < 3", "false", "seq between 3 and 4", "seq = 5", "seq > 5"]):
+        proc(df.where(seqs), batch_id)
+    cols = ["url", "window_start", "window_end", "events", "n_users"]
+    expected = windows.window_report(df, "url", 10_000, 0, 1_000).where("window_end - 1 <= 29999").select(*cols)
+    found = spark.read.parquet(proc.output_path).select(*cols)
+    assert Counter(norm(r) for r in found.collect()) == Counter(norm(r) for r in expected.collect())
+    assert found.where("url = '/u'").selectExpr("size(events)").first()[0] == 5
+
+
 @SETTINGS
 @given(events=EVENTS, cuts=st.lists(st.integers(1, 30), max_size=4), retry=st.integers(0, 4),
        leader=st.booleans())
